@@ -68,15 +68,36 @@ def write_version(df: DataFrame, table: str, partition_col: str) -> str:
     return version
 
 
-def read_latest(spark: SparkSession, table: str, partition_col: str) -> DataFrame:
-    """The current rows of a versioned table: the newest version of each partition."""
-    df = (spark.read.option("basePath", table).option("mergeSchema", "false")
-          .parquet(f"{table}/version=*")
-          .withColumn("version", F.col("version").cast("string")))
-    # One row per (version, partition) pair: partition metadata, not data rows.
-    versions = df.select("version", partition_col).distinct()
-    newest = versions.groupBy(partition_col).agg(F.max("version").alias("version"))
-    return df.join(newest, ["version", partition_col], "left_semi").drop("version")
+def committed_versions(spark: SparkSession, table: str) -> list[str]:
+    """Versions of a table whose write finished (they carry Spark's _SUCCESS marker);
+    a write that died half-way is never read."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{table}/version=*/_SUCCESS")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path) or []
+    return sorted(str(s.getPath().getParent().getName()).split("=", 1)[1] for s in found)
+
+
+def read_latest(spark: SparkSession, table: str, partition_col: str, schema=None) -> DataFrame | None:
+    """The current rows of a versioned table: per partition value, the rows of the
+    newest committed version holding it. None when nothing is committed yet.
+
+    The choice is made from the folder listing, so only current files are scanned.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    newest: dict[str, str] = {}
+    for version in committed_versions(spark, table):
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{table}/version={version}/{partition_col}=*")
+        for status in pattern.getFileSystem(conf).globStatus(pattern) or []:
+            newest[str(status.getPath().getName())] = f"{table}/version={version}"
+    if not newest:
+        return None
+    reader = spark.read.option("basePath", table)
+    if schema is not None:
+        reader = reader.schema(schema)
+    paths = [f"{root}/{part}" for part, root in sorted(newest.items())]
+    return reader.parquet(*paths).drop("version")
 
 
 def _now_micros(spark: SparkSession) -> int:
