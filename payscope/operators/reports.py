@@ -40,12 +40,18 @@ def show_hours() -> F.Column:
     return to_hours(elapsed_seconds("registration_time", "show_time"))
 
 
+def revenue_and_payers(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per (keys, ab_group, offer): payers (rows) and exact decimal revenue, 0 when all
+    amounts are NULL."""
+    return (rows.groupBy(*keys, "ab_group", "offer")
+            .agg(F.count(F.lit(1)).alias("payers"),
+                 F.coalesce(F.sum(money("usd_value")), F.lit(0).cast(MONEY)).alias("revenue")))
+
+
 def arm_offer_stats(rows: DataFrame) -> DataFrame:
     """Per (ab_group, offer): payers, revenue (exact decimal, 0 when all amounts are
     NULL) and the exact medians of payment and first-show hours."""
-    sums = (rows.groupBy("ab_group", "offer")
-            .agg(F.count(F.lit(1)).alias("payers"),
-                 F.coalesce(F.sum(money("usd_value")), F.lit(0).cast(MONEY)).alias("revenue")))
+    sums = revenue_and_payers(rows)
     hours = rows.select(
         "ab_group", "offer",
         F.inline(F.array(
@@ -65,11 +71,11 @@ def arm_offer_metrics(bucketed: DataFrame, params: ReportParams) -> DataFrame:
                         "payers", "median_payment_hours", "median_show_hours")
 
 
-def _by_arm(stats: DataFrame, measure: str, params: ReportParams) -> DataFrame:
+def _by_arm(stats: DataFrame, measure: str, params: ReportParams, keys: Sequence[str] = ()) -> DataFrame:
     """Pivot one measure into control and test columns (NULL when the arm has no row)."""
     arm = F.col("ab_group")
     return (stats.where(arm.isin(params.control, params.test))
-            .groupBy("offer")
+            .groupBy(*keys, "offer")
             .agg(F.max(F.when(arm == params.control, F.col(measure))).alias("_c"),
                  F.max(F.when(arm == params.test, F.col(measure))).alias("_t")))
 
@@ -79,29 +85,34 @@ def _percent(part, total) -> F.Column:
     return round_half_even(F.try_divide(part.cast("double"), total.cast("double")) * F.lit(100.0), 2)
 
 
-def _share_report(stats: DataFrame, measure: str, params: ReportParams, abs_type: str) -> DataFrame:
-    wide = _by_arm(stats, measure, params)
-    # One row per offer bucket: at most top_n + pinned + 1 rows, so a single
-    # window over all of them is cheap.
-    everything = Window.partitionBy()
+def share_report(stats: DataFrame, measure: str, params: ReportParams, abs_type: str,
+                 keys: Sequence[str] = ()) -> DataFrame:
+    """Shares of each arm's total per offer bucket, one report per value of ``keys``.
+
+    Each report has one row per offer bucket -- at most top_n + pinned + 1 rows -- so
+    the window computing an arm's total over a report is small.
+    """
+    keys = list(keys)
+    wide = _by_arm(stats, measure, params, keys)
+    report = Window.partitionBy(*keys)
     out = (wide
-           .withColumn("_tc", F.sum("_c").over(everything))
-           .withColumn("_tt", F.sum("_t").over(everything))
-           .select("offer",
+           .withColumn("_tc", F.sum("_c").over(report))
+           .withColumn("_tt", F.sum("_t").over(report))
+           .select(*keys, "offer",
                    F.col("_c").cast(abs_type).alias("control_abs"),
                    F.col("_t").cast(abs_type).alias("test_abs"),
                    _percent(F.col("_c"), F.col("_tc")).alias("control"),
                    _percent(F.col("_t"), F.col("_tt")).alias("test")))
-    return out.withColumn("difference", arm_difference("test", "control", 2)).orderBy("offer")
+    return out.withColumn("difference", arm_difference("test", "control", 2))
 
 
-def _median_report(stats: DataFrame, measure: str, params: ReportParams, digits: int) -> DataFrame:
-    wide = _by_arm(stats, measure, params)
-    return (wide.select("offer",
+def median_report(stats: DataFrame, measure: str, params: ReportParams, digits: int,
+                  keys: Sequence[str] = ()) -> DataFrame:
+    wide = _by_arm(stats, measure, params, keys)
+    return (wide.select(*keys, "offer",
                         round_half_even("_c", digits).alias("control"),
                         round_half_even("_t", digits).alias("test"))
-            .withColumn("difference", arm_difference("test", "control", digits))
-            .orderBy("offer"))
+            .withColumn("difference", arm_difference("test", "control", digits)))
 
 
 def comparison_stats(bucketed: DataFrame, params: ReportParams) -> DataFrame:
@@ -111,25 +122,25 @@ def comparison_stats(bucketed: DataFrame, params: ReportParams) -> DataFrame:
 def revenue_share(bucketed: DataFrame, params: ReportParams, stats: DataFrame | None = None) -> DataFrame:
     """Each bucket's share of first-purchase revenue per arm, in percent, 2 places."""
     stats = comparison_stats(bucketed, params) if stats is None else stats
-    return _share_report(stats, "revenue", params, "double")
+    return share_report(stats, "revenue", params, "double").orderBy("offer")
 
 
 def payer_share(bucketed: DataFrame, params: ReportParams, stats: DataFrame | None = None) -> DataFrame:
     """Each bucket's share of first-time payers per arm, in percent, 2 places."""
     stats = comparison_stats(bucketed, params) if stats is None else stats
-    return _share_report(stats, "payers", params, "bigint")
+    return share_report(stats, "payers", params, "bigint").orderBy("offer")
 
 
 def time_to_first_payment(bucketed: DataFrame, params: ReportParams, stats: DataFrame | None = None) -> DataFrame:
     """Median hours from registration to first payment, 1 place."""
     stats = comparison_stats(bucketed, params) if stats is None else stats
-    return _median_report(stats, "median_payment_hours", params, 1)
+    return median_report(stats, "median_payment_hours", params, 1).orderBy("offer")
 
 
 def time_to_first_show(bucketed: DataFrame, params: ReportParams, stats: DataFrame | None = None) -> DataFrame:
     """Median hours from registration to the first show of the first-bought offer, 0 places."""
     stats = comparison_stats(bucketed, params) if stats is None else stats
-    return _median_report(stats, "median_show_hours", params, 0)
+    return median_report(stats, "median_show_hours", params, 0).orderBy("offer")
 
 
 def offer_prices(bucketed: DataFrame) -> DataFrame:
