@@ -8,43 +8,12 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from payscope.plans import data_quality_sql as DQS, event_log_sql as ELS, streams as ST
+from payscope.plans import streams as ST
+from payscope.plans.streams_sql import STREAM_RESULTS
 from payscope.sources.tables import load_table
 from tests.conftest import TABLES, assert_same, duck_for
 
-EXPECTED = {
-    "stream_dedup_purchases": """
-        SELECT purchase_id, user_id, offer_id, usd_value, event_time, received_time, store FROM (""" +
-        DQS.DEDUP_PURCHASES + ")",
-    "stream_daily_revenue": """
-        SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, store, count(*) AS purchases,
-               count(DISTINCT user_id) AS buyers,
-               CAST(coalesce(sum(CAST(CASE WHEN isnan(usd_value) THEN NULL ELSE usd_value END AS DECIMAL(38,6))), 0)
-                    AS DOUBLE) AS revenue
-        FROM (""" + DQS.DEDUP_PURCHASES + ") GROUP BY ALL",
-    "stream_first_payment": """
-        SELECT user_id, arg_min(purchase_id, (event_time, purchase_id, received_time)),
-               min(event_time), arg_min(offer_id, (event_time, purchase_id, received_time)),
-               arg_min(usd_value, (event_time, purchase_id, received_time)), count(DISTINCT purchase_id)
-        FROM iap_purchases GROUP BY user_id""",
-    "stream_first_shows": """
-        SELECT user_id, offer_id, min(event_time), max(event_time), count(*) FROM offer_events
-        WHERE event_name = 'ActivateOffer' AND offer_id IS NOT NULL GROUP BY ALL""",
-    "stream_offer_funnel": """
-        SELECT offer_id, CAST(timezone('UTC', event_time) AS DATE) AS event_date,
-               count(*) FILTER (WHERE event_name = 'ActivateOffer'), count(*) FILTER (WHERE event_name = 'ClickOffer'),
-               count(*) FILTER (WHERE event_name = 'CloseOffer'),
-               count(DISTINCT user_id) FILTER (WHERE event_name = 'ActivateOffer')
-        FROM offer_events GROUP BY ALL""",
-    "stream_user_hourly_activity": """
-        SELECT user_id, date_trunc('hour', timezone('UTC', event_time)) AS window_start, count(DISTINCT event_id),
-               count(*), count(DISTINCT event_name)
-        FROM event_params GROUP BY ALL""",
-    "stream_event_params_sink": """
-        SELECT CAST(timezone('UTC', event_time) AS DATE), count(*), count(DISTINCT event_id), count(DISTINCT user_id)
-        FROM event_params GROUP BY 1""",
-    "stream_user_sessions": ELS.USER_SESSIONS,
-}
+EXPECTED = STREAM_RESULTS
 
 
 def _stage(con, source, target, name, part, parts=4):
@@ -73,11 +42,13 @@ def test_stream_matches_batch_and_rerun_changes_nothing(spark, sf001, name, job)
 def test_stream_resumes_over_staged_arrivals(spark, sf001, name, job):
     target = tempfile.mkdtemp(prefix="arrivals-")
     source = duck_for(sf001)
+    streamed = ("iap_purchases", "offer_events", "event_params")
     for table in TABLES:
-        for part in range(2):
+        # Dimension tables are static: whole from the start.
+        for part in (range(2) if table in streamed else range(4)):
             _stage(source, sf001, target, table, part)
     job(spark, target, files_per_batch=1)
-    for table in TABLES:
+    for table in streamed:
         for part in range(2, 4):
             _stage(source, sf001, target, table, part)
     # The restarted stream sees only the two new files, one micro-batch each; later
