@@ -12,7 +12,7 @@ from payscope.operators import cohort as C, experiments as X, facts as FA, offer
 from payscope.operators import report_views as V, reports as R
 from payscope.params import ReportParams
 from payscope.plans import settings as S
-from payscope.sources.sinks import read_latest, stable_dir, write_version
+from payscope.sources.sinks import materialize, read_latest, stable_dir, write_version
 from payscope.sources.tables import GameTables
 
 REPORT = S.REPORT
@@ -21,7 +21,7 @@ REPORT = S.REPORT
 def _cohort_and_facts(spark: SparkSession, location: str, params: ReportParams):
     t = GameTables.load(spark, location)
     cohort = C.experiment_cohort(t.users, t.assignments, params)
-    return t, cohort, FA.offer_facts(t.users, t.assignments, t.purchases, t.offer_events, params)
+    return t, cohort, materialize(FA.offer_facts(t.users, t.assignments, t.purchases, t.offer_events, params))
 
 
 def first_payment_conversion(spark: SparkSession, location: str, params: ReportParams = REPORT) -> DataFrame:

@@ -8,6 +8,7 @@ from payscope.operators import approx as A, monetization as M, offers as OF
 from payscope.operators.facts import offer_facts
 from payscope.params import ReportParams
 from payscope.plans.settings import REPORT
+from payscope.sources.sinks import materialize
 from payscope.sources.tables import GameTables, load_table
 
 
@@ -35,7 +36,7 @@ def approx_price_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_payment_hours_median(spark: SparkSession, location: str, params: ReportParams = REPORT) -> DataFrame:
     t = GameTables.load(spark, location)
-    facts = offer_facts(t.users, t.assignments, t.purchases, t.offer_events, params)
+    facts = materialize(offer_facts(t.users, t.assignments, t.purchases, t.offer_events, params))
     bucketed = OF.bucket_offers(facts, OF.top_offers(facts, params), params)
     return A.approx_payment_hours_median(bucketed, params)
 

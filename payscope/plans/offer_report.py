@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payscope.operators import cohort as C, facts as FA, offers as OF, reports as R
 from payscope.params import ReportParams
 from payscope.plans.settings import REPORT
-from payscope.sources.sinks import run_dir, write_table
+from payscope.sources.sinks import materialize, run_dir, write_table
 from payscope.sources.tables import GameTables
 
 
@@ -16,6 +16,11 @@ def _tables(spark: SparkSession, location: str) -> GameTables:
 
 
 def _facts(t: GameTables, params: ReportParams) -> DataFrame:
+    """The fact table, computed once: every report branches from it."""
+    return materialize(build_facts(t, params))
+
+
+def build_facts(t: GameTables, params: ReportParams) -> DataFrame:
     return FA.offer_facts(t.users, t.assignments, t.purchases, t.offer_events, params)
 
 
@@ -51,7 +56,7 @@ def offer_facts(spark: SparkSession, location: str, params: ReportParams = REPOR
     """Build the fact table and write it (to ``output`` or a fresh folder under the
     checkpoint directory) so reports reuse the written rows."""
     path = output or f"{run_dir(spark, 'offer_facts')}/facts"
-    return write_table(_facts(_tables(spark, location), params), path)
+    return write_table(build_facts(_tables(spark, location), params), path)
 
 
 def top_offers(spark: SparkSession, location: str, params: ReportParams = REPORT) -> DataFrame:
@@ -97,8 +102,9 @@ REPORT_MEASURES = {
 
 def build_report(facts: DataFrame, params: ReportParams) -> dict[str, DataFrame]:
     """The five report tables from one set of (already written) facts."""
-    bucketed = OF.bucket_offers(facts, OF.top_offers(facts, params), params)
-    stats = R.comparison_stats(bucketed, params)
+    bucketed = materialize(OF.bucket_offers(facts, OF.top_offers(facts, params), params))
+    # One small row per (arm, offer bucket), shared by the four comparisons.
+    stats = materialize(R.comparison_stats(bucketed, params))
     return {
         "revenue_share": R.revenue_share(bucketed, params, stats),
         "payer_share": R.payer_share(bucketed, params, stats),
@@ -128,6 +134,6 @@ def offer_ab_report(spark: SparkSession, location: str, params: ReportParams = R
     tables are computed from the written facts and written to ``output``; the result
     is their cells in long form."""
     out = output or run_dir(spark, "offer_ab_report")
-    facts = write_table(_facts(_tables(spark, location), params), f"{out}/facts")
+    facts = write_table(build_facts(_tables(spark, location), params), f"{out}/facts")
     written = write_report(build_report(facts, params), out)
     return report_long(written)

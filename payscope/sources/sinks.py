@@ -30,6 +30,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
+    checkpoint folder. Later stages read the saved rows: the plans that branch from
+    it stay small, and a lost executor costs a re-read, not a recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def stable_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """A folder that stays the same across runs of ``job`` over the same inputs:
     the home of checkpoints, batch logs and maintained tables, so reruns resume."""
