@@ -19,6 +19,30 @@ FACT_COLUMNS = ["user_id", "offer_id", "platform", "tier", "ab_group", "usd_valu
                 "event_time", "show_time"]
 
 
+def filter_events_since(df: DataFrame, since) -> DataFrame:
+    """Rows dated (UTC) on or after ``since``; reaches the scan as a timestamp bound."""
+    return df.where(on_or_after_date("event_time", since))
+
+
+def filter_offer_shows(offer_events: DataFrame, show_event: str = "ActivateOffer") -> DataFrame:
+    """Offer events that count as a show of a known offer."""
+    return offer_events.where((F.col("event_name") == F.lit(show_event)) & F.col("offer_id").isNotNull())
+
+
+def cohort_purchases(purchases: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Purchases of cohort users, once per matching cohort row, with the user's
+    platform, tier, arm and registration."""
+    c = cohort.select("user_id", "platform", "tier", "ab_group", "registration_date", "registration_time")
+    return purchases.join(c, "user_id", "inner")
+
+
+def number_purchases(df: DataFrame) -> DataFrame:
+    """``purchase_number``: each user's rows numbered from 1 in time order (ties by
+    purchase_id, offer_id, usd_value and ab_group, NULLs first)."""
+    ordered = Window.partitionBy("user_id").orderBy("event_time", "purchase_id", "offer_id", "usd_value", "ab_group")
+    return df.withColumn("purchase_number", F.row_number().over(ordered))
+
+
 def purchase_sequence(purchases: DataFrame, cohort: DataFrame, params: ReportParams,
                       with_first_payment: bool = False) -> DataFrame:
     """Cohort purchases numbered per user in time order.
@@ -29,16 +53,11 @@ def purchase_sequence(purchases: DataFrame, cohort: DataFrame, params: ReportPar
     and ab_group (NULLs first). NaN amounts become NULL. ``first_payment`` -- the
     user's earliest purchase -- comes from the same window when asked for.
     """
-    p = (purchases
-         .where(on_or_after_date("event_time", params.events_since))
+    p = (filter_events_since(purchases, params.events_since)
          .select("user_id", "purchase_id", "offer_id", nan_to_null("usd_value").alias("usd_value"),
                  "event_time"))
-    c = cohort.select("user_id", "platform", "tier", "ab_group", "registration_date", "registration_time")
-    joined = p.join(c, "user_id", "inner")
     by_user = Window.partitionBy("user_id")
-    ordered = by_user.orderBy("event_time", "purchase_id", "offer_id", "usd_value", "ab_group")
-    seq = (joined
-           .withColumn("purchase_number", F.row_number().over(ordered))
+    seq = (number_purchases(cohort_purchases(p, cohort))
            .withColumn("retention_day", retention_day("event_time"))
            .withColumn("max_retention_day", max_retention_day(params.as_of)))
     cols = list(SEQUENCE_COLUMNS)
@@ -60,10 +79,7 @@ def first_show_time(offer_events: DataFrame, params: ReportParams) -> DataFrame:
     before it meets the payers: the earliest show at or before a cut-off is the
     earliest show, kept only if it is at or before the cut-off.
     """
-    shows = offer_events.where(
-        (F.col("event_name") == F.lit(params.show_event))
-        & F.col("offer_id").isNotNull()
-        & on_or_after_date("event_time", params.events_since))
+    shows = filter_events_since(filter_offer_shows(offer_events, params.show_event), params.events_since)
     return shows.groupBy("user_id", "offer_id").agg(F.min("event_time").alias("show_time"))
 
 

@@ -26,11 +26,15 @@ def control_candidates(facts: DataFrame, control: str, pinned) -> DataFrame:
     return facts.where(keep)
 
 
+def offer_counts(df: DataFrame, name: str = "first_purchases") -> DataFrame:
+    """Rows per non-NULL offer_id."""
+    return df.where(F.col("offer_id").isNotNull()).groupBy("offer_id").agg(F.count(F.lit(1)).alias(name))
+
+
 def top_offers(facts: DataFrame, params: ReportParams) -> DataFrame:
     """The ``top_n`` most common unpinned first purchases in control, without the
     maturity filter; ties go to the lower offer_id. At most ``top_n`` rows."""
-    counts = (control_candidates(first_purchases(facts, params.n_days), params.control, params.pinned)
-              .groupBy("offer_id").agg(F.count(F.lit(1)).alias("first_purchases")))
+    counts = offer_counts(control_candidates(first_purchases(facts, params.n_days), params.control, params.pinned))
     top = counts.orderBy(F.desc("first_purchases"), F.asc("offer_id")).limit(params.top_n)
     # top holds at most top_n rows, so one ordered window over it is cheap.
     rank = F.row_number().over(Window.orderBy(F.desc("first_purchases"), F.asc("offer_id")))

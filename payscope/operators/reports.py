@@ -71,8 +71,9 @@ def arm_offer_metrics(bucketed: DataFrame, params: ReportParams) -> DataFrame:
                         "payers", "median_payment_hours", "median_show_hours")
 
 
-def _by_arm(stats: DataFrame, measure: str, params: ReportParams, keys: Sequence[str] = ()) -> DataFrame:
-    """Pivot one measure into control and test columns (NULL when the arm has no row)."""
+def pivot_arms(stats: DataFrame, measure: str, params: ReportParams, keys: Sequence[str] = ()) -> DataFrame:
+    """Long to wide: one measure as ``_c`` (control) and ``_t`` (test) columns, NULL
+    when the arm has no row. The arms are given, so no job discovers them."""
     arm = F.col("ab_group")
     return (stats.where(arm.isin(params.control, params.test))
             .groupBy(*keys, "offer")
@@ -80,6 +81,29 @@ def _by_arm(stats: DataFrame, measure: str, params: ReportParams, keys: Sequence
                  F.max(F.when(arm == params.test, F.col(measure))).alias("_t")))
 
 
+def share_of_arm(df: DataFrame, column: str, keys: Sequence[str] = (), out: str = "share") -> DataFrame:
+    """Each value as a percentage of its arm's total (within ``keys``), unrounded.
+    ``df`` is already aggregated to one row per arm and offer bucket."""
+    total = F.sum(column).over(Window.partitionBy(*keys, "ab_group"))
+    return df.withColumn(out, F.try_divide(F.col(column).cast("double"), total.cast("double")) * F.lit(100.0))
+
+
+def merge_absolute_and_share(absolute: DataFrame, shares: DataFrame) -> DataFrame:
+    """Put absolute values (suffixed ``_abs``) beside percentages, by offer."""
+    renamed = absolute.select("offer", *[F.col(c).alias(f"{c}_abs") for c in absolute.columns if c != "offer"])
+    return renamed.join(shares, "offer", "inner")
+
+
+def align_offers(report: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Keep the offers of the revenue report, in offer order."""
+    return report.join(revenue.select("offer"), "offer", "left_semi").orderBy("offer")
+
+
+def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select and rename columns: ``{source: target}``."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
 def _percent(part, total) -> F.Column:
     """``part / total * 100`` rounded half to even to 2 places; NULL on a zero total."""
     return round_half_even(F.try_divide(part.cast("double"), total.cast("double")) * F.lit(100.0), 2)
@@ -93,7 +117,7 @@ def share_report(stats: DataFrame, measure: str, params: ReportParams, abs_type:
     the window computing an arm's total over a report is small.
     """
     keys = list(keys)
-    wide = _by_arm(stats, measure, params, keys)
+    wide = pivot_arms(stats, measure, params, keys)
     report = Window.partitionBy(*keys)
     out = (wide
            .withColumn("_tc", F.sum("_c").over(report))
@@ -108,7 +132,7 @@ def share_report(stats: DataFrame, measure: str, params: ReportParams, abs_type:
 
 def median_report(stats: DataFrame, measure: str, params: ReportParams, digits: int,
                   keys: Sequence[str] = ()) -> DataFrame:
-    wide = _by_arm(stats, measure, params, keys)
+    wide = pivot_arms(stats, measure, params, keys)
     return (wide.select(*keys, "offer",
                         round_half_even("_c", digits).alias("control"),
                         round_half_even("_t", digits).alias("test"))
