@@ -3,11 +3,12 @@ days, and the first show of the purchased offer up to the user's first payment."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, Window
+from pyspark.sql import DataFrame, functions as F
 
 from payscope.functions.expressions import (
     max_retention_day, nan_to_null, on_or_after_date, retention_day,
 )
+from payscope.functions.sequences import number_in_order
 from payscope.params import ReportParams
 
 SEQUENCE_COLUMNS = ["user_id", "purchase_id", "offer_id", "usd_value", "event_time", "platform",
@@ -36,11 +37,14 @@ def cohort_purchases(purchases: DataFrame, cohort: DataFrame) -> DataFrame:
     return purchases.join(c, "user_id", "inner")
 
 
+PURCHASE_ORDER = ["event_time", "purchase_id", "offer_id", "usd_value", "ab_group"]
+
+
 def number_purchases(df: DataFrame) -> DataFrame:
     """``purchase_number``: each user's rows numbered from 1 in time order (ties by
-    purchase_id, offer_id, usd_value and ab_group, NULLs first)."""
-    ordered = Window.partitionBy("user_id").orderBy("event_time", "purchase_id", "offer_id", "usd_value", "ab_group")
-    return df.withColumn("purchase_number", F.row_number().over(ordered))
+    purchase_id, offer_id, usd_value and ab_group, NULLs first). Numbered per (user,
+    day) and offset by the user's earlier days, so a heavy buyer is not one task."""
+    return number_in_order(df, "user_id", PURCHASE_ORDER, "purchase_number")
 
 
 def purchase_sequence(purchases: DataFrame, cohort: DataFrame, params: ReportParams,
@@ -56,13 +60,12 @@ def purchase_sequence(purchases: DataFrame, cohort: DataFrame, params: ReportPar
     p = (filter_events_since(purchases, params.events_since)
          .select("user_id", "purchase_id", "offer_id", nan_to_null("usd_value").alias("usd_value"),
                  "event_time"))
-    by_user = Window.partitionBy("user_id")
     seq = (number_purchases(cohort_purchases(p, cohort))
            .withColumn("retention_day", retention_day("event_time"))
            .withColumn("max_retention_day", max_retention_day(params.as_of)))
     cols = list(SEQUENCE_COLUMNS)
     if with_first_payment:
-        seq = seq.withColumn("first_payment", F.min("event_time").over(by_user))
+        seq = seq.join(first_payment_time(seq), "user_id")
         cols.append("first_payment")
     return seq.select(*cols)
 

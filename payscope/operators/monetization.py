@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F, Window
 
 from payscope.functions.expressions import MONEY, money, utc_date
+from payscope.functions.sequences import next_in_order
 from payscope.operators.event_log import active_user_days
 from payscope.operators.quality import unique_purchases
 
@@ -59,10 +60,9 @@ def offer_transitions(purchases: DataFrame) -> DataFrame:
     """Counts of consecutive purchase pairs (from_offer, to_offer) per user, NULL
     offers kept as their own group, with each pair's share of its from_offer."""
     p = unique_purchases(purchases).select("user_id", "purchase_id", "offer_id", "event_time")
-    order = Window.partitionBy("user_id").orderBy("event_time", "purchase_id")
-    pairs = (p.withColumn("_next", F.lead(F.struct(F.col("offer_id").alias("o"))).over(order))
+    pairs = (next_in_order(p, "user_id", ["event_time", "purchase_id"], "offer_id", "_next")
              .where(F.col("_next").isNotNull())
-             .select("user_id", F.col("offer_id").alias("from_offer"), F.col("_next.o").alias("to_offer")))
+             .select("user_id", F.col("offer_id").alias("from_offer"), F.col("_next.v").alias("to_offer")))
     counted = (pairs.groupBy("from_offer", "to_offer")
                .agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("user_id").alias("users")))
     # One row per offer pair: the window per from_offer is small.

@@ -119,3 +119,28 @@ def test_report_plan_prunes_columns_and_stays_in_the_jvm(spark, sf001):
     purchases_scan = [s for s in plan.split("FileScan") if "iap_purchases" in s][0]
     assert "received_time" not in purchases_scan.split("ReadSchema")[1].split("\n")[0]
     assert "event_time" in purchases_scan.split("PushedFilters")[1].split("]")[0]
+
+
+def test_day_split_sequences_equal_plain_windows(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from payscope.functions.sequences import next_in_order, number_in_order
+
+    rng = random.Random(5)
+    start = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(3000):
+        user = 1 if i % 3 else rng.randint(2, 40)  # user 1 holds two thirds of the rows
+        when = start + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 20))
+        rows.append((user, when, i, rng.choice(["a", "b", None])))  # k is unique: callers order by a key
+    df = spark.createDataFrame(rows, "user_id long, t timestamp, k long, v string")
+    order = ["t", "k", "v"]
+    plain = Window.partitionBy("user_id").orderBy(*order)
+    expected = df.withColumn("n", F.row_number().over(plain)).withColumn(
+        "nx", F.lead(F.struct(F.col("v").alias("v"))).over(plain))
+    got = next_in_order(number_in_order(df, "user_id", order, "n"), "user_id", order, "v", "nx")
+    key = ["user_id", "t", "k", "v", "n", "nx"]
+    assert sorted(map(tuple, got.select(*key).collect()), key=str) == \
+        sorted(map(tuple, expected.select(*key).collect()), key=str)
