@@ -74,18 +74,19 @@ def approx_daily_active_users(event_params: DataFrame, rsd: float = 0.01) -> Dat
 def user_sessions(event_params: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each user separated by more than ``gap_seconds`` of inactivity.
 
-    Sessions are first cut within each (user, UTC day), so a hot user's events spread
-    over many tasks. A small per-(user, day) table then decides which day's first
-    session continues the previous day's last one, and a running sum over it gives
-    every local session its global number.
+    Sessions are first cut within each (user, UTC day) directly on the event rows (a
+    repeated time is a gap of zero), so a hot user's events spread over many tasks. A
+    small per-(user, day) table then decides whether a day's first session continues
+    the previous active day's last one, and a running sum over it turns each local
+    session number into the user's session number. The event log is shuffled twice:
+    once for the per-day cut and once for the per-session aggregate.
     """
     gap = gap_seconds * 1_000_000
-    times = (event_params
-             .select("user_id", "event_id", F.unix_micros("event_time").alias("_t"))
-             .withColumn("_day", F.floor(F.col("_t") / F.lit(86_400_000_000))))
-    distinct_times = times.select("user_id", "_day", "_t").distinct()
+    rows = (event_params
+            .select("user_id", "event_id", F.unix_micros("event_time").alias("_t"))
+            .withColumn("_day", F.floor(F.col("_t") / F.lit(86_400_000_000))))
     in_day = Window.partitionBy("user_id", "_day").orderBy("_t")
-    local = (distinct_times
+    local = (rows
              .withColumn("_prev", F.lag("_t").over(in_day))
              .withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap), 1)
                          .otherwise(0))
@@ -93,16 +94,13 @@ def user_sessions(event_params: DataFrame, gap_seconds: int = 1800) -> DataFrame
     days = (local.groupBy("user_id", "_day")
             .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_local").alias("_n")))
     by_day = Window.partitionBy("user_id").orderBy("_day")
-    days = (days
-            .withColumn("_joins", ((F.col("_first") - F.lag("_last").over(by_day)) <= gap).cast("int"))
-            .withColumn("_joins", F.coalesce("_joins", F.lit(0)))
-            .withColumn("_offset", F.sum(F.col("_n") - F.col("_joins")).over(
-                by_day.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n"))
-            .select("user_id", "_day", "_offset"))
-    numbered = (local.join(days, ["user_id", "_day"])
-                .withColumn("_session", F.col("_offset") + F.col("_local")))
-    events = times.join(numbered.select("user_id", "_day", "_t", "_session"), ["user_id", "_day", "_t"])
-    return (events.groupBy("user_id", "_session")
+    continues = F.coalesce(((F.col("_first") - F.lag("_last").over(by_day)) <= gap).cast("int"), F.lit(0))
+    offsets = (days.withColumn("_joins", continues)
+               .withColumn("_offset", F.sum(F.col("_n") - F.col("_joins")).over(
+                   by_day.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n"))
+               .select("user_id", "_day", "_offset"))
+    numbered = local.join(offsets, ["user_id", "_day"]).withColumn("_session", F.col("_offset") + F.col("_local"))
+    return (numbered.groupBy("user_id", "_session")
             .agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"),
                  F.countDistinct("event_id").alias("events"))
             .select("user_id",

@@ -11,22 +11,24 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the checkpoint folder
+    already set on the SparkContext).
 
-    On a cluster this must be a shared file system; the library never falls back
-    to a machine-local folder.
+    On a cluster this must be a shared file system; the library never falls back to a
+    machine-local folder there. In local mode the one machine is the whole cluster, so
+    a temporary folder is set when nothing is configured.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
-        # In local mode the one machine is the whole cluster, so a local folder is shared.
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="payscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="payscope-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -38,10 +40,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+STATE_TAG = "spark.payscope.stateTag"
+
+
 def stable_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """A folder that stays the same across runs of ``job`` over the same inputs:
-    the home of checkpoints, batch logs and maintained tables, so reruns resume."""
-    digest = hashlib.sha1("|".join(keys).encode()).hexdigest()[:16]
+    the home of checkpoints, batch logs and maintained tables, so reruns resume.
+
+    The optional session setting ``spark.payscope.stateTag`` keeps separate state for
+    separate deployments (or trials) reading the same input.
+    """
+    tag = spark.conf.get(STATE_TAG, "") or ""
+    digest = hashlib.sha1("|".join((tag, *keys)).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/payscope/{job}/{digest}"
 
 
