@@ -41,6 +41,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 STATE_TAG = "spark.payscope.stateTag"
+# Version of the layout of checkpoints, batch logs and maintained tables; a new
+# version starts new state instead of resuming state written in another layout.
+STATE_FORMAT = "3"
 
 
 def stable_dir(spark: SparkSession, job: str, *keys: str) -> str:
@@ -51,7 +54,7 @@ def stable_dir(spark: SparkSession, job: str, *keys: str) -> str:
     separate deployments (or trials) reading the same input.
     """
     tag = spark.conf.get(STATE_TAG, "") or ""
-    digest = hashlib.sha1("|".join((tag, *keys)).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("|".join((STATE_FORMAT, tag, *keys)).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/payscope/{job}/{digest}"
 
 

@@ -81,6 +81,16 @@ class BatchLog:
         return df.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
 
 
+def touched_history(history: DataFrame, batch_rows: DataFrame, keys: list[str], date_col: str = "event_date") -> DataFrame:
+    """Logged rows sharing a key with this batch's rows. The log is partitioned by
+    ``date_col`` (one of the keys), so only the dates the batch touched are read: the
+    few dates are listed first and become a partition filter."""
+    dates = [r[0] for r in batch_rows.select(date_col).distinct().collect()]
+    recent = history.where(F.col(date_col).isin(dates))
+    touched = batch_rows.select(*keys).distinct()
+    return recent.join(touched, [recent[k].eqNullSafe(touched[k]) for k in keys], "left_semi")
+
+
 def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now, batch by batch, then stop. Progress is kept
     in ``checkpoint``, so a later run resumes with the files that arrived since."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from payscope.functions.expressions import utc_date
 from payscope.operators.event_log import user_sessions
-from payscope.streaming.common import BatchLog, run_available
+from payscope.streaming.common import BatchLog, run_available, touched_history
 
 HOUR = 3_600_000_000  # microseconds
 
@@ -27,7 +27,7 @@ def hourly_activity_stream(event_params: DataFrame, checkpoint: str, root: str)
                      .agg(F.count(F.lit(1)).alias("rows"))
                      .withColumn("event_date", utc_date("window_start")))
         log.append(per_event, batch_id, partition_by=["event_date"])
-        touched = log.read(upto=batch_id).join(per_event.select(*keys).distinct(), keys, "left_semi")
+        touched = touched_history(log.read(upto=batch_id), per_event, [*keys, "event_date"])
         hour = (touched.groupBy(*keys)
                 .agg(F.countDistinct("event_id").alias("events"), F.sum("rows").cast("bigint").alias("rows"),
                      F.countDistinct("event_name").alias("event_names")))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from payscope.functions.expressions import utc_date
-from payscope.streaming.common import BatchLog, run_available
+from payscope.streaming.common import BatchLog, run_available, touched_history
 
 
 def first_shows_stream(offer_events: DataFrame, checkpoint: str, sink: str,
@@ -50,9 +50,7 @@ def offer_funnel_stream(offer_events: DataFrame, checkpoint: str, root: str) ->
                          F.count(F.when(name == "ClickOffer", 1)).alias("clicks"),
                          F.count(F.when(name == "CloseOffer", 1)).alias("closes")))
         counts.append(per_user, batch_id, partition_by=["event_date"])
-        history = counts.read(upto=batch_id)
-        touched_keys = per_user.select(*keys).distinct()
-        touched = history.join(touched_keys, [history[k].eqNullSafe(touched_keys[k]) for k in keys], "left_semi")
+        touched = touched_history(counts.read(upto=batch_id), per_user, keys)
         day = (touched.groupBy(*keys)
                .agg(F.sum("shows").alias("shows"), F.sum("clicks").alias("clicks"), F.sum("closes").alias("closes"),
                     F.countDistinct(F.when(F.col("shows") > 0, F.col("user_id"))).alias("shown_users")))

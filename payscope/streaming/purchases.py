@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from payscope.functions.expressions import MONEY, money, nan_to_null, utc_date
 from payscope.operators.quality import PURCHASE_COLUMNS, first_delivery
-from payscope.streaming.common import BatchLog, run_available
+from payscope.streaming.common import BatchLog, run_available, touched_history
 
 FIRST_PAYMENT_ORDER = ["event_time", "purchase_id", "received_time", "offer_id", "usd_value", "user_id"]
 
@@ -58,8 +58,7 @@ def daily_revenue_stream(purchases: DataFrame, checkpoint: str, root: str) -> Da
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = _new_deliveries(batch, deliveries, batch_id).withColumn("event_date", utc_date("event_time"))
         deliveries.append(new, batch_id, partition_by=["event_date"])
-        history = deliveries.read(upto=batch_id)
-        touched = _affected(new, history, keys)
+        touched = touched_history(deliveries.read(upto=batch_id), new, keys)
         day = (touched.groupBy(*keys)
                .agg(F.countDistinct("purchase_id").alias("purchases"), F.countDistinct("user_id").alias("buyers"),
                     F.coalesce(F.sum(money(nan_to_null("usd_value"))), F.lit(0).cast(MONEY)).cast("double")
@@ -88,7 +87,7 @@ def arm_revenue_stream(purchases: DataFrame, arms: DataFrame, checkpoint: str, r
                .where(F.col("event_time") >= F.col("assigned_time"))
                .withColumn("event_date", utc_date("event_time")))
         deliveries.append(new, batch_id, partition_by=["event_date"])
-        touched = _affected(new, deliveries.read(upto=batch_id), keys)
+        touched = touched_history(deliveries.read(upto=batch_id), new, keys)
         agg = (touched.groupBy(*keys)
                .agg(F.countDistinct("purchase_id").alias("purchases"), F.countDistinct("user_id").alias("buyers"),
                     F.coalesce(F.sum(money(nan_to_null("usd_value"))), F.lit(0).cast(MONEY)).cast("double")
