@@ -81,12 +81,22 @@ class BatchLog:
         return df.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
 
 
-def touched_history(history: DataFrame, batch_rows: DataFrame, keys: list[str], date_col: str = "event_date") -> DataFrame:
+USER_BUCKETS = 64
+
+
+def user_bucket(user_id: str = "user_id") -> F.Column:
+    """Partition column for logs keyed by user: one of USER_BUCKETS hash buckets."""
+    return F.pmod(F.xxhash64(F.col(user_id)), F.lit(USER_BUCKETS)).cast("int")
+
+
+def touched_history(history: DataFrame, batch_rows: DataFrame, keys: list[str],
+                    partition_col: str = "event_date") -> DataFrame:
     """Logged rows sharing a key with this batch's rows. The log is partitioned by
-    ``date_col`` (one of the keys), so only the dates the batch touched are read: the
-    few dates are listed first and become a partition filter."""
-    dates = [r[0] for r in batch_rows.select(date_col).distinct().collect()]
-    recent = history.where(F.col(date_col).isin(dates))
+    ``partition_col`` (a date or a user bucket derived from the keys), so only the
+    partitions the batch touched are read: their few values are listed first and
+    become a partition filter."""
+    parts = [r[0] for r in batch_rows.select(partition_col).distinct().collect()]
+    recent = history.where(F.col(partition_col).isin(parts))
     touched = batch_rows.select(*keys).distinct()
     return recent.join(touched, [recent[k].eqNullSafe(touched[k]) for k in keys], "left_semi")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from payscope.functions.expressions import utc_date
 from payscope.operators.event_log import user_sessions
-from payscope.streaming.common import BatchLog, run_available, touched_history
+from payscope.streaming.common import BatchLog, run_available, touched_history, user_bucket
 
 HOUR = 3_600_000_000  # microseconds
 
@@ -65,9 +65,9 @@ def sessions_stream(event_params: DataFrame, checkpoint: str, root: str, gap_sec
     results = BatchLog(spark, f"{root}/results")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.select("user_id", "event_time", "event_id").distinct()
-        log.append(pairs, batch_id)
-        history = log.read(upto=batch_id).join(pairs.select("user_id").distinct(), "user_id", "left_semi")
+        pairs = batch.select("user_id", "event_time", "event_id").distinct().withColumn("user_bucket", user_bucket())
+        log.append(pairs, batch_id, partition_by=["user_bucket"])
+        history = touched_history(log.read(upto=batch_id), pairs, ["user_id"], "user_bucket")
         results.append(user_sessions(history, gap_seconds), batch_id)
 
     run_available(event_params, checkpoint, handle)

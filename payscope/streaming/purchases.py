@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from payscope.functions.expressions import MONEY, money, nan_to_null, utc_date
 from payscope.operators.quality import PURCHASE_COLUMNS, first_delivery
-from payscope.streaming.common import BatchLog, run_available, touched_history
+from payscope.streaming.common import BatchLog, run_available, touched_history, user_bucket
 
 FIRST_PAYMENT_ORDER = ["event_time", "purchase_id", "received_time", "offer_id", "usd_value", "user_id"]
 
@@ -41,11 +41,6 @@ def _empty(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame([], df.schema)
 
 
-def _affected(batch_rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
-    """History rows whose key the batch touched (a semi-join on the batch's keys)."""
-    return history.join(batch_rows.select(*keys).distinct(), keys, "left_semi")
-
-
 def daily_revenue_stream(purchases: DataFrame, checkpoint: str, root: str) -> DataFrame:
     """Running revenue, purchases and buyers per UTC event date and store, each
     purchase counted once with its first-received row; late purchases update the day
@@ -113,9 +108,9 @@ def first_payment_stream(purchases: DataFrame, checkpoint: str, root: str) -> Da
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Within a batch each purchase keeps only its earliest-received row: later
         # copies can never be a user's first purchase.
-        firsts = first_delivery(batch, None, None)
-        rows.append(firsts, batch_id)
-        touched = _affected(firsts, rows.read(upto=batch_id), ["user_id"])
+        firsts = first_delivery(batch, None, None).withColumn("user_bucket", user_bucket())
+        rows.append(firsts, batch_id, partition_by=["user_bucket"])
+        touched = touched_history(rows.read(upto=batch_id), firsts, ["user_id"], "user_bucket")
         per_user = (touched.groupBy("user_id")
                     .agg(F.min(F.struct(*FIRST_PAYMENT_ORDER)).alias("_first"),
                          F.countDistinct("purchase_id").alias("purchases")))
