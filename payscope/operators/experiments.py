@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F, Window
 
 from payscope.functions.expressions import MONEY, max_retention_day, money, utc_date
 from payscope.functions.stats import chi_square_p_value, normal_p_value, t_p_value
+from payscope.operators.event_log import active_user_days
 from payscope.operators.quality import unique_purchases
 from payscope.params import ReportParams
 
@@ -227,3 +228,43 @@ def repeat_purchase_rate(facts: DataFrame) -> DataFrame:
 
 def as_of_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def retention_by_arm(cohort: DataFrame, event_params: DataFrame, params: ReportParams,
+                     days: tuple[int, ...] = (1, 7, 14)) -> DataFrame:
+    """Engagement guardrail for an experiment: per arm (NULL its own group) and
+    retention day, the cohort users observed through that day and those active on it.
+
+    A user counts for day d only when ``as_of - registration_date - 1 >= d``, so
+    recent registrations do not pull the rate down.
+    """
+    users = cohort.select("user_id", "ab_group", "registration_date",
+                          max_retention_day(params.as_of).alias("_observed")).distinct()
+    registered = users.select("user_id", "registration_date").distinct()
+    active = (active_user_days(event_params).join(registered, "user_id")
+              .withColumn("day", F.datediff("event_date", "registration_date"))
+              .where(F.col("day").isin(list(days)))
+              .select("user_id", "day", F.lit(True).alias("_active")).distinct())
+    per_day = users.withColumn("day", F.explode(F.array(*[F.lit(d) for d in days])))
+    return (per_day.where(F.col("_observed") >= F.col("day"))
+            .join(active, ["user_id", "day"], "left")
+            .groupBy("ab_group", "day")
+            .agg(F.countDistinct("user_id").alias("eligible_users"),
+                 F.countDistinct(F.when(F.col("_active"), F.col("user_id"))).alias("retained_users"))
+            .withColumn("rate", F.col("retained_users") / F.col("eligible_users"))
+            .select("ab_group", F.col("day").cast("int").alias("day"), "eligible_users", "retained_users", "rate"))
+
+
+def offer_price_points(sequence: DataFrame, params: ReportParams) -> DataFrame:
+    """What each arm actually paid: per offer, arm and price, the distinct purchases
+    and buyers within the fact horizon, and the price's share of that offer's
+    purchases in the arm."""
+    rows = (sequence.where(F.col("retention_day").between(0, params.horizon)
+                           & F.col("ab_group").isin(params.control, params.test)
+                           & F.col("offer_id").isNotNull() & F.col("usd_value").isNotNull())
+            .select("offer_id", "ab_group", "usd_value", "purchase_id", "user_id").distinct())
+    points = (rows.groupBy("offer_id", "ab_group", "usd_value")
+              .agg(F.countDistinct("purchase_id").alias("purchases"), F.countDistinct("user_id").alias("buyers")))
+    # One row per price point of an offer: a small window per (offer, arm).
+    offer_total = F.sum("purchases").over(Window.partitionBy("offer_id", "ab_group"))
+    return points.withColumn("share", F.col("purchases") / offer_total)

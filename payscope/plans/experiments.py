@@ -102,3 +102,16 @@ def report_backfill(spark: SparkSession, location: str, params: ReportParams = R
     stored = read_latest(spark, table, "as_of")
     return (stored.where(F.col("as_of").between(F.lit(first), F.lit(last)))
             .select("as_of", "report", "offer", "measure", "value"))
+
+
+def retention_by_arm(spark: SparkSession, location: str, params: ReportParams = REPORT) -> DataFrame:
+    """Day-1, day-7 and day-14 retention per arm of the report's cohort."""
+    t = GameTables.load(spark, location)
+    return X.retention_by_arm(C.experiment_cohort(t.users, t.assignments, params), t.event_params, params)
+
+
+def offer_price_points(spark: SparkSession, location: str, params: ReportParams = REPORT) -> DataFrame:
+    """Prices paid per offer and arm within the fact horizon."""
+    t = GameTables.load(spark, location)
+    seq = FA.purchase_sequence(t.purchases, C.experiment_cohort(t.users, t.assignments, params), params)
+    return X.offer_price_points(seq, params)

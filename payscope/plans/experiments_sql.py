@@ -5,7 +5,7 @@ statement here, since DuckDB has no such functions; their tests compute the
 statistics independently instead.
 """
 
-from payscope.plans.offer_report_sql import BUCKETED_CTE, COHORT_CTE, FACTS_CTE
+from payscope.plans.offer_report_sql import BUCKETED_CTE, COHORT_CTE, FACTS_CTE, SEQUENCE_CTE
 
 FIRST_PAYMENT_CONVERSION = "WITH " + FACTS_CTE + """,
 users AS (SELECT DISTINCT user_id, ab_group FROM cohort
@@ -224,3 +224,31 @@ cells AS (
     UNION ALL SELECT as_of, 'payer_share', offer, 'difference', round_even((pt - pc) * 100, 0) / 100 + 0.0 FROM s
 )
 SELECT as_of, report, offer, measure, value FROM cells WHERE value IS NOT NULL"""
+
+
+RETENTION_BY_ARM = "WITH " + COHORT_CTE + """,
+users AS (SELECT DISTINCT user_id, ab_group, registration_date,
+                 date_diff('day', registration_date, DATE '2024-08-21') - 1 AS observed FROM cohort),
+active AS (
+    SELECT DISTINCT e.user_id,
+           date_diff('day', r.registration_date, CAST(timezone('UTC', e.event_time) AS DATE)) AS day
+    FROM event_params e JOIN (SELECT DISTINCT user_id, registration_date FROM users) r ON r.user_id = e.user_id
+),
+days AS (SELECT * FROM (VALUES (1), (7), (14)) d(day))
+SELECT u.ab_group, CAST(d.day AS INTEGER) AS day, count(DISTINCT u.user_id) AS eligible_users,
+       count(DISTINCT u.user_id) FILTER (WHERE a.user_id IS NOT NULL) AS retained_users,
+       count(DISTINCT u.user_id) FILTER (WHERE a.user_id IS NOT NULL) / count(DISTINCT u.user_id) AS rate
+FROM users u CROSS JOIN days d
+LEFT JOIN active a ON a.user_id = u.user_id AND a.day = d.day
+WHERE u.observed >= d.day
+GROUP BY u.ab_group, d.day"""
+
+OFFER_PRICE_POINTS = "WITH " + SEQUENCE_CTE + """,
+rows AS (
+    SELECT DISTINCT offer_id, ab_group, usd_value, purchase_id, user_id FROM seq
+    WHERE retention_day BETWEEN 0 AND 14 AND ab_group IN ('0', '1') AND offer_id IS NOT NULL
+      AND usd_value IS NOT NULL
+)
+SELECT offer_id, ab_group, usd_value, count(DISTINCT purchase_id) AS purchases, count(DISTINCT user_id) AS buyers,
+       count(DISTINCT purchase_id) / sum(count(DISTINCT purchase_id)) OVER (PARTITION BY offer_id, ab_group) AS share
+FROM rows GROUP BY offer_id, ab_group, usd_value"""

@@ -20,6 +20,8 @@ CASES = [
     ("repeat_purchase_rate", E.repeat_purchase_rate, ES.REPEAT_PURCHASE_RATE),
     ("report_settings_grid", E.report_settings_grid, ES.REPORT_SETTINGS_GRID),
     ("report_backfill", E.report_backfill, ES.REPORT_BACKFILL),
+    ("retention_by_arm", E.retention_by_arm, ES.RETENTION_BY_ARM),
+    ("offer_price_points", E.offer_price_points, ES.OFFER_PRICE_POINTS),
 ]
 
 
