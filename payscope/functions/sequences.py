@@ -20,15 +20,22 @@ def day_bucket(ts: str) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(DAY_MICROS))
 
 
-def number_in_order(df: DataFrame, key: str, order: Sequence[str], out: str = "number") -> DataFrame:
+def number_in_order(df: DataFrame, key: str, order: Sequence[str], out: str = "number",
+                    first_as: str | None = None) -> DataFrame:
     """``out``: 1, 2, ... per ``key`` in ``order`` (its first column a timestamp), the
-    same numbers ``row_number()`` over the whole key would give."""
-    bucketed = df.withColumn("_day", day_bucket(order[0]))
+    same numbers ``row_number()`` over the whole key would give. With ``first_as``,
+    also the key's earliest ``order[0]`` value.
+
+    The per-day counts come from the numbered rows themselves (already partitioned by
+    key and day), so the input is read once; only the small per-(key, day) table is
+    shuffled by key.
+    """
     in_day = Window.partitionBy(key, "_day").orderBy(*order)
-    local = bucketed.withColumn("_k", F.row_number().over(in_day))
-    per_day = bucketed.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    local = df.withColumn("_day", day_bucket(order[0])).withColumn("_k", F.row_number().over(in_day))
+    per_day = local.groupBy(key, "_day").agg(F.max("_k").alias("_n"), F.min(order[0]).alias("_t0"))
     earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(key, "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    extra = [F.min("_t0").over(Window.partitionBy(key)).alias(first_as)] if first_as else []
+    offsets = per_day.select(key, "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), *extra)
     return (local.join(offsets, [key, "_day"])
             .withColumn(out, (F.col("_before") + F.col("_k")).cast("int"))
             .drop("_day", "_k", "_before"))

@@ -40,11 +40,12 @@ def cohort_purchases(purchases: DataFrame, cohort: DataFrame) -> DataFrame:
 PURCHASE_ORDER = ["event_time", "purchase_id", "offer_id", "usd_value", "ab_group"]
 
 
-def number_purchases(df: DataFrame) -> DataFrame:
+def number_purchases(df: DataFrame, first_payment_as: str | None = None) -> DataFrame:
     """``purchase_number``: each user's rows numbered from 1 in time order (ties by
     purchase_id, offer_id, usd_value and ab_group, NULLs first). Numbered per (user,
-    day) and offset by the user's earlier days, so a heavy buyer is not one task."""
-    return number_in_order(df, "user_id", PURCHASE_ORDER, "purchase_number")
+    day) and offset by the user's earlier days, so a heavy buyer is not one task.
+    ``first_payment_as`` also names a column with the user's earliest purchase time."""
+    return number_in_order(df, "user_id", PURCHASE_ORDER, "purchase_number", first_payment_as)
 
 
 def purchase_sequence(purchases: DataFrame, cohort: DataFrame, params: ReportParams,
@@ -60,12 +61,11 @@ def purchase_sequence(purchases: DataFrame, cohort: DataFrame, params: ReportPar
     p = (filter_events_since(purchases, params.events_since)
          .select("user_id", "purchase_id", "offer_id", nan_to_null("usd_value").alias("usd_value"),
                  "event_time"))
-    seq = (number_purchases(cohort_purchases(p, cohort))
+    seq = (number_purchases(cohort_purchases(p, cohort), "first_payment" if with_first_payment else None)
            .withColumn("retention_day", retention_day("event_time"))
            .withColumn("max_retention_day", max_retention_day(params.as_of)))
     cols = list(SEQUENCE_COLUMNS)
     if with_first_payment:
-        seq = seq.join(first_payment_time(seq), "user_id")
         cols.append("first_payment")
     return seq.select(*cols)
 
