@@ -3,6 +3,7 @@ Greenwald-Khanna sketches and heavy hitters from mergeable Misra-Gries summaries
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -67,8 +68,14 @@ def heavy_hitters(items: DataFrame, column: str, epsilon: float = 0.001) -> Data
     """
     capacity = int(1.0 / epsilon)
     schema = "item string, count long"
-    first = items.select(F.col(column).cast("string").alias("item")).mapInPandas(_summaries(capacity), schema)
-    return first.coalesce(1).mapInPandas(_summaries(capacity), schema)
+    summaries = items.select(F.col(column).cast("string").alias("item")).mapInPandas(_summaries(capacity), schema)
+    # Merge as a two-level tree: about sqrt(P) tasks each fold sqrt(P) task summaries,
+    # then one task folds those, so no task reads more than ~sqrt(P) x capacity rows.
+    parts = summaries.rdd.getNumPartitions()
+    middle = max(1, int(math.isqrt(parts)))
+    if middle > 1:
+        summaries = summaries.coalesce(middle).mapInPandas(_summaries(capacity), schema)
+    return summaries.coalesce(1).mapInPandas(_summaries(capacity), schema)
 
 
 def approx_heavy_offers(offer_events: DataFrame, share: float = 0.01, epsilon: float = 0.001,
