@@ -27,46 +27,92 @@ def arrival_dates(purchases: DataFrame) -> list[dt.date]:
     return [r.d for r in rows]
 
 
-def batch_delta(purchases: DataFrame) -> DataFrame:
-    """One batch's contribution per purchase_id: its first row, rows and latest arrival."""
-    return (purchases.groupBy("purchase_id")
-            .agg(F.min(F.struct(*KEEP_ORDER)).alias("first"), F.count(F.lit(1)).alias("copies"),
-                 F.max("received_time").alias("last_received_time")))
-
-
-def merge_deltas(deltas: DataFrame) -> DataFrame:
-    """Fold batch deltas into the keyed target: a key keeps the row it was inserted
-    with (the oldest batch's first row is the smallest), copies add up and the latest
-    arrival wins."""
-    merged = (deltas.groupBy("purchase_id")
-              .agg(F.min("first").alias("first"), F.sum("copies").alias("copies"),
-                   F.max("last_received_time").alias("last_received_time")))
-    return merged.select("purchase_id", *[F.col(f"first.{c}").alias(c) for c in PURCHASE_COLUMNS[1:]],
+def _fold(parts: DataFrame) -> DataFrame:
+    """Fold per-key rows ``(purchase_id, first, copies, last_received_time)``: a key
+    keeps the row it was inserted with (the oldest batch's first row is the smallest),
+    copies add up and the latest arrival wins."""
+    return (parts.groupBy("purchase_id")
+            .agg(F.min("first").alias("first"), F.sum("copies").alias("copies"),
+                 F.max("last_received_time").alias("last_received_time")))
+
+
+def _flatten(folded: DataFrame) -> DataFrame:
+    return folded.select("purchase_id", *[F.col(f"first.{c}").alias(c) for c in PURCHASE_COLUMNS[1:]],
                          "copies", "last_received_time")
 
 
-def merge_purchase_batches(purchases: DataFrame, target: str) -> DataFrame:
-    """Merge every not-yet-merged arrival date of ``purchases`` into the target stored
+STATE_COLUMNS = ["purchase_id", "first", "copies", "last_received_time"]
+
+
+class MergedPurchases:
+    """A purchases table keyed by purchase_id, kept as committed per-batch deltas plus
+    occasional base snapshots (``base/upto=<batch>``) that fold all earlier deltas.
+    Reading folds the newest base with the deltas after it; nothing is deleted."""
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.deltas = BatchLog(spark, f"{root}/deltas")
+        self.bases = BatchLog(spark, f"{root}/base")
+
+    def merged_batches(self) -> set[int]:
+        if not self.deltas.has_data():
+            return set()
+        return {r.batch_id for r in self.deltas.read().select("batch_id").distinct().collect()}
+
+    def _base(self) -> tuple[int | None, DataFrame | None]:
+        if not self.bases.has_data():
+            return None, None
+        upto = self.bases.read().agg(F.max("batch_id")).collect()[0][0]
+        return upto, self.bases.read().where(F.col("batch_id") == upto).select(*STATE_COLUMNS)
+
+    def state(self) -> tuple[int, DataFrame | None]:
+        """Folded per-key state and how many deltas were folded in after the base."""
+        upto, base = self._base()
+        deltas = self.deltas.read() if self.deltas.has_data() else None
+        if deltas is not None and upto is not None:
+            deltas = deltas.where(F.col("batch_id") > upto)
+        pending = 0 if deltas is None else deltas.select("batch_id").distinct().count()
+        parts = [p.select(*STATE_COLUMNS) for p in (base, deltas) if p is not None]
+        if not parts:
+            return 0, None
+        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return pending, _fold(union)
+
+    def compact(self, folded: DataFrame, upto: int) -> None:
+        self.bases.append(folded, upto)
+
+
+def merge_purchase_batches(purchases: DataFrame, target: str, compact_every: int = 30) -> DataFrame:
+    """Merge every not-yet-merged arrival date of ``purchases`` into the keyed target
     at ``target`` and return the target's rows.
 
-    Batches already merged (their folder is committed) are skipped, so reruns and
-    resumed runs change nothing. The missing batches are written in one job,
-    partitioned by batch date, and become visible together when it commits.
+    Batches already merged are skipped, so reruns and resumed runs change nothing. The
+    missing batches are written in one job, partitioned by batch date, and become
+    visible together when it commits. Once ``compact_every`` deltas have piled up
+    after the last base snapshot, a new snapshot is written so later reads stay short.
     """
-    spark = purchases.sparkSession
-    log = BatchLog(spark, target)
-    done = set()
-    if log.has_data():
-        done = {r.batch_id for r in log.read().select("batch_id").distinct().collect()}
-    todo = [d for d in arrival_dates(purchases) if int(d.strftime("%Y%m%d")) not in done]
+    table = MergedPurchases(purchases.sparkSession, target)
+    done = table.merged_batches()
+    todo = [d for d in arrival_dates(purchases) if _batch_id(d) not in done]
     if todo:
         rows = purchases.withColumn("batch_id", F.date_format(utc_date("received_time"), "yyyyMMdd").cast("int"))
-        rows = rows.where(F.col("batch_id").isin([int(d.strftime("%Y%m%d")) for d in todo]))
+        rows = rows.where(F.col("batch_id").isin([_batch_id(d) for d in todo]))
         deltas = rows.groupBy("batch_id", "purchase_id").agg(
             F.min(F.struct(*KEEP_ORDER)).alias("first"), F.count(F.lit(1)).alias("copies"),
             F.max("received_time").alias("last_received_time"))
-        deltas.write.mode("append").partitionBy("batch_id").parquet(log.root)
-    return merge_deltas(log.read())
+        deltas.write.mode("append").partitionBy("batch_id").parquet(table.deltas.root)
+    pending, folded = table.state()
+    if folded is None:
+        return purchases.sparkSession.createDataFrame([], _flatten_schema(purchases))
+    if pending >= compact_every:
+        table.compact(folded, max(table.merged_batches()))
+        _, folded = table.state()
+    return _flatten(folded)
+
+
+def _flatten_schema(purchases: DataFrame) -> str:
+    return ("purchase_id bigint, user_id bigint, offer_id string, usd_value double, event_time timestamp, "
+            "received_time timestamp, store string, copies bigint, last_received_time timestamp")
 
 
 def incremental_offer_facts(users: DataFrame, assignments: DataFrame, purchases: DataFrame,

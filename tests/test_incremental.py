@@ -42,3 +42,15 @@ def test_incremental_facts_after_a_middle_batch(spark, sf001):
     rest = I.incremental_offer_facts(t.users, t.assignments, t.purchases, t.offer_events, settings.REPORT, store)
     whole = offer_facts(t.users, t.assignments, t.purchases, t.offer_events, settings.REPORT)
     assert normalise(spark_rows(rest)) == normalise(spark_rows(whole))
+
+
+def test_compaction_keeps_the_merged_table(spark, sf001, duck):
+    from payscope.sources.tables import load_table
+
+    purchases = load_table(spark, "iap_purchases", sf001)
+    target = tempfile.mkdtemp(prefix="merge-") + "/target"
+    early = purchases.where(F.col("received_time") < F.lit(dt.datetime(2024, 6, 15, tzinfo=dt.timezone.utc)))
+    I.merge_purchase_batches(early, target, compact_every=5)
+    got = I.merge_purchase_batches(purchases, target, compact_every=5)
+    assert_same(got, duck, DQS.DEDUP_PURCHASES)
+    assert I.MergedPurchases(spark, target).bases.has_data()
