@@ -1,10 +1,12 @@
-"""Exact medians that survive large groups.
-
-Spark's ``median`` keeps every distinct value of a group in one in-memory map. Here
-equal values are first counted (a map-side combined aggregate), then each group's
-counts are walked in value order with a running sum -- a sorted window that spills to
-disk -- and the one or two middle values are picked. The result is the textbook
-median: the middle value, or the mean of the two middle values for an even count.
+"""Exact medians without gathering a group in one task.
+
+A Greenwald-Khanna sketch (``percentile_approx``) per group gives two values whose
+ranks lie within n / ACCURACY of chosen ranks just below and just above the middle,
+so the median lies between them. One distributed pass then counts each group's values
+below that bracket and collects the distinct values inside it (a map-side combined
+count per value); only those few are ranked to pick the one or two middle values.
+The result is the textbook median: the middle value, or the mean of the two middle
+values for an even count.
 """
 
 from __future__ import annotations
@@ -13,26 +15,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F, Window
 
+ACCURACY = 10_000
+
 
 def _covers(rank):
     """The counted value whose rank range (_upto - _c, _upto] holds ``rank``."""
     return (F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto"))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
+                 accuracy: int = ACCURACY) -> DataFrame:
     """One row per group of ``keys`` with a non-NULL ``value``: ``keys..., out``."""
     keys = list(keys)
-    counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    by_value = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = (counted
-              .withColumn("_upto", F.sum("_c").over(by_value))
-              .withColumn("_n", F.sum("_c").over(whole)))
+    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    margin = 3.0 / accuracy
+    bracket = (values.groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("_n"),
+                    F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
+                    .alias("_q"))
+               .select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")))
+    placed = values.join(bracket, keys)
+    below = placed.where(F.col("_v") < F.col("_lo")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_below"))
+    inside = (placed.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    # Ranks within the bracket; the bracket holds about 6 n / accuracy values.
+    by_value = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (inside.join(bracket.select(*keys, "_n"), keys).join(below, keys, "left")
+              .withColumn("_upto", F.sum("_c").over(by_value) + F.coalesce("_below", F.lit(0))))
     k_lo = F.floor((F.col("_n") + 1) / 2)
     k_hi = F.floor(F.col("_n") / 2) + 1
-    mids = ranked.where(_covers(k_lo) | _covers(k_hi))
-    return (mids.groupBy(*keys)
-            .agg(F.max(F.when(_covers(k_lo), F.col(value))).alias("_lo"),
-                 F.max(F.when(_covers(k_hi), F.col(value))).alias("_hi"))
+    return (ranked.where(_covers(k_lo) | _covers(k_hi))
+            .groupBy(*keys)
+            .agg(F.max(F.when(_covers(k_lo), F.col("_v"))).alias("_lo"),
+                 F.max(F.when(_covers(k_hi), F.col("_v"))).alias("_hi"))
             .select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias(out)))

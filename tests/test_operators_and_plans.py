@@ -144,3 +144,20 @@ def test_day_split_sequences_equal_plain_windows(spark):
     key = ["user_id", "t", "k", "v", "n", "nx"]
     assert sorted(map(tuple, got.select(*key).collect()), key=str) == \
         sorted(map(tuple, expected.select(*key).collect()), key=str)
+
+
+def test_exact_median_on_a_hot_group_with_ties(spark):
+    import random
+    import statistics
+
+    rng = random.Random(11)
+    rows = [("hot", float(rng.choice([0.0, 0.0, 0.0, 1.5, 2.25]) if i % 4 else rng.uniform(-5, 50)))
+            for i in range(30000)]
+    rows += [(f"g{i % 37}", float(rng.randint(0, 9))) for i in range(2000)]
+    rows += [("one", 7.0), ("two", 1.0), ("two", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(16)
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    expected = {}
+    for g, v in rows:
+        expected.setdefault(g, []).append(v)
+    assert got == {g: statistics.median(vs) for g, vs in expected.items()}
