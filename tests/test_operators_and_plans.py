@@ -156,7 +156,9 @@ def test_exact_median_on_a_hot_group_with_ties(spark):
     rows += [(f"g{i % 37}", float(rng.randint(0, 9))) for i in range(2000)]
     rows += [("one", 7.0), ("two", 1.0), ("two", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(16)
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    walked = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", single_task_limit=100).collect()}
+    assert got == walked
     expected = {}
     for g, v in rows:
         expected.setdefault(g, []).append(v)
