@@ -3,7 +3,6 @@
 import datetime as dt
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from payscope.functions.expressions import round_half_even, tier_matches, utc_date

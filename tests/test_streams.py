@@ -6,11 +6,9 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from payscope.plans import streams as ST
 from payscope.plans.streams_sql import STREAM_RESULTS
-from payscope.sources.tables import load_table
 from tests.conftest import TABLES, assert_same, duck_for
 
 EXPECTED = STREAM_RESULTS
