@@ -63,7 +63,9 @@ def store_by_day(log: DataFrame, table: str) -> DataFrame:
     never read, so rerunning after a stop neither loses nor repeats rows.
     """
     distinct = log.distinct().withColumn("event_date", utc_date("event_time"))
-    write_version(distinct.sortWithinPartitions("event_date"), table, "event_date")
+    # Range partitions on (date, user): few files per date, and a heavy date still
+    # spreads over several tasks.
+    write_version(distinct.repartitionByRange("event_date", "user_id"), table, "event_date")
     return read_latest(log.sparkSession, table, "event_date")
 
 

@@ -49,9 +49,16 @@ class BatchLog:
     def committed(self, batch_id: int) -> bool:
         return self._exists(f"{self._path(batch_id)}/_SUCCESS")
 
-    def append(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    def append(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = (),
+               spread_by: Sequence[str] = ()) -> None:
+        """Write one batch's rows. With ``partition_by``, rows are first range-partitioned
+        on the partition columns and then ``spread_by``: each task holds a contiguous
+        slice, so a partition value gets a few files rather than one per task, and a
+        heavy value is still split across tasks."""
         if self.committed(batch_id):
             return
+        if partition_by:
+            df = df.repartitionByRange(*partition_by, *spread_by)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

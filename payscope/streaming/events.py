@@ -25,13 +25,15 @@ def hourly_activity_stream(event_params: DataFrame, checkpoint: str, root: str)
         per_event = (batch.withColumn("window_start", hour_start)
                      .groupBy("user_id", "window_start", "event_id", "event_name")
                      .agg(F.count(F.lit(1)).alias("rows"))
-                     .withColumn("event_date", utc_date("window_start")))
-        log.append(per_event, batch_id, partition_by=["event_date"])
+                     .withColumn("event_date", utc_date("window_start"))
+                     .persist())
+        log.append(per_event, batch_id, partition_by=["event_date"], spread_by=["user_id"])
         touched = touched_history(log.read(upto=batch_id), per_event, [*keys, "event_date"])
         hour = (touched.groupBy(*keys)
                 .agg(F.countDistinct("event_id").alias("events"), F.sum("rows").cast("bigint").alias("rows"),
                      F.countDistinct("event_name").alias("event_names")))
         results.append(hour, batch_id)
+        per_event.unpersist()
 
     run_available(event_params, checkpoint, handle)
     cur = results.current(keys)
@@ -65,10 +67,12 @@ def sessions_stream(event_params: DataFrame, checkpoint: str, root: str, gap_sec
     results = BatchLog(spark, f"{root}/results")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.select("user_id", "event_time", "event_id").distinct().withColumn("user_bucket", user_bucket())
-        log.append(pairs, batch_id, partition_by=["user_bucket"])
+        pairs = (batch.select("user_id", "event_time", "event_id").distinct()
+                 .withColumn("user_bucket", user_bucket()).persist())
+        log.append(pairs, batch_id, partition_by=["user_bucket"], spread_by=["user_id"])
         history = touched_history(log.read(upto=batch_id), pairs, ["user_id"], "user_bucket")
         results.append(user_sessions(history, gap_seconds), batch_id)
+        pairs.unpersist()
 
     run_available(event_params, checkpoint, handle)
     log_rows = results.read()

@@ -48,13 +48,15 @@ def offer_funnel_stream(offer_events: DataFrame, checkpoint: str, root: str) ->
         per_user = (batch.groupBy("offer_id", utc_date("event_time").alias("event_date"), "user_id")
                     .agg(F.count(F.when(name == "ActivateOffer", 1)).alias("shows"),
                          F.count(F.when(name == "ClickOffer", 1)).alias("clicks"),
-                         F.count(F.when(name == "CloseOffer", 1)).alias("closes")))
-        counts.append(per_user, batch_id, partition_by=["event_date"])
+                         F.count(F.when(name == "CloseOffer", 1)).alias("closes"))
+                    .persist())
+        counts.append(per_user, batch_id, partition_by=["event_date"], spread_by=["user_id"])
         touched = touched_history(counts.read(upto=batch_id), per_user, keys)
         day = (touched.groupBy(*keys)
                .agg(F.sum("shows").alias("shows"), F.sum("clicks").alias("clicks"), F.sum("closes").alias("closes"),
                     F.countDistinct(F.when(F.col("shows") > 0, F.col("user_id"))).alias("shown_users")))
         results.append(day, batch_id)
+        per_user.unpersist()
 
     run_available(offer_events, checkpoint, handle)
     cur = results.current(keys)

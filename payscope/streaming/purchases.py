@@ -51,14 +51,15 @@ def daily_revenue_stream(purchases: DataFrame, checkpoint: str, root: str) -> Da
     keys = ["event_date", "store"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_deliveries(batch, deliveries, batch_id).withColumn("event_date", utc_date("event_time"))
-        deliveries.append(new, batch_id, partition_by=["event_date"])
+        new = _new_deliveries(batch, deliveries, batch_id).withColumn("event_date", utc_date("event_time")).persist()
+        deliveries.append(new, batch_id, partition_by=["event_date"], spread_by=["purchase_id"])
         touched = touched_history(deliveries.read(upto=batch_id), new, keys)
         day = (touched.groupBy(*keys)
                .agg(F.countDistinct("purchase_id").alias("purchases"), F.countDistinct("user_id").alias("buyers"),
                     F.coalesce(F.sum(money(nan_to_null("usd_value"))), F.lit(0).cast(MONEY)).cast("double")
                     .alias("revenue")))
         results.append(day, batch_id)
+        new.unpersist()
 
     run_available(purchases, checkpoint, handle)
     cur = results.current(keys)
@@ -80,14 +81,16 @@ def arm_revenue_stream(purchases: DataFrame, arms: DataFrame, checkpoint: str, r
         new = (_new_deliveries(batch, deliveries, batch_id)
                .join(arm_rows, "user_id")
                .where(F.col("event_time") >= F.col("assigned_time"))
-               .withColumn("event_date", utc_date("event_time")))
-        deliveries.append(new, batch_id, partition_by=["event_date"])
+               .withColumn("event_date", utc_date("event_time"))
+               .persist())
+        deliveries.append(new, batch_id, partition_by=["event_date"], spread_by=["purchase_id"])
         touched = touched_history(deliveries.read(upto=batch_id), new, keys)
         agg = (touched.groupBy(*keys)
                .agg(F.countDistinct("purchase_id").alias("purchases"), F.countDistinct("user_id").alias("buyers"),
                     F.coalesce(F.sum(money(nan_to_null("usd_value"))), F.lit(0).cast(MONEY)).cast("double")
                     .alias("revenue")))
         results.append(agg, batch_id)
+        new.unpersist()
 
     run_available(purchases, checkpoint, handle)
     cur = results.current(keys)
@@ -107,9 +110,10 @@ def first_payment_stream(purchases: DataFrame, checkpoint: str, root: str) -> Da
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Within a batch each purchase keeps only its earliest-received row: later
-        # copies can never be a user's first purchase.
-        firsts = first_delivery(batch, None, None).withColumn("user_bucket", user_bucket())
-        rows.append(firsts, batch_id, partition_by=["user_bucket"])
+        # copies can never be a user's first purchase. The batch's rows feed three
+        # actions, so they are kept for the length of the batch.
+        firsts = first_delivery(batch, None, None).withColumn("user_bucket", user_bucket()).persist()
+        rows.append(firsts, batch_id, partition_by=["user_bucket"], spread_by=["user_id"])
         touched = touched_history(rows.read(upto=batch_id), firsts, ["user_id"], "user_bucket")
         per_user = (touched.groupBy("user_id")
                     .agg(F.min(F.struct(*FIRST_PAYMENT_ORDER)).alias("_first"),
@@ -119,6 +123,7 @@ def first_payment_stream(purchases: DataFrame, checkpoint: str, root: str) -> Da
             F.col("_first.event_time").alias("first_purchase_time"),
             F.col("_first.offer_id").alias("first_offer_id"),
             F.col("_first.usd_value").alias("first_usd_value"), "purchases"), batch_id)
+        firsts.unpersist()
 
     run_available(purchases, checkpoint, handle)
     cur = results.current(["user_id"])
