@@ -100,7 +100,8 @@ def merge_purchase_batches(purchases: DataFrame, target: str, compact_every: int
         deltas = rows.groupBy("batch_id", "purchase_id").agg(
             F.min(F.struct(*KEEP_ORDER)).alias("first"), F.count(F.lit(1)).alias("copies"),
             F.max("received_time").alias("last_received_time"))
-        deltas.write.mode("append").partitionBy("batch_id").parquet(table.deltas.root)
+        (deltas.repartitionByRange("batch_id", "purchase_id")
+         .write.mode("append").partitionBy("batch_id").parquet(table.deltas.root))
     pending, folded = table.state()
     if folded is None:
         return purchases.sparkSession.createDataFrame([], _flatten_schema(purchases))
