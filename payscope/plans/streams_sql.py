@@ -34,10 +34,13 @@ STREAM_RESULTS = {
         JOIN resolved r ON r.user_id = p.user_id AND NOT r.conflicted AND p.event_time >= r.assigned_time
         GROUP BY ALL""",
     "stream_first_payment": """
-        SELECT user_id, arg_min(purchase_id, (event_time, purchase_id, received_time)),
-               min(event_time), arg_min(offer_id, (event_time, purchase_id, received_time)),
-               arg_min(usd_value, (event_time, purchase_id, received_time)), count(DISTINCT purchase_id)
-        FROM iap_purchases GROUP BY user_id""",
+        SELECT user_id, purchase_id, event_time, offer_id, usd_value, purchases FROM (
+            SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time NULLS FIRST,
+                          purchase_id NULLS FIRST, received_time NULLS FIRST, offer_id NULLS FIRST,
+                          usd_value NULLS FIRST) AS rn,
+                   count(DISTINCT purchase_id) OVER (PARTITION BY user_id) AS purchases
+            FROM iap_purchases)
+        WHERE rn = 1""",
     "stream_first_shows": """
         SELECT user_id, offer_id, min(event_time), max(event_time), count(*) FROM offer_events
         WHERE event_name = 'ActivateOffer' AND offer_id IS NOT NULL GROUP BY ALL""",

@@ -109,10 +109,14 @@ def first_payment_stream(purchases: DataFrame, checkpoint: str, root: str) -> Da
     results = BatchLog(spark, f"{root}/results")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Within a batch each purchase keeps only its earliest-received row: later
-        # copies can never be a user's first purchase. The batch's rows feed three
-        # actions, so they are kept for the length of the batch.
-        firsts = first_delivery(batch, None, None).withColumn("user_bucket", user_bucket()).persist()
+        # Within a batch each (user, purchase) keeps only the row that sorts first in
+        # first-payment order: the others can never be the user's first purchase, and
+        # the user's set of purchase ids is unchanged. The rows feed three actions, so
+        # they are kept for the length of the batch.
+        firsts = (batch.groupBy("user_id", "purchase_id")
+                  .agg(F.min(F.struct(*FIRST_PAYMENT_ORDER)).alias("_row"))
+                  .select("_row.*")
+                  .withColumn("user_bucket", user_bucket()).persist())
         rows.append(firsts, batch_id, partition_by=["user_bucket"], spread_by=["user_id"])
         touched = touched_history(rows.read(upto=batch_id), firsts, ["user_id"], "user_bucket")
         per_user = (touched.groupBy("user_id")
