@@ -1,8 +1,9 @@
 """Models and resampling over players: payer propensity from the first day of play,
 30-day revenue forecasts, spend segments and a bootstrap interval for the ARPU lift.
 
-Features are built with DataFrame aggregations; the models are Spark ML estimators,
-so training and scoring run on the cluster like any other job.
+Features are built with DataFrame aggregations and checkpointed once, since fitting
+and scoring both read them; the models are Spark ML estimators, so training and
+scoring run on the cluster like any other job.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, functions as F, types as T, Window
 
 from payscope.functions.expressions import money
 from payscope.operators.monetization import non_test_users, valued_purchases
+from payscope.sources.sinks import materialize
 
 CATEGORICAL = ["platform", "tier", "country"]
 DAY = 86_400_000_000
@@ -83,10 +85,10 @@ def payer_propensity(users: DataFrame, event_params: DataFrame, purchases: DataF
                    & (F.col("event_time") < F.col("registration_time") + F.expr(f"INTERVAL {horizon_days} DAYS")))
             .select("user_id").distinct().withColumn("label", F.lit(1)))
     activity = early_activity(event_params, people, feature_hours)
-    data = (people.join(activity, "user_id", "left").join(paid, "user_id", "left")
-            .withColumn("label", F.coalesce("label", F.lit(0)))
-            .fillna(0, subset=[c for c in activity.columns if c != "user_id"])
-            .fillna("unknown", subset=CATEGORICAL))
+    data = materialize(people.join(activity, "user_id", "left").join(paid, "user_id", "left")
+                       .withColumn("label", F.coalesce("label", F.lit(0)))
+                       .fillna(0, subset=[c for c in activity.columns if c != "user_id"])
+                       .fillna("unknown", subset=CATEGORICAL))
     numeric = [c for c in activity.columns if c != "user_id"] + ["reg_hour", "reg_weekday"]
     stages = _assemble(data, numeric, CATEGORICAL)
     model = Pipeline(stages=stages + [
@@ -122,11 +124,12 @@ def ltv_forecast(users: DataFrame, event_params: DataFrame, purchases: DataFrame
     activity = early_activity(event_params, people, 24 * early_days)
     feature_cols = [c for c in activity.columns if c != "user_id"] + ["revenue_early", "revenue_early_purchases"]
     observed = F.col("registration_time") + F.expr(f"INTERVAL {horizon_days} DAYS") <= F.lit(observed_until)
-    data = (people.join(activity, "user_id", "left").join(early, "user_id", "left").join(later, "user_id", "left")
-            .fillna(0, subset=feature_cols + ["revenue_horizon"])
-            .fillna("unknown", subset=CATEGORICAL)
-            .withColumn("observed", observed)
-            .withColumn("held_out", held_out()))
+    data = materialize(people.join(activity, "user_id", "left").join(early, "user_id", "left")
+                       .join(later, "user_id", "left")
+                       .fillna(0, subset=feature_cols + ["revenue_horizon"])
+                       .fillna("unknown", subset=CATEGORICAL)
+                       .withColumn("observed", observed)
+                       .withColumn("held_out", held_out()))
     # The model predicts revenue still to come after the early window; the forecast
     # adds it to what the player has already spent.
     data = data.withColumn("_later", F.greatest(F.col("revenue_horizon") - F.col("revenue_early"), F.lit(0.0)))
@@ -153,8 +156,8 @@ def spend_segments(users: DataFrame, purchases: DataFrame, event_params: DataFra
     activity = (event_params.join(spend.select("user_id"), "user_id", "left_semi")
                 .groupBy("user_id").agg(F.countDistinct(F.to_date("event_time")).alias("active_days"),
                                         F.countDistinct("event_id").alias("events")))
-    data = (spend.join(activity, "user_id", "left").fillna(0, subset=["active_days", "events"])
-            .withColumn("avg_price", F.col("revenue") / F.col("purchases")))
+    data = materialize(spend.join(activity, "user_id", "left").fillna(0, subset=["active_days", "events"])
+                       .withColumn("avg_price", F.col("revenue") / F.col("purchases")))
     logs = ["revenue", "purchases", "offers", "active_days", "events", "avg_price"]
     feats = data.select("*", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"_l_{c}") for c in logs])
     pipeline = Pipeline(stages=[
