@@ -6,7 +6,7 @@ import math
 import pytest
 
 from payscope.plans import monetization as M, monetization_sql as MS, offer_report_sql as S
-from tests.conftest import assert_same
+from tests.conftest import assert_same, duck_for
 
 CASES = [
     ("top_spenders", M.top_spenders, MS.TOP_SPENDERS),
@@ -29,7 +29,14 @@ def _rank_ok(sorted_values, value, q):
     return any(abs(r - target) <= slack for r in ranks)
 
 
-def test_price_quantiles_within_rank_error(spark, sf001, duck):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def where(request, data_dir):
+    location = f"{data_dir}/{request.param}"
+    return location, duck_for(location)
+
+
+def test_price_quantiles_within_rank_error(spark, where):
+    sf001, duck = where
     rows = duck.sql("SELECT offer_id, list_sort(list(usd_value)) FROM iap_purchases "
                     "WHERE usd_value IS NOT NULL AND NOT isnan(usd_value) GROUP BY offer_id").fetchall()
     exact = {o: v for o, v in rows}
@@ -42,7 +49,8 @@ def test_price_quantiles_within_rank_error(spark, sf001, duck):
             assert _rank_ok(values, v, q), (r.offer_id, q, v)
 
 
-def test_payment_hours_median_within_rank_error(spark, sf001, duck):
+def test_payment_hours_median_within_rank_error(spark, where):
+    sf001, duck = where
     sql = "WITH " + S.BUCKETED_CTE + """
     SELECT ab_group, offer, list_sort(list(CAST(epoch_us(event_time) - epoch_us(registration_time) AS DOUBLE)
                                            / 1e6 / 3600::DOUBLE))
@@ -56,7 +64,8 @@ def test_payment_hours_median_within_rank_error(spark, sf001, duck):
         assert _rank_ok(values, r.median_hours_approx, 0.5), (r.ab_group, r.offer)
 
 
-def test_heavy_offers_bounds(spark, sf001, duck):
+def test_heavy_offers_bounds(spark, where):
+    sf001, duck = where
     counts = dict(duck.sql("SELECT offer_id, count(*) FROM offer_events WHERE event_name = 'ActivateOffer' "
                            "AND offer_id IS NOT NULL GROUP BY 1").fetchall())
     n = sum(counts.values())
