@@ -35,6 +35,11 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def event_date(ts: str | Column = "event_time") -> Column:
+    """The UTC calendar date of an event time."""
+    return utc_date(ts)
+
+
 def utc_midnight(day: dt.date) -> Column:
     """Timestamp literal for 00:00 UTC of ``day``. Comparing a timestamp column to it
     reaches the Parquet scan as a pushed filter."""

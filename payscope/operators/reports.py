@@ -40,6 +40,22 @@ def show_hours() -> F.Column:
     return to_hours(elapsed_seconds("registration_time", "show_time"))
 
 
+def revenue_by_arm(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Exact decimal revenue per (keys, arm, offer bucket); 0 when all amounts are NULL."""
+    return (rows.groupBy(*keys, "ab_group", "offer")
+            .agg(F.coalesce(F.sum(money("usd_value")), F.lit(0).cast(MONEY)).alias("revenue")))
+
+
+def payers_by_arm(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows (first-time payers) per (keys, arm, offer bucket)."""
+    return rows.groupBy(*keys, "ab_group", "offer").agg(F.count(F.lit(1)).alias("payers"))
+
+
+def median_by_arm(rows: DataFrame, column: str, keys: Sequence[str] = (), out: str = "median") -> DataFrame:
+    """Exact median of ``column`` per (keys, arm, offer bucket), NULLs skipped."""
+    return exact_median(rows, [*keys, "ab_group", "offer"], column, out)
+
+
 def revenue_and_payers(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per (keys, ab_group, offer): payers (rows) and exact decimal revenue, 0 when all
     amounts are NULL."""
@@ -167,16 +183,21 @@ def time_to_first_show(bucketed: DataFrame, params: ReportParams, stats: DataFra
     return median_report(stats, "median_show_hours", params, 0).orderBy("offer")
 
 
-def offer_prices(bucketed: DataFrame) -> DataFrame:
-    """Average and median USD per bucket over every fact row, 2 places."""
+def price_stats(bucketed: DataFrame) -> DataFrame:
+    """Unrounded mean (exact decimal sum over the count) and exact median of the
+    non-NULL prices per offer bucket; NULL when a bucket has no price."""
     sums = (bucketed.groupBy("offer")
             .agg(F.sum(money("usd_value")).alias("_sum"), F.count("usd_value").alias("_n")))
     medians = exact_median(bucketed, ["offer"], "usd_value")
     return (sums.join(medians, "offer", "left")
-            .select("offer",
-                    round_half_even(F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")), 2)
-                    .alias("average"),
-                    round_half_even("median", 2).alias("median"))
+            .select("offer", F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")).alias("average"),
+                    "median"))
+
+
+def offer_prices(bucketed: DataFrame) -> DataFrame:
+    """Average and median USD per bucket over every fact row, 2 places."""
+    return (price_stats(bucketed)
+            .select("offer", round_half_even("average", 2).alias("average"), round_half_even("median", 2).alias("median"))
             .orderBy("offer"))
 
 

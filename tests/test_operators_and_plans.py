@@ -162,3 +162,17 @@ def test_exact_median_on_a_hot_group_with_ties(spark):
     for g, v in rows:
         expected.setdefault(g, []).append(v)
     assert got == {g: statistics.median(vs) for g, vs in expected.items()}
+
+
+def test_per_arm_aggregates(spark):
+    rows = spark.createDataFrame(
+        [("0", "A", 1.5, 2.0), ("0", "A", None, 4.0), ("1", "A", 2.25, None), ("0", "B", None, 1.0)],
+        "ab_group string, offer string, usd_value double, hours double")
+    revenue = {(r.ab_group, r.offer): float(r.revenue) for r in R.revenue_by_arm(rows).collect()}
+    assert revenue == {("0", "A"): 1.5, ("1", "A"): 2.25, ("0", "B"): 0.0}
+    payers = {(r.ab_group, r.offer): r.payers for r in R.payers_by_arm(rows).collect()}
+    assert payers == {("0", "A"): 2, ("1", "A"): 1, ("0", "B"): 1}
+    medians = {(r.ab_group, r.offer): r.median for r in R.median_by_arm(rows, "hours").collect()}
+    assert medians == {("0", "A"): 3.0, ("0", "B"): 1.0}
+    prices = {r.offer: (r.average, r.median) for r in R.price_stats(rows).collect()}
+    assert prices == {"A": (1.875, 1.875), "B": (None, None)}
