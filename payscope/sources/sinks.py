@@ -5,6 +5,7 @@ by writing newer versions rather than deleting old files."""
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,7 @@ def write_version(df: DataFrame, table: str, partition_col: str) -> str:
     per partition value, only the newest version (see ``read_latest``), so a rerun for
     a date replaces that date and leaves other dates alone, without deleting files.
     """
-    version = f"v{_now_micros(df.sparkSession):020d}{uuid.uuid4().hex[:8]}"
+    version = f"v{_now_micros():020d}{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").partitionBy(partition_col).parquet(f"{table}/version={version}")
     return version
 
@@ -121,7 +122,5 @@ def read_latest(spark: SparkSession, table: str, partition_col: str, schema=None
     return reader.parquet(*paths).drop("version")
 
 
-def _now_micros(spark: SparkSession) -> int:
-    import time
-
+def _now_micros() -> int:
     return int(time.time() * 1_000_000)
