@@ -176,3 +176,15 @@ def test_per_arm_aggregates(spark):
     assert medians == {("0", "A"): 3.0, ("0", "B"): 1.0}
     prices = {r.offer: (r.average, r.median) for r in R.price_stats(rows).collect()}
     assert prices == {"A": (1.875, 1.875), "B": (None, None)}
+
+
+def test_load_table_from_the_catalog(spark, sf001):
+    from payscope.sources.schemas import SCHEMAS
+
+    raw = spark.read.parquet(f"{sf001}/app_users.parquet")
+    # Declared types are enforced even when the catalog table stores the id as text.
+    raw.withColumn("user_id", F.col("user_id").cast("string")).createOrReplaceGlobalTempView("app_users")
+    got = load_table(spark, "app_users", "global_temp", fmt="table")
+    assert got.schema == SCHEMAS["app_users"]
+    assert got.count() == raw.count()
+    assert got.select("user_id").exceptAll(raw.select("user_id")).count() == 0
