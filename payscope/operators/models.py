@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, functions as F, types as T, Window
 
-from payscope.functions.expressions import money
+from payscope.functions.expressions import money, utc_date
 from payscope.operators.monetization import non_test_users, valued_purchases
 from payscope.sources.sinks import materialize
 
@@ -78,8 +78,9 @@ def payer_propensity(users: DataFrame, event_params: DataFrame, purchases: DataF
     people = (users.where((F.col("is_test_user") == F.lit(False))
                           & (F.col("registration_time") <= F.lit(registered_by)))
               .select("user_id", "registration_time", *CATEGORICAL,
-                      F.hour("registration_time").alias("reg_hour"),
-                      F.dayofweek("registration_time").alias("reg_weekday")))
+                      F.pmod(F.floor(F.unix_micros("registration_time") / F.lit(3_600_000_000)), F.lit(24))
+                      .alias("reg_hour"),
+                      F.dayofweek(utc_date("registration_time")).alias("reg_weekday")))
     paid = (purchases.select("user_id", "event_time").join(people.select("user_id", "registration_time"), "user_id")
             .where((F.col("event_time") >= F.col("registration_time"))
                    & (F.col("event_time") < F.col("registration_time") + F.expr(f"INTERVAL {horizon_days} DAYS")))
@@ -154,7 +155,7 @@ def spend_segments(users: DataFrame, purchases: DataFrame, event_params: DataFra
                                      F.count(F.lit(1)).alias("purchases"),
                                      F.countDistinct("offer_id").alias("offers")))
     activity = (event_params.join(spend.select("user_id"), "user_id", "left_semi")
-                .groupBy("user_id").agg(F.countDistinct(F.to_date("event_time")).alias("active_days"),
+                .groupBy("user_id").agg(F.countDistinct(utc_date("event_time")).alias("active_days"),
                                         F.countDistinct("event_id").alias("events")))
     data = materialize(spend.join(activity, "user_id", "left").fillna(0, subset=["active_days", "events"])
                        .withColumn("avg_price", F.col("revenue") / F.col("purchases")))
