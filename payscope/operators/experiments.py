@@ -8,7 +8,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F, Window
 
-from payscope.functions.expressions import MONEY, max_retention_day, money, utc_date
+from payscope.functions.expressions import (
+    MONEY, max_retention_day, money, on_or_after_date, utc_date, within_dates,
+)
 from payscope.functions.stats import chi_square_p_value, normal_p_value, t_p_value
 from payscope.operators.event_log import active_user_days
 from payscope.operators.quality import unique_purchases
@@ -198,7 +200,10 @@ def offer_show_conversion(cohort: DataFrame, offer_events: DataFrame, purchases:
     users = cohort.where(F.col("ab_group").isin(params.control, params.test)).select("user_id", "ab_group").distinct()
     shows = first_show_time(offer_events, params.with_(events_since=params.cohort_start))
     shown = shows.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    bought = (shown.join(purchases.select("user_id", "offer_id", F.col("event_time").alias("_bought_at")),
+    # A purchase counts only after a show, and shows start at cohort_start, so earlier
+    # purchases are cut at the scan.
+    later = purchases.where(on_or_after_date("event_time", params.cohort_start))
+    bought = (shown.join(later.select("user_id", "offer_id", F.col("event_time").alias("_bought_at")),
                          ["user_id", "offer_id"])
               .where((F.col("_bought_at") >= F.col("show_time"))
                      & (F.col("_bought_at") <= F.col("show_time") + F.expr(f"INTERVAL {int(window_days)} DAYS")))
@@ -241,7 +246,11 @@ def retention_by_arm(cohort: DataFrame, event_params: DataFrame, params: ReportP
     users = cohort.select("user_id", "ab_group", "registration_date",
                           max_retention_day(params.as_of).alias("_observed")).distinct()
     registered = users.select("user_id", "registration_date").distinct()
-    active = (active_user_days(event_params).join(registered, "user_id")
+    # Retention days fall between the day after the first registration and the last
+    # registration plus the longest day, so the scan reads only that span.
+    span = event_params.where(within_dates("event_time", params.cohort_start + dt.timedelta(days=min(days)),
+                                           params.cohort_end + dt.timedelta(days=max(days))))
+    active = (active_user_days(span).join(registered, "user_id")
               .withColumn("day", F.datediff("event_date", "registration_date"))
               .where(F.col("day").isin(list(days)))
               .select("user_id", "day", F.lit(True).alias("_active")).distinct())
