@@ -81,6 +81,10 @@ def payer_propensity(users: DataFrame, event_params: DataFrame, purchases: DataF
                       F.pmod(F.floor(F.unix_micros("registration_time") / F.lit(3_600_000_000)), F.lit(24))
                       .alias("reg_hour"),
                       F.dayofweek(utc_date("registration_time")).alias("reg_weekday")))
+    # Everyone registered by ``registered_by``, so later rows cannot matter: the scans
+    # stop at the end of the last label window and the last feature window.
+    purchases = purchases.where(F.col("event_time") < F.lit(registered_by + dt.timedelta(days=horizon_days)))
+    event_params = event_params.where(F.col("event_time") < F.lit(registered_by + dt.timedelta(hours=feature_hours)))
     paid = (purchases.select("user_id", "event_time").join(people.select("user_id", "registration_time"), "user_id")
             .where((F.col("event_time") >= F.col("registration_time"))
                    & (F.col("event_time") < F.col("registration_time") + F.expr(f"INTERVAL {horizon_days} DAYS")))
