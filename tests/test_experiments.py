@@ -85,3 +85,23 @@ def test_sample_ratio_check_matches_pandas(spark, sf001, duck):
         assert (row.arms, row.users, row.min_arm_users, row.max_arm_users) == (len(n), n.sum(), n.min(), n.max())
         assert row.chi_square == pytest.approx(chi, rel=1e-9)
         assert row.p_value == pytest.approx(stats.chi_square_upper(chi, len(n) - 1), rel=1e-9)
+
+
+def test_backfill_rerun_replaces_only_its_date(spark, sf001):
+    import datetime as dt
+    import tempfile
+
+    from payscope.sources.sinks import read_latest
+    from tests.conftest import normalise, spark_rows
+
+    table = tempfile.mkdtemp(prefix="backfill-") + "/table"
+    first, last = dt.date(2024, 6, 14), dt.date(2024, 6, 20)
+    full = E.report_backfill(spark, sf001, first=first, last=last, table=table)
+    before = normalise(spark_rows(full))
+    one = dt.date(2024, 6, 17)
+    again = E.report_backfill(spark, sf001, first=one, last=one, table=table)
+    assert {r.as_of for r in again.collect()} == {one}
+    after = read_latest(spark, table, "as_of").select("as_of", "report", "offer", "measure", "value")
+    assert normalise(spark_rows(after)) == before
+    # Before 2024-06-16 no cohort user is mature yet, so those dates have no rows.
+    assert {r.as_of for r in full.collect()} == {dt.date(2024, 6, d) for d in range(16, 21)}
