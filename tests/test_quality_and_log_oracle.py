@@ -26,3 +26,28 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, duck, name, job, sql):
     assert assert_same(job(spark, sf001), duck, sql), f"{name} returned no rows"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_purchases_accounts_for_every_row(spark, data_dir, folder):
+    from pyspark.sql import functions as F
+
+    from payscope.operators.quality import clean_purchases
+    from payscope.sources.tables import load_table
+    from tests.conftest import duck_for
+
+    location = f"{data_dir}/{folder}"
+    purchases, users = load_table(spark, "iap_purchases", location), load_table(spark, "app_users", location)
+    accepted, quarantine = clean_purchases(purchases, users)
+    accepted_rows = accepted.agg(F.sum("deliveries")).collect()[0][0]
+    assert accepted_rows + quarantine.count() == purchases.count()
+    reasons = {r.reason: r["count"] for r in quarantine.groupBy("reason").count().collect()}
+    expected = dict(duck_for(location).sql("""
+        SELECT CASE WHEN p.offer_id IS NULL THEN 'null_offer'
+                    WHEN p.usd_value IS NULL OR isnan(p.usd_value) OR p.usd_value < 0 THEN 'bad_value'
+                    ELSE 'unknown_user' END, count(*)
+        FROM iap_purchases p
+        WHERE p.offer_id IS NULL OR p.usd_value IS NULL OR isnan(p.usd_value) OR p.usd_value < 0
+           OR p.user_id NOT IN (SELECT user_id FROM app_users)
+        GROUP BY 1""").fetchall())
+    assert reasons == expected
