@@ -188,3 +188,16 @@ def test_load_table_from_the_catalog(spark, sf001):
     assert got.schema == SCHEMAS["app_users"]
     assert got.count() == raw.count()
     assert got.select("user_id").exceptAll(raw.select("user_id")).count() == 0
+
+
+def test_a_version_that_never_committed_is_not_read(spark):
+    table = tempfile.mkdtemp(prefix="versions-") + "/t"
+    write_version(spark.createDataFrame([(dt.date(2024, 1, 1), 1)], "d date, v int"), table, "d")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        # Stands for a writer stopped before its commit: files exist, the marker does not.
+        write_version(spark.createDataFrame([(dt.date(2024, 1, 1), 99)], "d date, v int"), table, "d")
+    finally:
+        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    assert [(r.d, r.v) for r in read_latest(spark, table, "d").collect()] == [(dt.date(2024, 1, 1), 1)]
