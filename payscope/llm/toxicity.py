@@ -187,10 +187,11 @@ class ToxicityScorer:
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicityModel:
     """A model learned from at most ``per_class`` labelled documents of either class, chosen by a hash of the id."""
-    rows = ids_and_texts(documents).join(labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
-    sample = [r for toxic in (0, 1) for r in rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-              .limit(per_class).select("text", "toxic").collect()]
-    return ToxicityModel().fit([r[0] for r in sample], [r[1] for r in sample])
+    known = labels.where("doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    no, yes = (known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for toxic in (0, 1))
+    chosen = F.broadcast(no.union(yes))  # at most 2 * per_class ids
+    sample = sorted(ids_and_texts(documents).join(chosen, "doc_id").limit(2 * per_class).collect())
+    return ToxicityModel().fit([r["text"] for r in sample], [r["toxic"] for r in sample])
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel):
