@@ -37,27 +37,28 @@ def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     padded = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
     padded[:len(ranks)] = extra
     control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
-    kept = np.arange(4) <= extra[:, None]
-    return control.tobytes(), ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[kept].tobytes()
+    width = int(extra.max(initial=0)) + 1
+    kept = np.arange(width, dtype=np.uint8) <= extra[:, None]
+    return control.tobytes(), ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width][kept].tobytes()
 
 
 def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
     out = np.zeros((count, 4), np.uint8)
-    out[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
+    out[np.arange(4, dtype=np.uint8) < lengths[:, None]] = np.frombuffer(data, np.uint8)
     return out.view("<u4").reshape(-1)
 
 
 def file_bytes(doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -> bytes:
     """The content of one file; ``ids`` are the documents' ids one after the other."""
-    distinct, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order), dtype=np.uint32)
-    control, data = pack_ranks(rank[place])
-    return b"".join((HEADER.pack(MAGIC, len(doc_ids), len(ids), len(distinct), len(data)),
+    counts = np.bincount(ids)
+    by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
+    control, data = pack_ranks(rank[ids])
+    return b"".join((HEADER.pack(MAGIC, len(doc_ids), len(ids), len(by_rank), len(data)),
                      np.array([NO_ID if d is None else d for d in doc_ids], "<i8").tobytes(), np.array(lengths, "<u4").tobytes(),
-                     distinct[order].astype("<u4").tobytes(), control, data))
+                     by_rank.astype("<u4").tobytes(), control, data))
 
 
 def read_file(raw: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
@@ -115,7 +116,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     [pa.array(doc_ids, pa.int64()), pa.array(start + ends - lengths), pa.array(lengths.astype(np.int64)), pa.array(bodies, pa.binary())],
                     ["doc_id", "start", "n_tokens", "ids"])
 
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return placed.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

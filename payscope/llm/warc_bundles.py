@@ -174,7 +174,8 @@ def read_bundles(index: DataFrame) -> DataFrame:
                     for place in frame_places(file):
                         yield _rows(list(parse_records(read_frame(file, place))))
 
-    return index.select("bundle").distinct().mapInArrow(read, RECORD)
+    bundles = saved(index.select("bundle").distinct(), "warc-bundles")
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(read, RECORD)  # a row is small, but its bundle isn't
 
 
 def read_records(index: DataFrame) -> DataFrame:

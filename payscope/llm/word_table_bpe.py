@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +23,23 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from payscope.llm.common import ids_and_texts, read_table
 
 WORD = re.compile(r"\s*\S+|\s+")
-ODD_SPACE = re.compile(r"[^\S \n]")  # white space other than blanks and line ends
-MARK = "\x1f"
+#: White space in UTF-8 other than blanks and line ends.
+ODD_SPACE = re.compile(rb"[\t\x0b-\r\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+MARK = b"\x1f"
 BLOCK = "block int, doc_id long, body binary"
+MOST_BUCKETS = 10_000  # of distinct words; more would leave too few words in what a block sends to each
 
 
-def split_words(text: str) -> list[str]:
+def split_words(text: bytes) -> list[bytes]:
     """Words with the white space before them; joined, they are the text.
 
     A cut is made only where white space begins, so encoding the parts gives the same
     ids as encoding the text. Plain texts, in which white space is always a single blank or
-    line end, are cut by string methods, which is several times faster.
+    line end, are cut by methods of bytes, which is several times faster.
     """
-    if ODD_SPACE.search(text) or "  " in text or "\n\n" in text or " \n" in text or "\n " in text or not text:
-        return WORD.findall(text)
-    parts = text.replace(" ", MARK + " ").replace("\n", MARK + "\n").split(MARK)
+    if not text or b"  " in text or b"\n\n" in text or b" \n" in text or b"\n " in text or ODD_SPACE.search(text):
+        return [w.encode() for w in WORD.findall(text.decode())]
+    parts = text.replace(b" ", MARK + b" ").replace(b"\n", MARK + b"\n").split(MARK)
     return parts if parts[0] else parts[1:]
 
 
@@ -81,40 +84,57 @@ def _packed(starts: np.ndarray):
     return pack
 
 
-def unpacked(body: bytes) -> str:
-    return zstandard.decompress(body).decode()
-
+def _distinct_words(buckets: int):
+    """A block's distinct words, sorted and packed by the bucket that encodes them. Byte 255, which UTF-8 never has, parts them."""
+    def collect(batches):
+        words: dict[int, set] = {}
+        for batch in batches:
+            for block, body in zip(batch.column("block").to_pylist(), batch.column("body").to_pylist(), strict=True):
+                words.setdefault(block, set()).update(split_words(zstandard.decompress(body)))
+        for block in list(words):
+            parts: list[list] = [[] for _ in range(buckets)]
+            for word in sorted(words.pop(block)):
+                parts[crc32(word) % buckets].append(word)
+            filled = [i for i, part in enumerate(parts) if part]
+            packed = [zstandard.compress(b"\xff".join(parts[i]), 3) for i in filled]
+            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([block] * len(filled), pa.int32()), pa.array(packed, pa.binary())],
+                                             ["bucket", "block", "words"])
 
-def _distinct_words(batches):
-    words: dict[int, set] = {}
-    for batch in batches:
-        for block, body in zip(batch.column("block").to_pylist(), batch.column("body").to_pylist(), strict=True):
-            words.setdefault(block, set()).update(split_words(unpacked(body)))
-    for block, found in words.items():
-        found = pa.array(found, pa.string())
-        for at in range(0, len(found), 50_000):
-            part = found[at:at + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block, np.int32)), part], ["block", "word"])
+    return collect
 
 
 def _encoded_once(tokenizer):
-    """Rows come sorted by word, so a word's blocks follow each other."""
+    """Adds the ids of packed words. Rows come sorted by bucket; a word is encoded when its bucket first has it."""
     def encode(batches):
-        last, ids = None, b""
+        last, table = None, {}
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            new = dict.fromkeys(words)
-            new.pop(last, None)
-            table = dict(zip(new, encode_words(list(new), tokenizer.value), strict=True))
-            table.setdefault(last, ids)
-            if words:
-                last, ids = words[-1], table[words[-1]]
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("word"), pa.array(map(table.__getitem__, words), pa.binary())],
-                                             ["block", "word", "ids"])
+            packed = []
+            for bucket, words in zip(batch.column("bucket").to_pylist(), batch.column("words").to_pylist(), strict=True):
+                if bucket != last:
+                    last, table = bucket, {}
+                words = zstandard.decompress(words).split(b"\xff")
+                new = [w for w in words if w not in table]
+                table.update(zip(new, encode_words([w.decode() for w in new], tokenizer.value), strict=True))
+                packed.append(_pack_ids([table[w] for w in words]))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("words"), pa.array(packed, pa.binary())], ["block", "words", "ids"])
 
     return encode
 
 
+def _pack_ids(ids: list[bytes]) -> bytes:
+    """Numbers of ids, then all ids; equal bytes of neighbouring numbers stand together, which compresses well."""
+    numbers = np.concatenate((np.array([len(i) // 4 for i in ids], "<u4"), np.frombuffer(b"".join(ids), "<u4")))
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+
+
+def _word_ids(words: bytes, ids: bytes) -> dict[bytes, bytes]:
+    words = zstandard.decompress(words).split(b"\xff")
+    numbers = np.ascontiguousarray(np.frombuffer(zstandard.decompress(ids), np.uint8).reshape(4, -1).T)
+    ends = 4 * np.cumsum(numbers.view("<u4").reshape(-1)[:len(words)].astype(np.int64))
+    flat = numbers[len(words):].tobytes()
+    return {w: flat[a:b] for w, a, b in zip(words, [0, *ends.tolist()], ends.tolist(), strict=False)}
+
+
 def encode_in_blocks(documents: DataFrame, tokenizer: str, finish: Callable, schema: str, block_bytes: int = 16 << 20) -> DataFrame:
     """Encodes ``doc_id``, ``text`` rows and hands each block to ``finish``.
 
@@ -122,16 +142,21 @@ def encode_in_blocks(documents: DataFrame, tokenizer: str, finish: Callable, sch
     returns an Arrow table. Rows without an id come first.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    packed = documents.mapInArrow(_packed(block_starts(documents, block_bytes)), BLOCK).repartition("block")
-    words = packed.mapInArrow(_distinct_words, "block int, word string")
-    encoded = (words.repartition("word").sortWithinPartitions("word")
-               .mapInArrow(_encoded_once(shared), "block int, word string, ids binary"))
+    starts = block_starts(documents, block_bytes)
+    buckets = min(len(starts) + 1, MOST_BUCKETS)
+    packed = documents.mapInArrow(_packed(starts), BLOCK).repartition("block")
+    words = packed.mapInArrow(_distinct_words(buckets), "bucket int, block int, words binary")
+    encoded = (words.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+               .mapInArrow(_encoded_once(shared), "block int, words binary, ids binary"))
 
     def join(docs: pa.Table, table: pa.Table) -> pa.Table:
-        ids = dict(zip(table.column("word").to_pylist(), table.column("ids").to_pylist(), strict=True)).__getitem__
+        known: dict[bytes, bytes] = {}
+        for words, packed_ids in zip(table.column("words"), table.column("ids"), strict=True):
+            known |= _word_ids(words.as_py(), packed_ids.as_py())
+        ids = known.__getitem__
         docs = docs.sort_by([("doc_id", "ascending")]) if not docs.column("doc_id").null_count else docs.take(
             pa.compute.sort_indices(docs, [("doc_id", "ascending")], null_placement="at_start"))
-        return finish((doc_id.as_py(), b"".join(map(ids, split_words(unpacked(body.as_py())))))
+        return finish((doc_id.as_py(), b"".join(map(ids, split_words(zstandard.decompress(body.as_py())))))
                       for batch in docs.to_batches() for doc_id, body in zip(batch.column("doc_id"), batch.column("body"), strict=True))
 
     return packed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join, schema)
@@ -167,8 +192,8 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     table = encoded.sparkSession.sparkContext.broadcast(pieces(tokenizer))
 
     def join(batches):
-        for batch in batches:
-            piece = table.value.__getitem__
+        piece = table.value.__getitem__
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, max(1, b.num_rows), 500)):
             texts = [b"".join(map(piece, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
                      for ids in batch.column("ids").to_pylist()]
             yield batch.append_column("text", pa.array(texts, pa.string()))
