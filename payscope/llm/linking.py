@@ -48,26 +48,31 @@ def link(members: DataFrame, content: Callable[[DataFrame], DataFrame], similar:
     """Components, as ``connected`` returns them, of the ids that share a key and are similar.
 
     ``members`` is what ``repeated_keys`` returns, ``content(ids)`` gives ``id`` and ``body`` for those ids.
-    A key's first id is compared with all its others. In a group of near copies that
+    To begin with, each id is compared with one other, the smallest that is first of one of its keys.
+    Then a key's first id is compared with all its others. In a group of near copies that
     connects all of them, and the key is done. Keys whose later ids are still apart go on
     with the next 2, 4, 8, ... ids, and only pairs in different components are compared. So
     every pair is compared or connected, but pairs within a linked group are never listed.
     """
     members = saved(members, "members")
     bodies = saved(content(members.select("id").distinct()), "bodies")
-    links, done, more = None, 0, 1
+    links, done, more, begun = None, 0, 1, False
     labelled = members.withColumn("component", F.col("id"))
     while True:
         leaders = labelled.where(F.col("place").between(done + 1, done + more))
         pairs = (leaders.select("key", F.col("id").alias("a"), F.col("place").alias("at"), F.col("component").alias("of"))
                  .join(labelled, "key").where("place > at and component != of").select("a", F.col("id").alias("b")).distinct())
+        if not begun:
+            pairs = pairs.groupBy("b").agg(F.min("a").alias("a"))
         found = (pairs.join(bodies.select(F.col("id").alias("b"), F.col("body").alias("body_b")), "b")
                  .join(bodies.select(F.col("id").alias("a"), F.col("body").alias("body_a")), "a")
                  .select("a", "b", "body_a", "body_b").mapInArrow(_verified(similar), "a long, b long"))
         found = saved(found, "links")
         links = found if links is None else links.union(found)
         components = saved(connected(links), "components")
-        done, more = done + more, 2 * more
+        if begun:
+            done, more = done + more, 2 * more
+        begun = True
         open_keys = (members.where(F.col("place") > done).join(components, "id", "left")
                      .select("key", F.coalesce("component", "id").alias("component"))
                      .groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
