@@ -102,4 +102,4 @@ def money(x: str | Column) -> Column:
 
 def digits_key(text: str | Column, max_digits: int = 19) -> Column:
     """True when ``text`` is 1 to ``max_digits`` ASCII digits, nothing else."""
-    return col(text).rlike(rf"^[0-9]{{1,{max_digits}}}$")
+    return col(text).rlike(rf"^[0-9]{{1,{max_digits}}}\z")

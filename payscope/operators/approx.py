@@ -74,8 +74,8 @@ def heavy_hitters(items: DataFrame, column: str, epsilon: float = 0.001) -> Data
     parts = summaries.rdd.getNumPartitions()
     middle = max(1, int(math.isqrt(parts)))
     if middle > 1:
-        summaries = summaries.coalesce(middle).mapInPandas(_summaries(capacity), schema)
-    return summaries.coalesce(1).mapInPandas(_summaries(capacity), schema)
+        summaries = summaries.repartition(middle).mapInPandas(_summaries(capacity), schema)
+    return summaries.repartition(1).mapInPandas(_summaries(capacity), schema)
 
 
 def approx_heavy_offers(offer_events: DataFrame, share: float = 0.01, epsilon: float = 0.001,

@@ -180,9 +180,8 @@ def spend_segments(users: DataFrame, purchases: DataFrame, event_params: DataFra
 
 @F.pandas_udf(T.LongType())
 def _poisson(lam: pd.Series, seed: pd.Series) -> pd.Series:
-    """Poisson draws with the given means; the batch's generator is seeded from its rows."""
-    rng = np.random.default_rng(int(np.bitwise_xor.reduce(seed.to_numpy(dtype="int64"))) & 0x7FFFFFFF)
-    return pd.Series(rng.poisson(lam.to_numpy(dtype="float64")), dtype="int64")
+    """Poisson draws with the given means, each from its own seed, so partitioning doesn't change them."""
+    return pd.Series([np.random.default_rng(s & 0x7FFFFFFFFFFFFFFF).poisson(m) for s, m in zip(seed, lam, strict=True)], dtype="int64")
 
 
 def bootstrap_difference(per_user: DataFrame, control: str, test: str, replicates: int = 1000,
@@ -200,8 +199,8 @@ def bootstrap_difference(per_user: DataFrame, control: str, test: str, replicate
              .withColumn("w", _poisson(F.col("c").cast("double"),
                                        F.xxhash64("ab_group", "revenue", "b", F.lit(seed)))))
     per_rep = (draws.groupBy("b")
-               .agg(*[(F.sum(F.when(F.col("ab_group") == arm, F.col("w") * F.col("revenue")))
-                       / F.sum(F.when(F.col("ab_group") == arm, F.col("w")))).alias(name)
+               .agg(*[F.try_divide(F.sum(F.when(F.col("ab_group") == arm, F.col("w") * F.col("revenue"))),
+                                    F.sum(F.when(F.col("ab_group") == arm, F.col("w")))).alias(name)
                       for arm, name in ((control, "_m0"), (test, "_m1"))])
                .select((F.col("_m1") - F.col("_m0")).alias("diff")))
     alpha = (1.0 - confidence) / 2

@@ -272,11 +272,11 @@ USER_TIMELINE = """
 SELECT event_time, event_name, event_id, param_name, string_value, int_value, float_value
 FROM event_params
 WHERE user_id = 8540370747962193647
-  AND CAST(timezone('UTC', event_time) AS DATE) BETWEEN DATE '2024-08-13' AND DATE '2024-08-20'
+  AND CAST(timezone('UTC', event_time) AS DATE) BETWEEN DATE '2024-08-19' AND DATE '2024-08-20'
 ORDER BY event_time DESC, event_name NULLS FIRST, event_id NULLS FIRST, param_name NULLS FIRST"""
 
 USER_TIMELINES_BATCH = """
 SELECT user_id, event_time, event_name, event_id, param_name, string_value, int_value, float_value
 FROM event_params
 WHERE user_id IN (SELECT user_id FROM app_users)
-  AND CAST(timezone('UTC', event_time) AS DATE) BETWEEN DATE '2024-08-13' AND DATE '2024-08-20'"""
+  AND CAST(timezone('UTC', event_time) AS DATE) BETWEEN DATE '2024-08-19' AND DATE '2024-08-20'"""

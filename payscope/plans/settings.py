@@ -33,7 +33,7 @@ COUNTRY_GROUP_OPTIONS = ("All", "T0", "T1, T2")
 
 # Internal QA account reviewed by support; its timeline is the default one.
 QA_USER_ID = 8540370747962193647
-TIMELINE = TimelineParams(as_of=dt.date(2024, 8, 20), days_back=7, events="")
+TIMELINE = TimelineParams(as_of=dt.date(2024, 8, 20), days_back=1, events="")
 
 # Backfill range for report trend charts: cohort start to the report date.
 BACKFILL_FIRST = dt.date(2024, 6, 7)
