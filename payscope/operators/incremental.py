@@ -44,6 +44,18 @@ def _flatten(folded: DataFrame) -> DataFrame:
 STATE_COLUMNS = ["purchase_id", "first", "copies", "last_received_time"]
 
 
+class DeltaLog(BatchLog):
+    """Deltas of many arrival dates, written together under ``<root>/batch_id=<date>``."""
+
+    def has_data(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def read(self, before: int | None = None, upto: int | None = None) -> DataFrame | None:
+        return self.spark.read.option("basePath", self.root).parquet(self.root) if self.has_data() else None
+
+
 class MergedPurchases:
     """A purchases table keyed by purchase_id, kept as committed per-batch deltas plus
     occasional base snapshots (``base/upto=<batch>``) that fold all earlier deltas.
@@ -51,7 +63,7 @@ class MergedPurchases:
 
     def __init__(self, spark, root: str):
         self.spark = spark
-        self.deltas = BatchLog(spark, f"{root}/deltas")
+        self.deltas = DeltaLog(spark, f"{root}/deltas")
         self.bases = BatchLog(spark, f"{root}/base")
 
     def merged_batches(self) -> set[int]:

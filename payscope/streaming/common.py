@@ -1,15 +1,16 @@
 """Building blocks of the streaming jobs.
 
-A ``BatchLog`` is a folder of per-micro-batch outputs, ``<root>/batch_id=<n>/...``.
-Writing batch ``n`` is skipped when that batch already committed (Spark's _SUCCESS
+A ``BatchLog`` is a folder of per-micro-batch outputs, ``<root>/batch_id=<n>/attempt=<id>/...``.
+Writing batch ``n`` is skipped when an attempt at it already committed (Spark's _SUCCESS
 marker), so when a query restarts and replays its last batch nothing is written
-twice; a write that died half-way left only hidden temporary files and is redone.
+twice; an attempt that died half-way is never read, and the batch is written anew beside it.
 Results that must be *updated* (a day's revenue after a late purchase) are stored as
 replacement rows: the current value of a key is its row from the newest batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, Window
@@ -38,16 +39,17 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self.root}/batch_id={batch_id}"
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    def _committed(self, batch: str = "*") -> list[str]:
+        """Folders of finished attempts; those without Spark's _SUCCESS marker are never read."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch_id={batch}/attempt=*/_SUCCESS")
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+        return sorted(str(status.getPath().getParent()) for status in found)
 
     def committed(self, batch_id: int) -> bool:
-        return self._exists(f"{self._path(batch_id)}/_SUCCESS")
+        return bool(self._committed(str(batch_id)))
+
+    def has_data(self) -> bool:
+        return bool(self._committed())
 
     def append(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = (),
                spread_by: Sequence[str] = ()) -> None:
@@ -59,19 +61,23 @@ class BatchLog:
             return
         if partition_by:
             df = df.repartitionByRange(*partition_by, *spread_by)
-        writer = df.write.mode("append")
+        attempt = uuid.uuid4().hex
+        self.spark.createDataFrame([], df.schema).write.parquet(f"{self.root}-schemas/{attempt}")
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._path(batch_id))
-
-    def has_data(self) -> bool:
-        return self._exists(self.root)
+        writer.parquet(f"{self.root}/batch_id={batch_id}/attempt={attempt}")
 
     def read(self, before: int | None = None, upto: int | None = None) -> DataFrame | None:
         """All committed batch outputs (optionally only earlier batches), with batch_id."""
-        if not self.has_data():
+        attempts = self._committed()
+        if not attempts:
             return None
-        df = self.spark.read.option("basePath", self.root).parquet(self.root)
+        # A batch without rows may hold no file, so the schema is read from where it was declared.
+        schema = self.spark.read.parquet(f"{self.root}-schemas/{attempts[-1].rpartition('=')[2]}").schema
+        df = self.spark.read.schema(schema).option("basePath", self.root).parquet(*attempts).drop("attempt")
+        if "batch_id" not in df.columns:  # no batch has rows yet
+            df = df.withColumn("batch_id", F.lit(0))
         if before is not None:
             df = df.where(F.col("batch_id") < before)
         if upto is not None:
