@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -85,20 +86,28 @@ def _packed(starts: np.ndarray):
 
 
 def _distinct_words(buckets: int):
-    """A block's distinct words, sorted and packed by the bucket that encodes them. Byte 255, which UTF-8 never has, parts them."""
+    """A block's distinct words, sorted and packed by the bucket that encodes them. Byte 255, which UTF-8 never has, parts them.
+
+    Rows come sorted by block, so the words of one block at a time are held.
+    """
+    def sent(block: int | None, words: set[bytes]) -> pa.RecordBatch:
+        parts: list[list] = [[] for _ in range(buckets)]
+        for word in sorted(words):
+            parts[crc32(word) % buckets].append(word)
+        filled = [i for i, part in enumerate(parts) if part]
+        packed = [zstandard.compress(b"\xff".join(parts[i]), 3) for i in filled]
+        return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([block] * len(filled), pa.int32()), pa.array(packed, pa.binary())],
+                                          ["bucket", "block", "words"])
+
     def collect(batches):
-        words: dict[int, set] = {}
+        last, words = None, set()
         for batch in batches:
             for block, body in zip(batch.column("block").to_pylist(), batch.column("body").to_pylist(), strict=True):
-                words.setdefault(block, set()).update(split_words(zstandard.decompress(body)))
-        for block in list(words):
-            parts: list[list] = [[] for _ in range(buckets)]
-            for word in sorted(words.pop(block)):
-                parts[crc32(word) % buckets].append(word)
-            filled = [i for i, part in enumerate(parts) if part]
-            packed = [zstandard.compress(b"\xff".join(parts[i]), 3) for i in filled]
-            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([block] * len(filled), pa.int32()), pa.array(packed, pa.binary())],
-                                             ["bucket", "block", "words"])
+                if block != last:
+                    yield sent(last, words)
+                    last, words = block, set()
+                words.update(split_words(zstandard.decompress(body)))
+        yield sent(last, words)
 
     return collect
 
@@ -127,12 +136,31 @@ def _pack_ids(ids: list[bytes]) -> bytes:
     return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
 
 
-def _word_ids(words: bytes, ids: bytes) -> dict[bytes, bytes]:
-    words = zstandard.decompress(words).split(b"\xff")
-    numbers = np.ascontiguousarray(np.frombuffer(zstandard.decompress(ids), np.uint8).reshape(4, -1).T)
-    ends = 4 * np.cumsum(numbers.view("<u4").reshape(-1)[:len(words)].astype(np.int64))
-    flat = numbers[len(words):].tobytes()
-    return {w: flat[a:b] for w, a, b in zip(words, [0, *ends.tolist()], ends.tolist(), strict=False)}
+class WordTable:
+    """The encoded words of one block, in flat arrays: a dictionary would take ten times the memory."""
+
+    def __init__(self, packed: pa.Table):
+        words, lengths, ids = [pa.array([], pa.binary())], [np.empty(0, np.int64)], [np.empty(0, "<u4")]
+        for row_words, row_ids in zip(packed.column("words"), packed.column("ids"), strict=True):
+            words.append(pa.array(zstandard.decompress(row_words.as_py()).split(b"\xff"), pa.binary()))
+            planes = np.frombuffer(zstandard.decompress(row_ids.as_py()), np.uint8).reshape(4, -1)
+            numbers = np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
+            lengths.append(numbers[:len(words[-1])].astype(np.int64))
+            ids.append(numbers[len(words[-1]):])
+        self.words, self.lengths, self.ids = pa.concat_arrays(words), np.concatenate(lengths), np.concatenate(ids)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def encoded(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """Each text's ids, joined to the places of its words."""
+        words = [pa.array(split_words(text), pa.binary()) for text in texts]
+        places = pc.index_in(pa.chunked_array(words, pa.binary()), value_set=self.words).to_numpy()
+        end = 0
+        for part in words:
+            at = places[end:end + len(part)]
+            end += len(part)
+            lengths = self.lengths[at]
+            before = np.cumsum(lengths) - lengths
+            yield self.ids[np.repeat(self.starts[at] - before, lengths) + np.arange(lengths.sum())].tobytes()
 
 
 def encode_in_blocks(documents: DataFrame, tokenizer: str, finish: Callable, schema: str, block_bytes: int = 16 << 20) -> DataFrame:
@@ -145,19 +173,15 @@ def encode_in_blocks(documents: DataFrame, tokenizer: str, finish: Callable, sch
     starts = block_starts(documents, block_bytes)
     buckets = min(len(starts) + 1, MOST_BUCKETS)
     packed = documents.mapInArrow(_packed(starts), BLOCK).repartition("block")
-    words = packed.mapInArrow(_distinct_words(buckets), "bucket int, block int, words binary")
+    words = packed.sortWithinPartitions("block").mapInArrow(_distinct_words(buckets), "bucket int, block int, words binary")
     encoded = (words.repartition(buckets, "bucket").sortWithinPartitions("bucket")
                .mapInArrow(_encoded_once(shared), "block int, words binary, ids binary"))
 
     def join(docs: pa.Table, table: pa.Table) -> pa.Table:
-        known: dict[bytes, bytes] = {}
-        for words, packed_ids in zip(table.column("words"), table.column("ids"), strict=True):
-            known |= _word_ids(words.as_py(), packed_ids.as_py())
-        ids = known.__getitem__
         docs = docs.sort_by([("doc_id", "ascending")]) if not docs.column("doc_id").null_count else docs.take(
-            pa.compute.sort_indices(docs, [("doc_id", "ascending")], null_placement="at_start"))
-        return finish((doc_id.as_py(), b"".join(map(ids, split_words(zstandard.decompress(body.as_py())))))
-                      for batch in docs.to_batches() for doc_id, body in zip(batch.column("doc_id"), batch.column("body"), strict=True))
+            pc.sort_indices(docs, [("doc_id", "ascending")], null_placement="at_start"))
+        texts = (zstandard.decompress(body.as_py()) for body in docs.column("body"))
+        return finish(zip(docs.column("doc_id").to_pylist(), WordTable(table).encoded(texts), strict=True))
 
     return packed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join, schema)
 
