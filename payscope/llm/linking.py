@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from payscope.llm.common import saved
 
@@ -38,16 +38,18 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def repeated_keys(keyed: DataFrame) -> DataFrame:
-    """Rows ``key``, ``id`` of keys that several ids have, with the id's ``place`` among them, from 1."""
+    """The rows, with ``key`` and ``id``, of keys that several ids have, with the id's ``place`` among them, from 1."""
     by = Window.partitionBy("key").orderBy("id")
-    numbered = keyed.select("key", "id", F.row_number().over(by).alias("place"), F.lead("id").over(by).alias("next"))
+    numbered = keyed.select("*", F.row_number().over(by).alias("place"), F.lead("id").over(by).alias("next"))
     return numbered.where("place > 1 or next is not null").drop("next")
 
 
-def link(members: DataFrame, content: Callable[[DataFrame], DataFrame], similar: Callable[[bytes, bytes], bool]) -> DataFrame:
+def link(members: DataFrame, content: Callable[[DataFrame], DataFrame], similar: Callable[[bytes, bytes], bool],
+         near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Components, as ``connected`` returns them, of the ids that share a key and are similar.
 
     ``members`` is what ``repeated_keys`` returns, ``content(ids)`` gives ``id`` and ``body`` for those ids.
+    With ``near``, a condition on the column ``mark`` of two members, only pairs that meet it are compared.
     To begin with, each id is compared with one other, the smallest that is first of one of its keys.
     Then a key's first id is compared with all its others. In a group of near copies that
     connects all of them, and the key is done. Keys whose later ids are still apart go on
@@ -57,11 +59,16 @@ def link(members: DataFrame, content: Callable[[DataFrame], DataFrame], similar:
     members = saved(members, "members")
     bodies = saved(content(members.select("id").distinct()), "bodies")
     links, done, more, begun = None, 0, 1, False
+    mark = ["mark"] if near else []
     labelled = members.withColumn("component", F.col("id"))
     while True:
         leaders = labelled.where(F.col("place").between(done + 1, done + more))
-        pairs = (leaders.select("key", F.col("id").alias("a"), F.col("place").alias("at"), F.col("component").alias("of"))
-                 .join(labelled, "key").where("place > at and component != of").select("a", F.col("id").alias("b")).distinct())
+        pairs = (leaders.select("key", F.col("id").alias("a"), F.col("place").alias("at"), F.col("component").alias("of"),
+                                *[F.col(c).alias("mark_a") for c in mark])
+                 .join(labelled, "key").where("place > at and component != of"))
+        if near:
+            pairs = pairs.where(near(F.col("mark_a"), F.col("mark")))
+        pairs = pairs.select("a", F.col("id").alias("b")).distinct()
         if not begun:
             pairs = pairs.groupBy("b").agg(F.min("a").alias("a"))
         found = (pairs.join(bodies.select(F.col("id").alias("b"), F.col("body").alias("body_b")), "b")
@@ -80,7 +87,7 @@ def link(members: DataFrame, content: Callable[[DataFrame], DataFrame], similar:
         members = saved(members.join(open_keys, "key", "left_semi"), "members")
         if members.isEmpty():
             return components
-        labelled = members.join(components, "id", "left").select("key", "id", "place", F.coalesce("component", "id").alias("component"))
+        labelled = members.join(components, "id", "left").select("key", "id", "place", *mark, F.coalesce("component", "id").alias("component"))
 
 
 def _verified(similar):
