@@ -1,13 +1,11 @@
-"""Exact medians that never gather a large group in one task.
-
-Groups of at most SINGLE_TASK_LIMIT values (checked first) are walked in value order
-in one sorted task each. Larger groups are bracketed: a Greenwald-Khanna sketch (``percentile_approx``) per group gives two values whose
-ranks lie within n / ACCURACY of chosen ranks just below and just above the middle,
-so the median lies between them. One distributed pass then counts each group's values
-below that bracket and collects the distinct values inside it (a map-side combined
-count per value); only those few are ranked to pick the one or two middle values.
-The result is the textbook median: the middle value, or the mean of the two middle
-values for an even count.
+"""Exact medians that never gather a group in one task.
+
+A Greenwald-Khanna sketch (``percentile_approx``) per group gives two values whose ranks
+lie within n / ACCURACY of chosen ranks just below and just above the middle, so the
+median lies between them. One distributed pass then counts each group's values below
+that bracket, and each distinct value inside it (a map-side combined count); only those
+few are ranked to pick the one or two middle values. The result is the textbook median:
+the middle value, or the mean of the two middle values for an even count.
 """
 
 from __future__ import annotations
@@ -17,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F, Window
 
 ACCURACY = 10_000
-# The largest group walked by a single task: sorting a million counted values is cheap.
-SINGLE_TASK_LIMIT = 1_000_000
 
 
 def _covers(rank):
@@ -27,49 +23,23 @@ def _covers(rank):
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
-                 accuracy: int = ACCURACY, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
-    """One row per group of ``keys`` with a non-NULL ``value``: ``keys..., out``."""
+                 accuracy: int = ACCURACY) -> DataFrame:
+    """One row per group of ``keys`` (none of them NULL) with a non-NULL ``value``: ``keys..., out``."""
     keys = list(keys)
     values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    largest = values.groupBy(*keys).count().agg(F.max("count")).collect()[0][0]
-    if largest is not None and largest <= single_task_limit:
-        return _walk(values, keys, out)
-    return _bracketed(values, keys, out, accuracy)
-
-
-def _finish(ranked: DataFrame, keys: list[str], out: str) -> DataFrame:
-    k_lo = F.floor((F.col("_n") + 1) / 2)
-    k_hi = F.floor(F.col("_n") / 2) + 1
-    return (ranked.where(_covers(k_lo) | _covers(k_hi))
-            .groupBy(*keys)
-            .agg(F.max(F.when(_covers(k_lo), F.col("_v"))).alias("_lo"),
-                 F.max(F.when(_covers(k_hi), F.col("_v"))).alias("_hi"))
-            .select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias(out)))
-
-
-def _walk(values: DataFrame, keys: list[str], out: str) -> DataFrame:
-    """Count equal values, then walk each group's counts in value order with a running
-    sum (a sorted, spillable window)."""
-    counted = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    by_value = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counted.withColumn("_upto", F.sum("_c").over(by_value))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
-    return _finish(ranked, keys, out)
-
-
-def _bracketed(values: DataFrame, keys: list[str], out: str, accuracy: int) -> DataFrame:
     margin = 3.0 / accuracy
+    around = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
     bracket = (values.groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("_n"),
-                    F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
-                    .alias("_q"))
-               .select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")))
-    placed = values.join(bracket, keys)
-    below = placed.where(F.col("_v") < F.col("_lo")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_below"))
-    inside = (placed.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    # Ranks within the bracket; the bracket holds about 6 n / accuracy values.
-    by_value = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (inside.join(bracket.select(*keys, "_n"), keys).join(below, keys, "left")
-              .withColumn("_upto", F.sum("_c").over(by_value) + F.coalesce("_below", F.lit(0))))
-    return _finish(ranked, keys, out)
+               .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", around, accuracy).alias("_q"))
+               .select(*keys, "_n", F.col("_q")[0].alias("_low"), F.col("_q")[1].alias("_high")))
+    # Values below the bracket are counted together, as NULL, which sorts first.
+    counted = (values.join(bracket, keys).where(F.col("_v") <= F.col("_high"))
+               .groupBy(*keys, "_n", F.when(F.col("_v") >= F.col("_low"), F.col("_v")).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    by_value = (Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first())
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    return (counted.withColumn("_upto", F.sum("_c").over(by_value))
+            .where(_covers(low) | _covers(high))
+            .groupBy(*keys)
+            .agg(((F.max(F.when(_covers(low), F.col("_v"))) + F.max(F.when(_covers(high), F.col("_v")))) / 2).alias(out)))

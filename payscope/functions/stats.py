@@ -1,130 +1,40 @@
-"""Distribution tails for significance tests, as vectorised pandas UDFs.
+"""Distribution tails for significance tests, computed by the maths library that Spark ships.
 
 They are applied to already aggregated rows (one per experiment or offer bucket), never
-to raw events. The numerics are the standard ones: the complementary error function
-for the normal, the regularised incomplete beta function (continued fraction) for
-Student's t and the regularised incomplete gamma function for chi-square.
+to raw events. A statistic that is NULL or NaN has no p-value.
 """
 
 from __future__ import annotations
 
-import math
+from pyspark.sql import Column, functions as F
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import functions as F, types as T
 
-_EPS = 1e-15
-_TINY = 1e-300
+def _special(function: str, *arguments: Column) -> Column:
+    """A static function of org.apache.commons.math3.special, called in the executors' JVM."""
+    name, method = function.split(".")
+    values = [a.cast("double") for a in arguments]
+    known = F.lit(True)
+    for value in values:
+        known = known & value.isNotNull() & ~F.isnan(value)
+    call = F.reflect(F.lit(f"org.apache.commons.math3.special.{name}"), F.lit(method), *values)
+    return F.when(known, call.cast("double"))
 
 
-def normal_two_sided(z: float) -> float:
-    """P(|Z| >= |z|) for a standard normal Z."""
-    return math.erfc(abs(z) / math.sqrt(2.0))
-
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
-def _betacf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
 
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def normal_p_value(z: Column | str) -> Column:
+    """P(|Z| >= |z|) for a standard normal Z."""
+    return _special("Erf.erfc", F.abs(_column(z)) / F.sqrt(F.lit(2.0)))
 
 
-def student_t_two_sided(t: float, df: float) -> float:
+def t_p_value(t: Column | str, df: Column | str) -> Column:
     """P(|T| >= |t|) for Student's t with ``df`` (possibly fractional) degrees of freedom."""
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
+    t, df = _column(t), _column(df)
+    return _special("Beta.regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
 
 
-def regularized_gamma_q(s: float, x: float) -> float:
-    """Q(s, x) = Gamma(s, x) / Gamma(s), the upper regularised incomplete gamma."""
-    if x <= 0.0:
-        return 1.0
-    ln_front = -x + s * math.log(x) - math.lgamma(s)
-    if x < s + 1.0:
-        term = total = 1.0 / s
-        ap = s
-        for _ in range(10_000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(ln_front))
-    b = x + 1.0 - s
-    c, d = 1.0 / _TINY, 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - s)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(ln_front) * h
-
-
-def chi_square_upper(x: float, dof: float) -> float:
+def chi_square_p_value(x: Column | str, dof: Column | str) -> Column:
     """P(X >= x) for chi-square with ``dof`` degrees of freedom."""
-    return regularized_gamma_q(dof / 2.0, x / 2.0)
-
-
-def _apply(fn, *series: pd.Series) -> pd.Series:
-    out = []
-    for values in zip(*series):
-        if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in values):
-            out.append(np.nan)
-        else:
-            out.append(fn(*[float(v) for v in values]))
-    return pd.Series(out, dtype="float64")
-
-
-@F.pandas_udf(T.DoubleType())
-def normal_p_value(z: pd.Series) -> pd.Series:
-    """Two-sided p-value of a z statistic."""
-    return _apply(normal_two_sided, z)
-
-
-@F.pandas_udf(T.DoubleType())
-def t_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
-    """Two-sided p-value of a t statistic."""
-    return _apply(student_t_two_sided, t, df)
-
-
-@F.pandas_udf(T.DoubleType())
-def chi_square_p_value(x: pd.Series, dof: pd.Series) -> pd.Series:
-    """Upper-tail p-value of a chi-square statistic."""
-    return _apply(chi_square_upper, x, dof)
+    return _special("Gamma.regularizedGammaQ", _column(dof) / 2, _column(x) / 2)

@@ -159,15 +159,20 @@ def comparison_stats(bucketed: DataFrame, params: ReportParams) -> DataFrame:
     return arm_offer_stats(eligible(bucketed, params, arms=(params.control, params.test)))
 
 
+def share_stats(bucketed: DataFrame, params: ReportParams) -> DataFrame:
+    """What the share reports need: payers and revenue, without the medians."""
+    return revenue_and_payers(eligible(bucketed, params, arms=(params.control, params.test)))
+
+
 def revenue_share(bucketed: DataFrame, params: ReportParams, stats: DataFrame | None = None) -> DataFrame:
     """Each bucket's share of first-purchase revenue per arm, in percent, 2 places."""
-    stats = comparison_stats(bucketed, params) if stats is None else stats
+    stats = share_stats(bucketed, params) if stats is None else stats
     return share_report(stats, "revenue", params, "double").orderBy("offer")
 
 
 def payer_share(bucketed: DataFrame, params: ReportParams, stats: DataFrame | None = None) -> DataFrame:
     """Each bucket's share of first-time payers per arm, in percent, 2 places."""
-    stats = comparison_stats(bucketed, params) if stats is None else stats
+    stats = share_stats(bucketed, params) if stats is None else stats
     return share_report(stats, "payers", params, "bigint").orderBy("offer")
 
 

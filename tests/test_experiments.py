@@ -4,6 +4,7 @@ pandas computations over the same inputs."""
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from payscope.functions import stats
 from payscope.plans import experiments as E, experiments_sql as ES, offer_report_sql as S
@@ -30,13 +31,18 @@ def test_job_matches_reference_sql(spark, sf001, duck, name, job, sql):
     assert assert_same(job(spark, sf001), duck, sql), f"{name} returned no rows"
 
 
-def test_distribution_tails_match_tables():
-    assert stats.normal_two_sided(1.959963984540054) == pytest.approx(0.05, abs=1e-12)
-    assert stats.student_t_two_sided(2.228138851986274, 10) == pytest.approx(0.05, abs=1e-9)
-    assert stats.student_t_two_sided(1.0, 1) == pytest.approx(0.5, abs=1e-12)
-    assert stats.chi_square_upper(3.841458820694124, 1) == pytest.approx(0.05, abs=1e-9)
-    assert stats.chi_square_upper(2 * math.log(20), 2) == pytest.approx(0.05, abs=1e-12)
-    assert stats.chi_square_upper(7.814727903251178, 3) == pytest.approx(0.05, abs=1e-9)
+def p_value(spark, function, *arguments):
+    return spark.range(1).select(function(*[F.lit(float(a)) for a in arguments])).head()[0]
+
+
+def test_distribution_tails_match_tables(spark):
+    assert p_value(spark, stats.normal_p_value, 1.959963984540054) == pytest.approx(0.05, abs=1e-12)
+    assert p_value(spark, stats.t_p_value, 2.228138851986274, 10) == pytest.approx(0.05, abs=1e-9)
+    assert p_value(spark, stats.t_p_value, 1.0, 1) == pytest.approx(0.5, abs=1e-12)
+    assert p_value(spark, stats.chi_square_p_value, 3.841458820694124, 1) == pytest.approx(0.05, abs=1e-9)
+    assert p_value(spark, stats.chi_square_p_value, 2 * math.log(20), 2) == pytest.approx(0.05, abs=1e-12)
+    assert p_value(spark, stats.chi_square_p_value, 7.814727903251178, 3) == pytest.approx(0.05, abs=1e-9)
+    assert p_value(spark, stats.normal_p_value, math.nan) is None
 
 
 def test_welch_test_matches_pandas(spark, sf001, duck):
@@ -51,7 +57,7 @@ def test_welch_test_matches_pandas(spark, sf001, duck):
     assert row.mean_control == pytest.approx(c.mean(), rel=1e-9)
     assert row.t_stat == pytest.approx(t_stat, rel=1e-9)
     assert row.df == pytest.approx(df, rel=1e-9)
-    assert row.p_value == pytest.approx(stats.student_t_two_sided(t_stat, df), rel=1e-9)
+    assert row.p_value == pytest.approx(p_value(spark, stats.t_p_value, t_stat, df), rel=1e-9)
     assert 0.0 <= row.p_value <= 1.0
 
 
@@ -84,7 +90,7 @@ def test_sample_ratio_check_matches_pandas(spark, sf001, duck):
         row = got[exp]
         assert (row.arms, row.users, row.min_arm_users, row.max_arm_users) == (len(n), n.sum(), n.min(), n.max())
         assert row.chi_square == pytest.approx(chi, rel=1e-9)
-        assert row.p_value == pytest.approx(stats.chi_square_upper(chi, len(n) - 1), rel=1e-9)
+        assert row.p_value == pytest.approx(p_value(spark, stats.chi_square_p_value, chi, len(n) - 1), rel=1e-9)
 
 
 def test_backfill_rerun_replaces_only_its_date(spark, sf001):
