@@ -53,7 +53,7 @@ def link(members: DataFrame, content: Callable[[DataFrame], DataFrame], similar:
     To begin with, each id is compared with one other, the smallest that is first of one of its keys.
     Then a key's first id is compared with all its others. In a group of near copies that
     connects all of them, and the key is done. Keys whose later ids are still apart go on
-    with the next 2, 4, 8, ... ids, and only pairs in different components are compared. So
+    with the next 4, 16, 64, ... ids, and only pairs in different components are compared. So
     every pair is compared or connected, but pairs within a linked group are never listed.
     """
     members = saved(members, "members")
@@ -78,7 +78,7 @@ def link(members: DataFrame, content: Callable[[DataFrame], DataFrame], similar:
         links = found if links is None else links.union(found)
         components = saved(connected(links), "components")
         if begun:
-            done, more = done + more, 2 * more
+            done, more = done + more, 4 * more
         begun = True
         open_keys = (members.where(F.col("place") > done).join(components, "id", "left")
                      .select("key", F.coalesce("component", "id").alias("component"))

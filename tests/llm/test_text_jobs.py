@@ -183,3 +183,20 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     known = [(truth[r.doc_id], r.predicted) for r in rows if r.doc_id in truth]
     assert all(zlib.crc32(str(r.doc_id).encode()) % 5 == 0 and 0 <= r.score <= 1 for r in rows)
     assert np.mean([a == b for a, b in known]) > 0.95 and np.mean([b for a, b in known if a]) > 0.8
+
+
+def test_line_hashes_count_the_bits_of_all_parts():
+    lines = [b"ab", b"one two three", b"x" * 63, b"long " * 60]
+    for length in (3, 8):
+        for line, got in zip(lines, line_dedup.simhashes(lines, length).tolist(), strict=True):
+            padded = b" " + line.ljust(length - 2) + b" "
+            parts = [int.from_bytes(padded[i:i + length], "little") for i in range(len(padded) - length + 1)]
+            hashes = jaccard_join.mixed(np.array(parts, np.uint64)).tolist()
+            assert got == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(parts)), line
+    assert not len(line_dedup.simhashes([], 3))
+
+
+def test_lines_are_normalised_alike_with_and_without_other_alphabets():
+    text = "A_b  1234,56\x1c7\r\n\t(Two) 3\x00x\n\n"
+    assert line_dedup.normalised_lines(text) == ["a b 0 0 0", "two 0 x", "", ""]
+    assert line_dedup.normalised_lines(text + "é") == ["a b 0 0 0", "two 0 x", "", "é"]
