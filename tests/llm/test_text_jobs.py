@@ -163,6 +163,13 @@ def test_repeated_lines_go_and_first_ones_stay(spark, none):
     assert line_dedup.remove_repeated_lines(none).count() == 0
 
 
+def test_rows_of_numbers_are_told_apart(spark):
+    table = "12.5,807,33,4190,6\n98.1,264,75,3302,9\n12.5,807,33,4190,6"  # made-up figures
+    docs = spark.createDataFrame([(1, table, None, None, 0, "x"), (2, "71,5526,408,19,83", None, None, 0, "x")], SCHEMA)
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert out == {1: "12.5,807,33,4190,6\n98.1,264,75,3302,9", 2: "71,5526,408,19,83"}
+
+
 def test_edit_distance_equals_the_table():
     draw = random.Random(5)
     for _ in range(300):
@@ -198,5 +205,5 @@ def test_line_hashes_count_the_bits_of_all_parts():
 
 def test_lines_are_normalised_alike_with_and_without_other_alphabets():
     text = "A_b  1234,56\x1c7\r\n\t(Two) 3\x00x\n\n"
-    assert line_dedup.normalised_lines(text) == ["a b 0 0 0", "two 0 x", "", ""]
-    assert line_dedup.normalised_lines(text + "é") == ["a b 0 0 0", "two 0 x", "", "é"]
+    assert line_dedup.normalised_lines(text) == ["a b 1234 56 7", "two 3 x", "", ""]
+    assert line_dedup.normalised_lines(text + "é") == ["a b 1234 56 7", "two 3 x", "", "é"]
