@@ -170,6 +170,16 @@ def test_rows_of_numbers_are_told_apart(spark):
     assert out == {1: "12.5,807,33,4190,6\n98.1,264,75,3302,9", 2: "71,5526,408,19,83"}
 
 
+def test_lines_with_changes_all_over_are_still_compared(spark):
+    draw = random.Random(36)
+    line = " ".join(draw.choices(WORDS, k=40))
+    changed = list(line)  # a tenth of the signs, corrupted for this test
+    for i in draw.sample(range(len(line)), len(line) // 10):
+        changed[i] = "q"
+    docs = spark.createDataFrame([(1, line, None, None, 0, "x"), (2, "".join(changed), None, None, 0, "x")], SCHEMA)
+    assert [r.doc_id for r in line_dedup.remove_repeated_lines(docs).collect()] == [1]
+
+
 def test_edit_distance_equals_the_table():
     draw = random.Random(5)
     for _ in range(300):
@@ -180,6 +190,7 @@ def test_edit_distance_equals_the_table():
             for j, y in enumerate(b, 1):
                 last, table[j] = table[j], min(table[j] + 1, table[j - 1] + 1, last + (x != y))
         assert line_dedup.edit_distance(a, b) == table[-1], (a, b)
+        assert all((line_dedup.edit_distance(a, b, most) <= most) == (table[-1] <= most) for most in range(10)), (a, b)
 
 
 @pytest.mark.xfail(reason="this table has 352 toxic documents to learn from: 0.94 accuracy and 0.69 recall were measured")
