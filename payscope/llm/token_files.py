@@ -21,12 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from payscope.llm.common import ids_and_texts, open_shared, read_table, saved
-from payscope.llm.word_table_bpe import encode_in_blocks, tokenizer_file
+from payscope.llm.word_table_bpe import NO_ID, encode_in_blocks, tokenizer_file
 from payscope.sources.sinks import run_dir
 
 MAGIC = b"RANKTOK1"
 HEADER = struct.Struct("<8s4Q")
-NO_ID = -2 ** 63  # stands for a row without doc_id
 #: For each control byte, the lengths of its four ranks.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 
@@ -79,30 +78,30 @@ def read_file(raw: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
 def write_token_files(documents: DataFrame, tokenizer: str, end_id: int = 0, folder: str | None = None) -> DataFrame:
     """Encodes all texts, each with ``end_id`` after it, into files of ascending doc_id.
 
-    Returns the list of files, ``path``, ``first_id``, ``documents``, ``tokens``, as a written table. Each
+    Returns the list of files, ``path``, ``block`` (their order), ``first_id``, ``documents``, ``tokens``, as a written table. Each
     attempt of a task writes a file of its own, and only those of finished tasks are listed.
     """
     target = folder or run_dir(documents.sparkSession, "token-files")
     end = np.array([end_id], "<u4").tobytes()
 
-    def write(block) -> pa.Table:
+    def write(block: int, rows) -> pa.Table:
         doc_ids, parts = [], []
-        for doc_id, ids in block:
+        for doc_id, ids in rows:
             doc_ids.append(doc_id)
             parts.append(ids + end)
         path = f"{target}/{uuid.uuid4().hex}.tokens"
         with open_shared(path, write=True) as out:
             out.write(file_bytes(doc_ids, [len(p) // 4 for p in parts], np.frombuffer(b"".join(parts), "<u4")))
-        return pa.table({"path": [path], "first_id": pa.array([doc_ids[0]], pa.int64()), "documents": [len(parts)],
+        return pa.table({"path": [path], "block": pa.array([block], pa.int32()), "first_id": pa.array([doc_ids[0]], pa.int64()), "documents": [len(parts)],
                          "tokens": [sum(map(len, parts)) // 4]})
 
-    files = encode_in_blocks(ids_and_texts(documents), tokenizer, write, "path string, first_id long, documents long, tokens long")
+    files = encode_in_blocks(ids_and_texts(documents), tokenizer, write, "path string, block int, first_id long, documents long, tokens long")
     return saved(files, "token-file-list")
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens`` and packed ``ids``."""
-    before = Window.orderBy(F.col("first_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
 
     def read(batches):

@@ -18,6 +18,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -28,6 +29,8 @@ WORD = re.compile(r"\s*\S+|\s+")
 ODD_SPACE = re.compile(rb"[\t\x0b-\r\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 MARK = b"\x1f"
 BLOCK = "block int, doc_id long, body binary"
+NO_ID = -2 ** 63  # stands for a row without doc_id
+WEIGHED_BYTES = 1024
 MOST_BUCKETS = 10_000  # of distinct words; more would leave too few words in what a block sends to each
 
 
@@ -63,24 +66,47 @@ def encode_words(words: list[str], tokenizer: str) -> list[bytes]:
     return [np.array(e.ids, "<u4").tobytes() for e in _tokenizer(tokenizer).encode_batch(words, add_special_tokens=False)]
 
 
-def block_starts(documents: DataFrame, block_bytes: int) -> np.ndarray:
-    """Ids that cut the documents into blocks of about ``block_bytes`` of text."""
-    count, size = documents.agg(F.count("doc_id"), F.sum(F.octet_length("text"))).head()
-    blocks = -(-(size or 0) // block_bytes)
-    if not count or blocks < 2:
-        return np.empty(0, np.int64)
-    cuts = [i / blocks for i in range(1, blocks)]
-    return np.unique(documents.agg(F.percentile_approx("doc_id", cuts, max(10_000, 20 * blocks))).head()[0])
-
-
-def _packed(starts: np.ndarray):
+class Blocks:
+    """Numbers of blocks, in order of doc_id: ranges of ids, of which those of one id alone are dealt into parts by a hash of the text."""
+
+    def __init__(self, cuts: list[int]):
+        """``cuts`` are ids in order, with about one block of text between two; an id that fills several blocks is repeated."""
+        ids, times = np.unique(np.array(cuts, np.int64), return_counts=True)
+        parts = {NO_ID: 1}
+        for doc_id, n in zip(ids.tolist(), times.tolist(), strict=True):
+            parts[doc_id] = n + 1 if n > 1 else 1
+            if n > 1 and doc_id < 2 ** 63 - 1:
+                parts[doc_id + 1] = 1
+        self.starts = np.array(list(parts), np.int64)
+        self.parts = np.array(list(parts.values()), np.int64)
+        self.first = np.cumsum(self.parts) - self.parts
+        self.count = int(self.parts.sum())
+
+    def __call__(self, ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
+        at = np.searchsorted(self.starts, ids, "right") - 1
+        blocks, parts = self.first[at], self.parts[at]
+        for i in np.flatnonzero(parts > 1).tolist():
+            blocks[i] += xxhash.xxh3_64_intdigest(texts[i]) % int(parts[i])
+        return blocks.astype(np.int32)
+
+
+def blocks_of(documents: DataFrame, block_bytes: int) -> Blocks:
+    """Blocks of about ``block_bytes`` of text. Each id counts once for every begun ``WEIGHED_BYTES`` of its texts, so long texts fill a block sooner."""
+    weight = F.floor(F.octet_length("text") / WEIGHED_BYTES).cast("int") + 1
+    blocks = -(-(documents.agg(F.sum(weight)).head()[0] or 0) * WEIGHED_BYTES // block_bytes)
+    if blocks < 2:
+        return Blocks([])
+    weighed = documents.select(F.explode(F.array_repeat(F.coalesce("doc_id", F.lit(NO_ID)), weight)).alias("doc_id"))
+    return Blocks(weighed.agg(F.percentile_approx("doc_id", [i / blocks for i in range(1, blocks)], max(10_000, 20 * blocks))).head()[0])
+
+
+def _packed(blocks: Blocks):
     def pack(batches):
         shrink = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            ids = batch.column("doc_id")
-            blocks = np.searchsorted(starts, ids.fill_null(-2 ** 63).to_numpy(zero_copy_only=False), "right").astype(np.int32)
-            bodies = map(shrink, batch.column("text").cast(pa.binary()).to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(blocks), ids, pa.array(bodies, pa.binary())], ["block", "doc_id", "body"])
+            ids, texts = batch.column("doc_id"), batch.column("text").cast(pa.binary()).to_pylist()
+            numbers = blocks(ids.fill_null(NO_ID).to_numpy(zero_copy_only=False), texts)
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), ids, pa.array(map(shrink, texts), pa.binary())], ["block", "doc_id", "body"])
 
     return pack
 
@@ -166,13 +192,13 @@ class WordTable:
 def encode_in_blocks(documents: DataFrame, tokenizer: str, finish: Callable, schema: str, block_bytes: int = 16 << 20) -> DataFrame:
     """Encodes ``doc_id``, ``text`` rows and hands each block to ``finish``.
 
-    ``finish`` gets an iterator of (doc_id, ids as packed 32-bit integers) in order of doc_id and
-    returns an Arrow table. Rows without an id come first.
+    ``finish`` gets the block's number and an iterator of (doc_id, ids as packed 32-bit integers) in order of
+    doc_id, and returns an Arrow table. Blocks are numbered in order of doc_id too. Rows without an id come first.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    starts = block_starts(documents, block_bytes)
-    buckets = min(len(starts) + 1, MOST_BUCKETS)
-    packed = documents.mapInArrow(_packed(starts), BLOCK).repartition("block")
+    blocks = blocks_of(documents, block_bytes)
+    buckets = min(blocks.count, MOST_BUCKETS)
+    packed = documents.mapInArrow(_packed(blocks), BLOCK).repartition("block")
     words = packed.sortWithinPartitions("block").mapInArrow(_distinct_words(buckets), "bucket int, block int, words binary")
     encoded = (words.repartition(buckets, "bucket").sortWithinPartitions("bucket")
                .mapInArrow(_encoded_once(shared), "block int, words binary, ids binary"))
@@ -181,15 +207,15 @@ def encode_in_blocks(documents: DataFrame, tokenizer: str, finish: Callable, sch
         docs = docs.sort_by([("doc_id", "ascending")]) if not docs.column("doc_id").null_count else docs.take(
             pc.sort_indices(docs, [("doc_id", "ascending")], null_placement="at_start"))
         texts = (zstandard.decompress(body.as_py()) for body in docs.column("body"))
-        return finish(zip(docs.column("doc_id").to_pylist(), WordTable(table).encoded(texts), strict=True))
+        return finish(docs.column("block")[0].as_py(), zip(docs.column("doc_id").to_pylist(), WordTable(table).encoded(texts), strict=True))
 
     return packed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join, schema)
 
 
 def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and ``ids``, the packed little-endian unsigned 32-bit token ids of each text. NULL and empty texts have none."""
-    def rows(block) -> pa.Table:
-        pairs = list(block)
+    def rows(_: int, documents) -> pa.Table:
+        pairs = list(documents)
         return pa.table({"doc_id": pa.array([d for d, _ in pairs], pa.int64()), "ids": pa.array([i for _, i in pairs], pa.binary())})
 
     return encode_in_blocks(ids_and_texts(documents), tokenizer, rows, "doc_id long, ids binary")

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from payscope.llm import (
@@ -100,6 +101,21 @@ def test_encoding_and_token_files_equal_the_library(docs, none, texts):
     assert len(stored) == len(texts) and word_table_bpe.encode(none, tokenizer).count() == 0
 
 
+def test_blocks_hold_alike_many_bytes(spark):
+    """Long neighbours, one id on many rows and rows without an id, all made up."""
+    long = [(i, f"{i} " * 2000) for i in range(1000, 1040)]
+    rows = [*[(i, "short") for i in range(1000)], *long, *[(5000, f"{i} again " * 800) for i in range(60)], *[(None, f"{i} none " * 800) for i in range(60)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    blocks = word_table_bpe.blocks_of(docs, 100_000)
+    numbers = blocks(np.array([word_table_bpe.NO_ID if i is None else i for i, _ in rows]), [t.encode() for _, t in rows])
+    assert np.bincount(numbers, [len(t) for _, t in rows]).max() < 250_000
+    in_order = [n for _, n in sorted(((-1 if i is None else i), n) for (i, _), n in zip(rows, numbers.tolist(), strict=True))]
+    assert in_order == sorted(in_order)
+    tokenizer = word_table_bpe.tokenizer_file()
+    encoded = word_table_bpe.encode_in_blocks(docs, tokenizer, lambda _, pairs: pa.table({"doc_id": pa.array([i for i, _ in pairs], pa.int64())}), "doc_id long", 100_000)
+    assert sorted(r.doc_id or -1 for r in encoded.collect()) == sorted(i or -1 for i, _ in rows)
+
+
 def test_ranks_of_every_width_survive_packing():
     ranks = np.array([0, 255, 256, 65535, 65536, 2 ** 24, 2 ** 32 - 1], np.uint32)
     assert token_files.unpack_ranks(*token_files.pack_ranks(ranks), len(ranks)).tolist() == ranks.tolist()
