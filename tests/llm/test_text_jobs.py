@@ -186,6 +186,14 @@ def test_rows_of_numbers_are_told_apart(spark):
     assert out == {1: "12.5,807,33,4190,6\n98.1,264,75,3302,9", 2: "71,5526,408,19,83"}
 
 
+def test_short_copies_and_lines_without_blanks_go(spark):
+    rows = [(1, "All rights reserved.\n这是一行为测试编写的文字"), (2, "all rights reserved\n这是一行为测试编写的文字。\nSee all\nAll rights observed"), (3, "See all")]
+    docs = spark.createDataFrame([(i, t, None, None, 0, "x") for i, t in rows], SCHEMA)
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert out == {1: rows[0][1], 2: "See all\nAll rights observed", 3: "See all"}
+    assert [line_dedup.word_count(line) for line in ("", "a b", "é b", "文字 ab c", "ไทย")] == [0, 2, 2, 4, 3]
+
+
 def test_lines_with_changes_all_over_are_still_compared(spark):
     draw = random.Random(36)
     line = " ".join(draw.choices(WORDS, k=40))
