@@ -204,6 +204,19 @@ def test_lines_with_changes_all_over_are_still_compared(spark):
     assert [r.doc_id for r in line_dedup.remove_repeated_lines(docs).collect()] == [1]
 
 
+def test_most_lines_with_one_changed_sign_in_twenty_go(spark):
+    draw, rows = random.Random(8), []
+    for i in range(100):  # made-up lines, and the same corrupted for this test
+        line = " ".join(draw.choices(WORDS, k=60))
+        changed = list(line)
+        for at in draw.sample(range(len(line)), len(line) // 20):
+            changed[at] = draw.choice("bcfgjkmpqvwxyz")
+        rows += [(i, line), (1000 + i, "".join(changed))]
+    docs = spark.createDataFrame([(i, t, None, None, 0, "x") for i, t in rows], SCHEMA)
+    left = {r.doc_id for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert left >= set(range(100)) and len(left) <= 110
+
+
 def test_edit_distance_equals_the_table():
     draw = random.Random(5)
     for _ in range(300):
