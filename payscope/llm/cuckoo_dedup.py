@@ -12,6 +12,7 @@ from __future__ import annotations
 from array import array
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from payscope.llm.common import read_table, saved
@@ -76,10 +77,19 @@ class CuckooFilter:
 
 
 def digest_counts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per distinct text (NULL counts as empty): SHA-256 digest, largest id, number of rows."""
+    """One row per distinct text (NULL counts as empty) of each partition: SHA-256 digest, largest id, number of rows.
+
+    Copies in different partitions are left for the index to find.
+    """
+    def count(batches):
+        tables = [pa.Table.from_batches([batch]) for batch in batches]
+        if tables:
+            found = pa.concat_tables(tables).group_by("digest").aggregate([("id", "max"), ([], "count_all")])
+            yield from found.select(["digest", "id_max", "count_all"]).rename_columns(["digest", "keep_id", "copies"]).to_batches()
+
     text = F.coalesce(documents[text_col], F.lit(""))
     return (documents.select(F.unhex(F.sha2(text, 256)).alias("digest"), documents[id_col].cast("long").alias("id"))
-            .groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("copies")))
+            .mapInArrow(count, "digest binary, keep_id long, copies long"))
 
 
 def _changed(shards: int):

@@ -60,6 +60,13 @@ def test_digest_index_inserts_deletes_and_resizes(docs, none, texts):
     assert all(d in marks for d in digests[2500:])
 
 
+def test_the_index_finds_copies_of_other_partitions(spark):
+    docs = spark.createDataFrame([(i, "same text", None, None, 0, "x") for i in range(6)], SCHEMA).repartition(3, "doc_id")
+    counted = cuckoo_dedup.digest_counts(docs)
+    assert counted.count() > 1
+    assert [(r.keep_id, r.copies) for r in cuckoo_dedup.index_entries(cuckoo_dedup.update_index(None, counted)).collect()] == [(5, 6)]
+
+
 def test_sharding_moves_rows_only_into_the_new_shard(spark):
     rows = spark.range(3000).selectExpr("id as doc_id").union(spark.sql("select cast(null as long)"))
     placed = rows.select("doc_id", sharding.rendezvous_shard(rows["doc_id"], [1, 1, 2]).alias("shard"),
