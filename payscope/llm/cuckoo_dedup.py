@@ -136,15 +136,25 @@ def _sharded(batch: DataFrame, shards: int) -> DataFrame:
 def update_index(index: DataFrame | None, batch: DataFrame, per_shard: int = 50_000) -> DataFrame:
     """The index after a batch of ``digest_counts`` rows; rows with ``copies`` 0 delete their digest.
 
-    Copies are counted before this step, so a text shared by any number of documents is one
-    row here, and a shard holds about ``per_shard`` digests of the first batch. A later
-    batch keeps the number of shards. Write the result to a new table to keep it.
+    A text shared by any number of documents is at most one row of each partition here. A shard holds about
+    ``per_shard`` digests: when a batch may bring more, the index is spread over at least twice as many shards first.
+    Write the result to a new table to keep it.
     """
-    spark = batch.sparkSession
-    shards = index.select("shards").head() if index is not None else None
-    shards = shards[0] if shards else max(1, -(-batch.count() // per_shard))
-    state = index if index is not None else spark.createDataFrame([], INDEX)
-    return (state.groupBy("shard").cogroup(_sharded(batch, shards).groupBy("shard"))
+    state = empty = batch.sparkSession.createDataFrame([], INDEX)
+    stored, shards = 0, 0
+    if index is not None:
+        state = index
+        stored, shards = (n or 0 for n in index.agg(F.sum(F.octet_length("digests")), F.max("shards")).head())
+    needed = max(1, -(-(stored // 32 + batch.where("copies > 0").count()) // per_shard))
+    if needed > shards:
+        old, shards = shards, max(needed, 2 * shards)
+        if old:
+            state = _merged(empty, index_entries(index), shards)
+    return _merged(state, batch, shards)
+
+
+def _merged(index: DataFrame, batch: DataFrame, shards: int) -> DataFrame:
+    return (index.groupBy("shard").cogroup(_sharded(batch, shards).groupBy("shard"))
             .applyInPandas(_changed(shards), INDEX))
 
 

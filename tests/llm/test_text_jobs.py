@@ -67,6 +67,14 @@ def test_the_index_finds_copies_of_other_partitions(spark):
     assert [(r.keep_id, r.copies) for r in cuckoo_dedup.index_entries(cuckoo_dedup.update_index(None, counted)).collect()] == [(5, 6)]
 
 
+def test_a_growing_index_gets_more_shards(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", None, None, 0, "x") for i in range(60)], SCHEMA)
+    index = cuckoo_dedup.update_index(None, cuckoo_dedup.digest_counts(docs.where("doc_id < 10")), per_shard=10)
+    index = cuckoo_dedup.update_index(index, cuckoo_dedup.digest_counts(docs.where("doc_id >= 5")), per_shard=10).localCheckpoint()
+    assert index.count() > 3 and {r.shards for r in index.collect()} == {7}
+    assert sorted((r.keep_id, r.copies) for r in cuckoo_dedup.index_entries(index).collect()) == [(i, 2 if 5 <= i < 10 else 1) for i in range(60)]
+
+
 def test_sharding_moves_rows_only_into_the_new_shard(spark):
     rows = spark.range(3000).selectExpr("id as doc_id").union(spark.sql("select cast(null as long)"))
     placed = rows.select("doc_id", sharding.rendezvous_shard(rows["doc_id"], [1, 1, 2]).alias("shard"),
