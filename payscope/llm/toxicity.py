@@ -49,8 +49,8 @@ class Remembered(dict):
 class ToxicityModel:
     """Linear softmax over averaged subword embeddings, trained with Adagrad."""
 
-    def __init__(self, buckets: int = 1 << 17, dims: int = 8, passage: int = 32, seed: int = 7):
-        self.buckets, self.passage = buckets, passage
+    def __init__(self, buckets: int = 1 << 17, dims: int = 8, passage: int = 32, step: int = 8, seed: int = 7):
+        self.buckets, self.passage, self.step = buckets, passage, step
         self.random = np.random.default_rng(seed)
         self.vectors = self.random.normal(0, 0.1, (buckets, dims)).astype(np.float32)
         self.softmax = self.random.normal(0, 0.1, (dims, 2)).astype(np.float32)
@@ -98,9 +98,10 @@ class ToxicityModel:
         return np.log(share[1] / share[0])
 
     def _passages(self, worth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and mean weights of the text's passages; the last one reaches back to be as long as the others."""
+        """Starts and mean weights of the text's passages. They overlap, so words that stand close are in one together; the last
+        one reaches back to be as long as the others."""
         n, total = len(worth), np.concatenate(([0.0], np.cumsum(worth)))
-        starts = np.minimum(np.arange(0, n, self.passage), max(0, n - self.passage))
+        starts = np.minimum(np.arange(0, n, self.step), max(0, n - self.passage))
         size = min(n, self.passage)
         return starts, (total[starts + size] - total[starts]) / size
 

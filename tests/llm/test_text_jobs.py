@@ -255,6 +255,12 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert np.mean([a == b for a, b in known]) > 0.95 and np.mean([b for a, b in known if a]) > 0.8
 
 
+def test_passages_hold_neighbouring_words_together():
+    worth = np.zeros(100)
+    worth[28:36] = 1.0  # on both sides of the 32nd word
+    assert toxicity.ToxicityModel(buckets=8)._worst_mean(worth) == 8 / 32
+
+
 def test_line_hashes_count_the_bits_of_all_parts():
     lines = [b"ab", b"one two three", b"x" * 63, b"long " * 60]
     for length in (3, 8):
