@@ -89,11 +89,13 @@ def _compared(batches):
 
 def near_links(prints: DataFrame, most_compared: int = MOST_COMPARED) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct values of ``id`` within three bits, directly or through others."""
-    keyed = prints.select(F.explode(deletion_variants(F.col("id"))).alias("key"), "id")
-    shared = saved(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "variants")
-    compared = (keyed.join(shared.where(F.col("n") <= most_compared), "key").groupBy("key").agg(F.collect_list("id").alias("members"))
+    # Dealt by key once: counting, joining and listing all use this one shuffle.
+    keyed = prints.select(F.explode(deletion_variants(F.col("id"))).alias("key"), "id").repartition("key")
+    counts = keyed.groupBy("key").agg(F.count("id").alias("n")).where("n > 1")
+    shared = saved(keyed.join(counts, "key"), "shared-variants")
+    compared = (shared.where(F.col("n") <= most_compared).groupBy("key").agg(F.collect_list("id").alias("members"))
                 .select("members").mapInArrow(_compared, "a long, b long"))
-    crowded = saved(keyed.join(shared.where(F.col("n") > most_compared), "key").select("id").distinct(), "crowded")
+    crowded = saved(shared.where(F.col("n") > most_compared).select("id").distinct(), "crowded")
     first = crowded.select(F.explode(near_values(F.col("id"), 1)).alias("value"), "id").groupBy("value").agg(F.min("id").alias("a"))
     listed = crowded.select(F.explode(near_values(F.col("id"), BITS - 1)).alias("value"), F.col("id").alias("b")).join(first, "value").select("a", "b")
     return compared.union(listed).where("a != b").distinct()
