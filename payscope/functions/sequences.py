@@ -56,3 +56,27 @@ def next_in_order(df: DataFrame, key: str, order: Sequence[str], value: str, out
     return (local.join(stitch, [key, "_day"])
             .withColumn(out, F.coalesce(F.col(out), F.col("_next_day")))
             .drop("_day", "_next_day"))
+
+
+def latest_before(rows: DataFrame, marks: DataFrame, keys: Sequence[str], value: str, out: str = "latest") -> DataFrame:
+    """``rows`` with ``out``: a struct holding ``value`` of the latest of ``marks`` with the same ``keys`` whose
+    ``event_time`` is at or before the row's own, NULL if there is none. Of marks at one time the smallest value
+    counts, NULL last. A NULL key matches nothing.
+
+    Rows and marks stand in one time order, in which the last mark is carried forward within
+    each (key, UTC day); days are stitched together on a small table.
+    """
+    keys = list(keys)
+    known = marks.dropna(subset=keys).select(*keys, "event_time", F.struct(F.col(value).alias(value)).alias("_mark"))
+    times = (rows.select(*keys, "event_time", F.struct("*").alias("_row")).unionByName(known, allowMissingColumns=True)
+             .withColumn("_day", day_bucket("event_time")))
+    # Marks stand before rows of the same time, and the one that counts stands last among them.
+    order = ["event_time", F.col("_row").isNotNull(), F.col(f"_mark.{value}").desc_nulls_first()]
+    so_far = Window.partitionBy(*keys, "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = times.withColumn("_carried", F.last("_mark", ignorenulls=True).over(so_far))
+    newest = F.struct((-F.unix_micros("event_time")).alias("_order"), F.col(f"_mark.{value}").isNull().alias("_missing"), "_mark")
+    days = carried.groupBy(*keys, "_day").agg(F.min(F.when(F.col("_mark").isNotNull(), newest)).alias("_newest"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select(*keys, "_day", F.last("_newest._mark", ignorenulls=True).over(earlier).alias("_before"))
+    return (carried.where(F.col("_row").isNotNull()).join(before, [*keys, "_day"], "left")
+            .select("_row.*", F.coalesce("_carried", "_before").alias(out)))

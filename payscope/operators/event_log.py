@@ -74,35 +74,22 @@ def approx_daily_active_users(event_params: DataFrame, rsd: float = 0.01) -> Dat
 def user_sessions(event_params: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each user separated by more than ``gap_seconds`` of inactivity.
 
-    Sessions are first cut within each (user, UTC day) directly on the event rows (a
-    repeated time is a gap of zero), so a hot user's events spread over many tasks. A
-    small per-(user, day) table then decides whether a day's first session continues
-    the previous active day's last one, and a running sum over it turns each local
-    session number into the user's session number. The event log is shuffled twice:
-    once for the per-day cut and once for the per-session aggregate.
+    Time is cut into slices as long as the gap, so all events of a slice are in one session, and a
+    slice starts a new one only if its first event comes too long after the last event before it. That is decided on
+    a table with one row per user and active slice, which no user can fill, however many events a device
+    sends. The log itself is only aggregated: to one row per event, then to one per session.
     """
     gap = gap_seconds * 1_000_000
-    rows = (event_params
-            .select("user_id", "event_id", F.unix_micros("event_time").alias("_t"))
-            .withColumn("_day", F.floor(F.col("_t") / F.lit(86_400_000_000))))
-    in_day = Window.partitionBy("user_id", "_day").orderBy("_t")
-    local = (rows
-             .withColumn("_prev", F.lag("_t").over(in_day))
-             .withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap), 1)
-                         .otherwise(0))
-             .withColumn("_local", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0))))
-    days = (local.groupBy("user_id", "_day")
-            .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_local").alias("_n")))
-    by_day = Window.partitionBy("user_id").orderBy("_day")
-    continues = F.coalesce(((F.col("_first") - F.lag("_last").over(by_day)) <= gap).cast("int"), F.lit(0))
-    offsets = (days.withColumn("_joins", continues)
-               .withColumn("_offset", F.sum(F.col("_n") - F.col("_joins")).over(
-                   by_day.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n"))
-               .select("user_id", "_day", "_offset"))
-    numbered = local.join(offsets, ["user_id", "_day"]).withColumn("_session", F.col("_offset") + F.col("_local"))
-    return (numbered.groupBy("user_id", "_session")
-            .agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"),
-                 F.countDistinct("event_id").alias("events"))
+    micros = F.unix_micros("event_time")
+    events = (event_params.groupBy("user_id", F.floor(micros / F.lit(gap)).alias("_slice"), "event_id")
+              .agg(F.min(micros).alias("_first"), F.max(micros).alias("_last")))
+    slices = events.groupBy("user_id", "_slice").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    in_time = Window.partitionBy("user_id").orderBy("_slice")
+    pause = F.col("_first") - F.lag("_last").over(in_time)
+    started = F.when(pause.isNull() | (pause > gap), F.col("_first"))
+    sessions = slices.select("user_id", "_slice", F.last(started, ignorenulls=True).over(in_time).alias("_start"))
+    return (events.join(sessions, ["user_id", "_slice"]).groupBy("user_id", "_start")
+            .agg(F.max("_last").alias("_end"), F.countDistinct("event_id").alias("events"))
             .select("user_id",
                     F.timestamp_micros("_start").alias("session_start"),
                     F.timestamp_micros("_end").alias("session_end"),

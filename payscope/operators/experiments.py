@@ -9,12 +9,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F, Window
 
 from payscope.functions.expressions import (
-    MONEY, max_retention_day, money, on_or_after_date, utc_date, within_dates,
+    MONEY, max_retention_day, money, on_or_after_date, retention_day, utc_date, within_dates,
 )
+from payscope.functions.median import exact_median
 from payscope.functions.stats import chi_square_p_value, normal_p_value, t_p_value
-from payscope.operators.event_log import active_user_days
+from payscope.operators.event_log import active_user_days, user_sessions
 from payscope.operators.quality import unique_purchases
 from payscope.params import ReportParams
+from payscope.sources.sinks import materialize
 
 DAYS = 15  # retention days 0..14
 
@@ -264,6 +266,34 @@ def retention_by_arm(cohort: DataFrame, event_params: DataFrame, params: ReportP
             .select("ab_group", F.col("day").cast("int").alias("day"), "eligible_users", "retained_users", "rate"))
 
 
+def session_length_by_arm(cohort: DataFrame, event_params: DataFrame, params: ReportParams,
+                          gap_seconds: int = 1800) -> DataFrame:
+    """How much each experiment arm (NULL its own group) plays in its first ``n_days`` days: sessions per user, and
+    the exact median length of all sessions and of those with more than one moment.
+
+    Users count once per arm, once they are observed for long enough. Only their part of the log is cut into
+    sessions, and a session belongs to the UTC day on which it starts.
+    """
+    arm = F.coalesce(F.concat(F.lit("arm "), "ab_group"), F.lit("")).alias("_arm")
+    users = (cohort.where(max_retention_day(params.as_of) > params.n_days)
+             .select("experiment_id", "ab_group", arm, "user_id", "registration_date").distinct())
+    played = event_params.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    sessions = (user_sessions(played, gap_seconds).join(users, "user_id")
+                .where(retention_day("session_start").between(0, params.n_days - 1))
+                .select("experiment_id", "_arm", "user_id", "duration_seconds",
+                        F.when(F.col("session_end") > F.col("session_start"), F.col("duration_seconds")).alias("_measured")))
+    sessions = materialize(sessions)
+    keys = ["experiment_id", "_arm"]
+    totals = sessions.groupBy(*keys).agg(F.countDistinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("sessions"))
+    return (users.groupBy(*keys, "ab_group").agg(F.countDistinct("user_id").alias("users"))
+            .join(totals, keys, "left")
+            .join(exact_median(sessions, keys, "duration_seconds", "median_seconds"), keys, "left")
+            .join(exact_median(sessions, keys, "_measured", "median_measured_seconds"), keys, "left")
+            .fillna(0, subset=["active_users", "sessions"])
+            .select("experiment_id", "ab_group", "users", "active_users", "sessions", (F.col("sessions") / F.col("users")).alias("sessions_per_user"),
+                    "median_seconds", "median_measured_seconds"))
+
+
 def offer_price_points(sequence: DataFrame, params: ReportParams) -> DataFrame:
     """What each arm actually paid: per offer, arm and price, the distinct purchases
     and buyers within the fact horizon, and the price's share of that offer's

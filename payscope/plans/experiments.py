@@ -110,6 +110,12 @@ def retention_by_arm(spark: SparkSession, location: str, params: ReportParams =
     return X.retention_by_arm(C.experiment_cohort(t.users, t.assignments, params), t.event_params, params)
 
 
+def session_length_by_arm(spark: SparkSession, location: str, params: ReportParams = REPORT) -> DataFrame:
+    """Sessions per user and their median length in the first days of play, per arm."""
+    t = GameTables.load(spark, location)
+    return X.session_length_by_arm(C.experiment_cohort(t.users, t.assignments, params), t.event_params, params)
+
+
 def offer_price_points(spark: SparkSession, location: str, params: ReportParams = REPORT) -> DataFrame:
     """Prices paid per offer and arm within the fact horizon."""
     t = GameTables.load(spark, location)

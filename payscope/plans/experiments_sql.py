@@ -5,6 +5,7 @@ statement here, since DuckDB has no such functions; their tests compute the
 statistics independently instead.
 """
 
+from payscope.plans.event_log_sql import USER_SESSIONS
 from payscope.plans.offer_report_sql import BUCKETED_CTE, COHORT_CTE, FACTS_CTE, SEQUENCE_CTE
 
 FIRST_PAYMENT_CONVERSION = "WITH " + FACTS_CTE + """,
@@ -252,3 +253,18 @@ rows AS (
 SELECT offer_id, ab_group, usd_value, count(DISTINCT purchase_id) AS purchases, count(DISTINCT user_id) AS buyers,
        count(DISTINCT purchase_id) / sum(count(DISTINCT purchase_id)) OVER (PARTITION BY offer_id, ab_group) AS share
 FROM rows GROUP BY offer_id, ab_group, usd_value"""
+
+SESSION_LENGTH_BY_ARM = "WITH " + COHORT_CTE + f""",
+users AS (SELECT DISTINCT experiment_id, ab_group, user_id, registration_date FROM cohort
+          WHERE date_diff('day', registration_date, DATE '2024-08-21') - 1 > 7),
+sessions AS ({USER_SESSIONS}),
+early AS (
+    SELECT u.experiment_id, u.ab_group, s.* FROM users u JOIN sessions s ON s.user_id = u.user_id
+    WHERE date_diff('day', u.registration_date, CAST(timezone('UTC', s.session_start) AS DATE)) BETWEEN 0 AND 6
+),
+arms AS (SELECT experiment_id, ab_group, count(DISTINCT user_id) AS users FROM users GROUP BY ALL)
+SELECT a.experiment_id, a.ab_group, a.users, count(DISTINCT e.user_id) AS active_users, count(e.user_id) AS sessions,
+       count(e.user_id) / a.users AS sessions_per_user, median(e.duration_seconds) AS median_seconds,
+       median(e.duration_seconds) FILTER (e.session_end > e.session_start) AS median_measured_seconds
+FROM arms a LEFT JOIN early e ON e.experiment_id = a.experiment_id AND e.ab_group IS NOT DISTINCT FROM a.ab_group
+GROUP BY a.experiment_id, a.ab_group, a.users"""

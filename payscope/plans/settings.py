@@ -38,3 +38,6 @@ TIMELINE = TimelineParams(as_of=dt.date(2024, 8, 20), days_back=1, events="")
 # Backfill range for report trend charts: cohort start to the report date.
 BACKFILL_FIRST = dt.date(2024, 6, 7)
 BACKFILL_LAST = dt.date(2024, 8, 21)
+
+# Offers are recommended from what happened before this time.
+RECOMMENDED_FROM = dt.datetime(2024, 7, 16, tzinfo=dt.timezone.utc)

@@ -78,6 +78,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def rename_folder(spark: SparkSession, written: str, target: str) -> None:
+    """Move a folder that this run wrote to ``target``, which must not exist yet: readers
+    find all of its tables there or none."""
+    jvm = spark.sparkContext._jvm
+    source, path = (jvm.org.apache.hadoop.fs.Path(p) for p in (written, target))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) or not fs.rename(source, path):
+        raise FileExistsError(f"can't publish to {target}: it exists or can't be written")
+
+
 def write_version(df: DataFrame, table: str, partition_col: str) -> str:
     """Append ``df`` as a new version of the partitions it holds.
 
