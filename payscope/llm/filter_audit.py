@@ -77,7 +77,7 @@ def range_starts(texts: DataFrame, ranges: int) -> list[bytes]:
     range_bytes = (sampled.agg(F.sum("size")).head()[0] or 0) / ranges
 
     def starts(batches):
-        before, taken = b"", 0
+        before, taken = b"", range_bytes / 2  # the range that goes on from the previous task ended anywhere
         for batch in batches:
             found = []
             for start, size in zip(batch.column("start").to_pylist(), batch.column("size").to_pylist(), strict=True):
