@@ -1,186 +1,110 @@
-"""Keeping derived tables current as daily arrival batches land, without full rebuilds.
+"""Keeping derived tables current as rows arrive, without full rebuilds.
 
-Both jobs treat one UTC date of ``received_time`` as one batch, write each batch's
-contribution once (a committed batch is skipped when a run is repeated or resumed),
-and read the current table as the merge of what was written.
+Both jobs keep a record of what they have applied: how many rows, and a sum of the rows' hashes. Whatever
+has another record now is applied anew, so rows that arrive late for a day that was done already are
+not missed, and a repeated or resumed run finds nothing to do.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from payscope.functions.expressions import utc_date
+from payscope.functions.expressions import utc_date, utc_midnight
 from payscope.operators.cohort import experiment_cohort
-from payscope.operators.facts import FACT_COLUMNS, offer_facts
+from payscope.operators.facts import FACT_COLUMNS, filter_events_since, filter_offer_shows, offer_facts
 from payscope.operators.quality import DELIVERY_ORDER, PURCHASE_COLUMNS
 from payscope.params import ReportParams
+from payscope.sources.sinks import materialize, read_latest, write_version
 from payscope.streaming.common import BatchLog
 
 KEEP_ORDER = DELIVERY_ORDER + ["user_id"]
 
 
-def arrival_dates(purchases: DataFrame) -> list[dt.date]:
-    """The batch dates present in the input: one per UTC arrival date (a short list)."""
-    rows = purchases.select(utc_date("received_time").alias("d")).distinct().orderBy("d").collect()
-    return [r.d for r in rows]
+def content(columns: list[str]) -> Column:
+    """Number and sum of hashes of a group's rows: equal for equal rows in any order, repeats included."""
+    hashes = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    return F.concat_ws(":", F.count(F.lit(1)).cast("string"), hashes.cast("string"))
 
 
-def _fold(parts: DataFrame) -> DataFrame:
-    """Fold per-key rows ``(purchase_id, first, copies, last_received_time)``: a key
-    keeps the row it was inserted with (the oldest batch's first row is the smallest),
-    copies add up and the latest arrival wins."""
-    return (parts.groupBy("purchase_id")
-            .agg(F.min("first").alias("first"), F.sum("copies").alias("copies"),
-                 F.max("last_received_time").alias("last_received_time")))
+def merge_purchase_batches(purchases: DataFrame, target: str) -> DataFrame:
+    """Merge every new or changed arrival date of ``purchases`` into the keyed table at ``target`` and return its rows.
 
-
-def _flatten(folded: DataFrame) -> DataFrame:
-    return folded.select("purchase_id", *[F.col(f"first.{c}").alias(c) for c in PURCHASE_COLUMNS[1:]],
-                         "copies", "last_received_time")
-
-
-STATE_COLUMNS = ["purchase_id", "first", "copies", "last_received_time"]
-
-
-class DeltaLog(BatchLog):
-    """Deltas of many arrival dates, written together under ``<root>/batch_id=<date>``."""
-
-    def has_data(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-    def read(self, before: int | None = None, upto: int | None = None) -> DataFrame | None:
-        return self.spark.read.option("basePath", self.root).parquet(self.root) if self.has_data() else None
-
-
-class MergedPurchases:
-    """A purchases table keyed by purchase_id, kept as committed per-batch deltas plus
-    occasional base snapshots (``base/upto=<batch>``) that fold all earlier deltas.
-    Reading folds the newest base with the deltas after it; nothing is deleted."""
-
-    def __init__(self, spark, root: str):
-        self.spark = spark
-        self.deltas = DeltaLog(spark, f"{root}/deltas")
-        self.bases = BatchLog(spark, f"{root}/base")
-
-    def merged_batches(self) -> set[int]:
-        if not self.deltas.has_data():
-            return set()
-        return {r.batch_id for r in self.deltas.read().select("batch_id").distinct().collect()}
-
-    def _base(self) -> tuple[int | None, DataFrame | None]:
-        if not self.bases.has_data():
-            return None, None
-        upto = self.bases.read().agg(F.max("batch_id")).collect()[0][0]
-        return upto, self.bases.read().where(F.col("batch_id") == upto).select(*STATE_COLUMNS)
-
-    def state(self) -> tuple[int, DataFrame | None]:
-        """Folded per-key state and how many deltas were folded in after the base."""
-        upto, base = self._base()
-        deltas = self.deltas.read() if self.deltas.has_data() else None
-        if deltas is not None and upto is not None:
-            deltas = deltas.where(F.col("batch_id") > upto)
-        pending = 0 if deltas is None else deltas.select("batch_id").distinct().count()
-        parts = [p.select(*STATE_COLUMNS) for p in (base, deltas) if p is not None]
-        if not parts:
-            return 0, None
-        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return pending, _fold(union)
-
-    def compact(self, folded: DataFrame, upto: int) -> None:
-        self.bases.append(folded, upto)
-
-
-def merge_purchase_batches(purchases: DataFrame, target: str, compact_every: int = 30) -> DataFrame:
-    """Merge every not-yet-merged arrival date of ``purchases`` into the keyed target
-    at ``target`` and return the target's rows.
-
-    Batches already merged are skipped, so reruns and resumed runs change nothing. The
-    missing batches are written in one job, partitioned by batch date, and become
-    visible together when it commits. Once ``compact_every`` deltas have piled up
-    after the last base snapshot, a new snapshot is written so later reads stay short.
+    Each UTC date of ``received_time`` is a batch. Its purchases are written once, one row per purchase_id, and again
+    if the date's rows change. The table's current rows are the merge of all dates: a purchase keeps the row
+    it was first received with, copies add up and the latest arrival wins. A date is recorded as applied after
+    its rows are written, so a run that stops in between is made up for by the next one.
     """
-    table = MergedPurchases(purchases.sparkSession, target)
-    done = table.merged_batches()
-    todo = [d for d in arrival_dates(purchases) if _batch_id(d) not in done]
-    if todo:
-        rows = purchases.withColumn("batch_id", F.date_format(utc_date("received_time"), "yyyyMMdd").cast("int"))
-        rows = rows.where(F.col("batch_id").isin([_batch_id(d) for d in todo]))
-        deltas = rows.groupBy("batch_id", "purchase_id").agg(
-            F.min(F.struct(*KEEP_ORDER)).alias("first"), F.count(F.lit(1)).alias("copies"),
-            F.max("received_time").alias("last_received_time"))
-        (deltas.repartitionByRange("batch_id", "purchase_id")
-         .write.mode("append").partitionBy("batch_id").parquet(table.deltas.root))
-    pending, folded = table.state()
-    if folded is None:
-        return purchases.sparkSession.createDataFrame([], _flatten_schema(purchases))
-    if pending >= compact_every:
-        table.compact(folded, max(table.merged_batches()))
-        _, folded = table.state()
-    return _flatten(folded)
-
-
-def _flatten_schema(purchases: DataFrame) -> str:
-    return ("purchase_id bigint, user_id bigint, offer_id string, usd_value double, event_time timestamp, "
-            "received_time timestamp, store string, copies bigint, last_received_time timestamp")
+    spark = purchases.sparkSession
+    dated = purchases.withColumn("received_date", utc_date("received_time"))
+    now = materialize(dated.groupBy("received_date").agg(content(PURCHASE_COLUMNS).alias("content")))
+    applied = read_latest(spark, f"{target}/applied", "received_date", "content string, received_date date")
+    changed = now if applied is None else now.join(applied, ["received_date", "content"], "left_anti")
+    dates = [row.received_date for row in changed.select("received_date").collect()]
+    if dates:
+        deltas = (dated.where(F.col("received_date").isin(dates)).groupBy("received_date", "purchase_id")
+                  .agg(F.min(F.struct(*KEEP_ORDER)).alias("first"), F.count(F.lit(1)).alias("copies"),
+                       F.max("received_time").alias("last_received_time")))
+        write_version(deltas.repartitionByRange("received_date", "purchase_id"), f"{target}/purchases", "received_date")
+        write_version(now.where(F.col("received_date").isin(dates)).coalesce(1), f"{target}/applied", "received_date")
+    stored = read_latest(spark, f"{target}/purchases", "received_date")
+    if stored is None:  # nothing ever arrived
+        return purchases.limit(0).select("*", F.lit(0).cast("bigint").alias("copies"), F.col("received_time").alias("last_received_time"))
+    merged = stored.groupBy("purchase_id").agg(
+        F.min("first").alias("first"), F.sum("copies").alias("copies"), F.max("last_received_time").alias("last_received_time"))
+    return merged.select("purchase_id", *[F.col(f"first.{c}").alias(c) for c in PURCHASE_COLUMNS[1:]], "copies", "last_received_time")
 
 
 def incremental_offer_facts(users: DataFrame, assignments: DataFrame, purchases: DataFrame,
                             offer_events: DataFrame, params: ReportParams, store: str,
                             through: dt.date | None = None) -> DataFrame:
-    """Apply the arrival dates after the last applied batch (up to ``through``) to the
-    facts stored at ``store`` and return the stored facts.
-
-    Only cohort users with a purchase in those batches are recomputed, from every
-    purchase received up to the last of them, and stored as their newest version
-    under that batch's id -- which also records it as the last batch applied. The
-    write commits at once, so the stored facts always equal the facts over the
-    purchases received up to some batch; a stopped run leaves the previous state
-    and the next run resumes from the following batch.
+    """Bring the facts stored at ``store`` up to date with everything received (up to the day ``through``) and return them.
+
+    Only users whose purchases, shows or cohort rows changed since they were last computed are computed
+    anew. Their facts are written together with a record of what they were made from, as the next
+    batch, which counts once it is complete: a stopped run leaves the earlier state. The report date isn't stored, so another one needs no rebuild.
     """
     log = BatchLog(purchases.sparkSession, store)
-    applied = _last_applied(log)
-    dates = [d for d in arrival_dates(purchases) if (applied is None or _batch_id(d) > applied)
-             and (through is None or d <= through)]
-    if dates:
-        first, last = dates[0], dates[-1]
-        so_far = purchases.where(F.col("received_time") < _midnight_after(last))
-        cohort_users = experiment_cohort(users, assignments, params).select("user_id").distinct()
-        touched = (so_far.where(F.col("received_time") >= _midnight_after(first - dt.timedelta(days=1)))
-                   .select("user_id").distinct().join(cohort_users, "user_id", "left_semi"))
-        facts = offer_facts(_only(users, touched), assignments, _only(so_far, touched),
-                            _only(offer_events, touched), params)
-        log.append(facts, _batch_id(last))
-    return current_facts(log)
-
-
-def _batch_id(day: dt.date) -> int:
-    return int(day.strftime("%Y%m%d"))
-
-
-def _midnight_after(day: dt.date):
-    return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1))
-
-
-def _last_applied(log: BatchLog) -> int | None:
-    if not log.has_data():
+    if through is not None:
+        purchases = purchases.where(F.col("received_time") < utc_midnight(through + dt.timedelta(days=1)))
+    now = _contents(users, assignments, purchases, offer_events, params)
+    stored = _newest(log)
+    if stored is not None:
+        before = stored.where(F.col("content").isNotNull()).select("user_id", F.col("content").alias("_before"))
+        # Users who have left the cohort get an empty record, without facts.
+        now = (now.join(before, "user_id", "full").select("user_id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("content", "_before")])
+               .where(F.col("content") != F.col("_before")).drop("_before"))
+    changed = materialize(now)
+    if stored is None or not changed.isEmpty():
+        only = [table.join(changed.select("user_id"), "user_id", "left_semi") for table in (users, purchases, offer_events)]
+        facts = offer_facts(only[0], assignments, only[1], only[2], params)
+        log.append(facts.drop("max_retention_day").unionByName(changed, allowMissingColumns=True), _next_batch(log))
+        stored = _newest(log)
+    registered = F.date_sub(utc_date("event_time"), F.col("retention_day"))
+    return (stored.where(F.col("content").isNull())
+            .withColumn("max_retention_day", F.datediff(F.lit(params.as_of), registered) - 1).select(*FACT_COLUMNS))
+
+
+def _contents(users: DataFrame, assignments: DataFrame, purchases: DataFrame, offer_events: DataFrame, params: ReportParams) -> DataFrame:
+    """``user_id`` and ``content``, the record of all rows behind the facts of each buyer in the cohort."""
+    bought = filter_events_since(purchases, params.events_since).groupBy("user_id").agg(content(PURCHASE_COLUMNS).alias("_purchases"))
+    cohort = experiment_cohort(users, assignments, params)
+    buyers = materialize(cohort.groupBy("user_id").agg(content(cohort.columns).alias("_cohort")).join(bought, "user_id"))
+    shown = (filter_events_since(filter_offer_shows(offer_events, params.show_event), params.events_since)
+             .join(buyers.select("user_id"), "user_id", "left_semi").groupBy("user_id").agg(content(["offer_id", "event_time"]).alias("_shows")))
+    return buyers.join(shown, "user_id", "left").select("user_id", F.concat_ws(" ", "_cohort", "_purchases", "_shows").alias("content"))
+
+
+def _newest(log: BatchLog) -> DataFrame | None:
+    """Each user's facts and record from the newest batch that has the user."""
+    rows = log.read()
+    if rows is None:
         return None
-    row = log.read().agg(F.max("batch_id").alias("m")).collect()[0]
-    return row.m
+    newest = rows.where(F.col("content").isNotNull()).groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["user_id", "batch_id"], "left_semi")
 
 
-def _only(df: DataFrame, users: DataFrame) -> DataFrame:
-    """Rows of the given users only (a semi-join, broadcast when the set is small)."""
-    return df.join(users, "user_id", "left_semi")
-
-
-def current_facts(log: BatchLog) -> DataFrame | None:
-    """Stored facts: each user's rows from the newest batch that recomputed them."""
+def _next_batch(log: BatchLog) -> int:
     rows = log.read()
-    if rows is None:
-        return None
-    newest = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, ["user_id", "batch_id"], "left_semi").select(*FACT_COLUMNS)
+    return 0 if rows is None else (rows.agg(F.max("batch_id")).head()[0] or 0) + 1

@@ -19,6 +19,7 @@ def merge_purchase_batches(spark: SparkSession, location: str, target: str | Non
 
 def incremental_offer_facts(spark: SparkSession, location: str, params: ReportParams = REPORT,
                             store: str | None = None) -> DataFrame:
-    store = store or f"{stable_dir(spark, 'incremental_offer_facts', location, repr(params))}/facts"
+    # The same store serves every report date.
+    store = store or f"{stable_dir(spark, 'incremental_offer_facts', location, repr(params.with_(as_of=params.cohort_end)))}/facts"
     t = GameTables.load(spark, location)
     return I.incremental_offer_facts(t.users, t.assignments, t.purchases, t.offer_events, params, store)
