@@ -18,13 +18,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from payscope.llm.common import ids_and_texts, read_table, saved
-from payscope.llm.linking import link, repeated_keys
+from payscope.llm.linking import link
 
 LEVEL_GROWTH = 1.4  # ratio of the set sizes that share one number of pieces
 MOST_SMALL = 64  # no set of this size lists subsets, however few it has to
+PARITIES = 512
 COMPARISON_COST = 8  # what one piece costs, in subsets: it also brings pairs that must be compared
 
 
@@ -115,20 +116,31 @@ class SetKeys:
         return np.unique(np.concatenate(keys)) if keys else shingles[:0]
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of ``PARITIES`` ranges of hashes: whether an odd number of shingles falls there.
+
+    Each shingle that only one of two sets has changes one bit, so the bits that differ never outnumber these shingles.
+    """
+    counts = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _described(length: int, percent: int):
     def describe(batches):
         set_keys = SetKeys(percent)
         for batch in batches:
-            sizes, prints, keys = [], [], []
+            sizes, prints, keys, marks = [], [], [], [np.empty(0, np.int64)]
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 shingles = shingle_set(text, length)
                 sizes.append(len(shingles))
                 prints.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 keys.append(set_keys(shingles).view(np.int64))
+                marks.append(parities(shingles))
             offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.empty(0, np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), lists],
-                                             ["doc_id", "n_shingles", "print", "keys"])
+            bits = pa.ListArray.from_arrays(np.arange(0, PARITIES // 64 * len(sizes) + 1, PARITIES // 64, np.int32), np.concatenate(marks))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), lists, bits],
+                                             ["doc_id", "n_shingles", "print", "keys", "parities"])
 
     return describe
 
@@ -161,7 +173,7 @@ def jaccard_components(documents: DataFrame, shingle: int = 5, percent: int = 80
     their links; rows without an id are returned without a component.
     """
     docs = ids_and_texts(documents)
-    described = saved(docs.mapInArrow(_described(shingle, percent), "doc_id long, n_shingles long, print binary, keys array<long>"), "sets")
+    described = saved(docs.mapInArrow(_described(shingle, percent), "doc_id long, n_shingles long, print binary, keys array<long>, parities array<long>"), "sets")
     filled = described.where("n_shingles > 0 and doc_id is not null")
     same = saved(filled.groupBy("print").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-sets")
     keyed = (filled.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
@@ -170,7 +182,13 @@ def jaccard_components(documents: DataFrame, shingle: int = 5, percent: int = 80
     def content(ids: DataFrame) -> DataFrame:
         return docs.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").mapInArrow(_sets(shingle), "id long, body binary")
 
-    near = link(repeated_keys(keyed), content, similar_sets(percent))
+    def possible(a: Column, b: Column) -> Column:
+        """No similar pair fails this: the bits that differ are at most the shingles that only one of them has."""
+        differ = sum(F.bit_count(a["parities"][i].bitwiseXOR(b["parities"][i])) for i in range(PARITIES // 64))
+        return (100 + percent) * differ <= (100 - percent) * (a["n_shingles"] + b["n_shingles"])
+
+    marks = filled.select(F.col("doc_id").alias("id"), F.struct("n_shingles", "parities").alias("mark")).dropDuplicates(["id"])
+    near = link(keyed, content, similar_sets(percent), marks, possible)
     copies = (filled.join(same.where("copies > 1"), "print").where("doc_id != first")
               .select("doc_id", "first"))
     groups = (copies.join(near.withColumnRenamed("id", "first"), "first", "left")

@@ -37,57 +37,60 @@ def connected(edges: DataFrame) -> DataFrame:
     return labels.join(smallest, "root").select("id", "component")
 
 
-def repeated_keys(keyed: DataFrame) -> DataFrame:
-    """The rows, with ``key`` and ``id``, of keys that several ids have, with the id's ``place`` among them, from 1."""
-    by = Window.partitionBy("key").orderBy("id")
-    numbered = keyed.select("*", F.row_number().over(by).alias("place"), F.lead("id").over(by).alias("next"))
-    return numbered.where("place > 1 or next is not null").drop("next")
+SCOUTING_ROUNDS = 3
 
 
-def link(members: DataFrame, content: Callable[[DataFrame], DataFrame], similar: Callable[[bytes, bytes], bool],
-         near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+def link(keyed: DataFrame, content: Callable[[DataFrame], DataFrame], similar: Callable[[bytes, bytes], bool],
+         marks: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
     """Components, as ``connected`` returns them, of the ids that share a key and are similar.
 
-    ``members`` is what ``repeated_keys`` returns, ``content(ids)`` gives ``id`` and ``body`` for those ids.
-    With ``near``, a condition on the column ``mark`` of two members, only pairs that meet it are compared.
-    To begin with, each id is compared with one other, the smallest that is first of one of its keys.
-    Then a key's first id is compared with all its others. In a group of near copies that
-    connects all of them, and the key is done. Keys whose later ids are still apart go on
-    with the next 4, 16, 64, ... ids, and only pairs in different components are compared. So
-    every pair is compared or connected, but pairs within a linked group are never listed.
+    ``keyed`` has ``key`` and ``id``, ``content(ids)`` gives ``id`` and ``body`` for those ids, and ``marks`` has a small
+    ``mark`` of every ``id``. Bodies are only compared if the marks of a pair are ``near``.
+
+    Linked ids are one component from then on, and only ids of different components are compared. In the first
+    rounds each id is compared with a single other one, found by minima over its keys, which connects most
+    of any group of near copies. For the keys whose ids are still apart after that, the first id is compared with all
+    others of other components, then the next 16, 256, ... ids. So every pair is compared or connected, but
+    pairs within a linked group are never listed.
     """
-    members = saved(members, "members")
-    bodies = saved(content(members.select("id").distinct()), "bodies")
-    links, done, more, begun = None, 0, 1, False
-    mark = ["mark"] if near else []
-    labelled = members.withColumn("component", F.col("id"))
-    while True:
-        leaders = labelled.where(F.col("place").between(done + 1, done + more))
-        pairs = (leaders.select("key", F.col("id").alias("a"), F.col("place").alias("at"), F.col("component").alias("of"),
-                                *[F.col(c).alias("mark_a") for c in mark])
-                 .join(labelled, "key").where("place > at and component != of"))
-        if near:
-            pairs = pairs.where(near(F.col("mark_a"), F.col("mark")))
-        pairs = pairs.select("a", F.col("id").alias("b")).distinct()
-        if not begun:
-            pairs = pairs.groupBy("b").agg(F.min("a").alias("a"))
-        found = (pairs.join(bodies.select(F.col("id").alias("b"), F.col("body").alias("body_b")), "b")
-                 .join(bodies.select(F.col("id").alias("a"), F.col("body").alias("body_a")), "a")
-                 .select("a", "b", "body_a", "body_b").mapInArrow(_verified(similar), "a long, b long"))
-        found = saved(found, "links")
-        links = found if links is None else links.union(found)
-        components = saved(connected(links), "components")
-        if begun:
-            done, more = done + more, 4 * more
-        begun = True
-        open_keys = (members.where(F.col("place") > done).join(components, "id", "left")
-                     .select("key", F.coalesce("component", "id").alias("component"))
-                     .groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low != high").select("key"))
-        members = saved(members.join(open_keys, "key", "left_semi"), "members")
-        if members.isEmpty():
-            return components
-        labelled = members.join(components, "id", "left").select("key", "id", "place", *mark, F.coalesce("component", "id").alias("component"))
+    keyed = keyed.select("key", "id").repartition("key")  # counting and joining use this one shuffle
+    counts = keyed.groupBy("key").agg(F.count("id").alias("n")).where("n > 1")
+    members = saved(keyed.join(counts, "key").select("key", "id", F.col("id").alias("component")), "members")
+    labels = saved(members.select("id", "component").distinct(), "labels")
+    bodies = saved(content(labels.select("id")), "bodies")
+
+    def apart(members: DataFrame) -> DataFrame:
+        """The members of keys whose ids are in different components."""
+        ends = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return saved(members.join(ends.where("low != high").select("key"), "key", "left_semi"), "members")
+
+    def connect(pairs: DataFrame, members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Compares pairs, structs ``a`` and ``b``, and brings the components up to date."""
+        found = (pairs.join(bodies.select(F.col("id").alias("_a"), F.col("body").alias("body_a")), F.col("a.id") == F.col("_a"))
+                 .join(bodies.select(F.col("id").alias("_b"), F.col("body").alias("body_b")), F.col("b.id") == F.col("_b"))
+                 .select(F.col("a.component").alias("a"), F.col("b.component").alias("b"), "body_a", "body_b").mapInArrow(_verified(similar), "a long, b long"))
+        moved = saved(connected(found.distinct()).select(F.col("id").alias("component"), F.col("component").alias("to")), "moved")
+        members, labels = (rows.join(moved, "component", "left").withColumn("component", F.coalesce("to", "component")).drop("to") for rows in (members, labels))
+        return apart(members), saved(labels, "labels")
+
+    one = F.struct("component", "id")
+    for turn in range(SCOUTING_ROUNDS):
+        order = F.struct(F.xxhash64("component", F.lit(turn)).alias("order"), one.alias("one"))
+        ends = members.groupBy("key").agg(F.min(order)["one"].alias("low"), F.max(order)["one"].alias("high"))
+        met = members.join(ends, "key").select(one.alias("a"), F.when(F.col("component") == F.col("low.component"), F.col("high")).otherwise(F.col("low")).alias("b"))
+        met = (met.where("a.component != b.component").groupBy("a")
+               .agg(F.min(F.struct(F.xxhash64("b.id", F.lit(turn)).alias("order"), "b"))["b"].alias("b")))
+        members, labels = connect(met, members, labels)
+
+    place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    members, more = saved(members.join(marks, "id").withColumn("place", place), "members"), 1
+    while not members.isEmpty():
+        leaders, others = (members.select("key", F.struct("component", "id", "mark", "place").alias(side)) for side in "ab")
+        pairs = leaders.where(F.col("a.place") <= more).join(others, "key").where(
+            F.expr("b.place > a.place and a.component != b.component") & near(F.col("a.mark"), F.col("b.mark")))
+        members, labels = connect(pairs.select("a", "b").dropDuplicates(["a", "b"]), members, labels)
+        members, more = apart(members.where(F.col("place") > more).withColumn("place", F.col("place") - more)), 16 * more
+    return labels
 
 
 def _verified(similar):
