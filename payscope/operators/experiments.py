@@ -294,6 +294,29 @@ def session_length_by_arm(cohort: DataFrame, event_params: DataFrame, params: Re
                     "median_seconds", "median_measured_seconds"))
 
 
+TOTALS_BY = ["offer_id", "platform", "tier", "ab_group"]
+
+
+def offer_totals(cohort: DataFrame, purchases: DataFrame, params: ReportParams) -> DataFrame:
+    """Purchases, buyers and revenue of the cohort within the report's horizon, for every combination of offer, platform,
+    tier and arm, and for every subset of these columns, all from one pass.
+
+    ``grouped_by`` names the subset; in it NULL is a group of its own. A buyer in two arms has each purchase in both,
+    and once wherever arms aren't told apart.
+    """
+    members = cohort.select("user_id", "platform", "tier", "registration_date", "ab_group").distinct()
+    members = members.withColumn("_once", F.row_number().over(Window.partitionBy("user_id").orderBy("ab_group")) == 1)
+    bought = (unique_purchases(purchases).select("user_id", "offer_id", "usd_value", "event_time").join(members, "user_id")
+              .where(retention_day("event_time").between(0, params.horizon)))
+    by_arm, once = (F.struct(F.count(F.when(kept, 1)).alias("purchases"), F.sum(F.when(kept, money("usd_value"))).alias("revenue"))
+                    for kept in (F.lit(True), F.col("_once")))
+    totals = bought.cube(*TOTALS_BY).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in TOTALS_BY]).alias("grouped_by"),
+        F.when(F.grouping("ab_group") == 0, by_arm).otherwise(once).alias("_sums"), F.countDistinct("user_id").alias("buyers"))
+    return (totals.where(F.col("buyers") > 0)
+            .select("grouped_by", *TOTALS_BY, "_sums.purchases", "buyers", F.coalesce("_sums.revenue", F.lit(0)).cast("double").alias("revenue")))
+
+
 def offer_price_points(sequence: DataFrame, params: ReportParams) -> DataFrame:
     """What each arm actually paid: per offer, arm and price, the distinct purchases
     and buyers within the fact horizon, and the price's share of that offer's

@@ -116,6 +116,12 @@ def session_length_by_arm(spark: SparkSession, location: str, params: ReportPara
     return X.session_length_by_arm(C.experiment_cohort(t.users, t.assignments, params), t.event_params, params)
 
 
+def offer_totals(spark: SparkSession, location: str, params: ReportParams = REPORT) -> DataFrame:
+    """Purchases, buyers and revenue with every subtotal by offer, platform, tier and arm."""
+    t = GameTables.load(spark, location)
+    return X.offer_totals(C.experiment_cohort(t.users, t.assignments, params), t.purchases, params)
+
+
 def offer_price_points(spark: SparkSession, location: str, params: ReportParams = REPORT) -> DataFrame:
     """Prices paid per offer and arm within the fact horizon."""
     t = GameTables.load(spark, location)

@@ -5,6 +5,7 @@ statement here, since DuckDB has no such functions; their tests compute the
 statistics independently instead.
 """
 
+from payscope.plans.data_quality_sql import DEDUP_PURCHASES
 from payscope.plans.event_log_sql import USER_SESSIONS
 from payscope.plans.offer_report_sql import BUCKETED_CTE, COHORT_CTE, FACTS_CTE, SEQUENCE_CTE
 
@@ -268,3 +269,23 @@ SELECT a.experiment_id, a.ab_group, a.users, count(DISTINCT e.user_id) AS active
        median(e.duration_seconds) FILTER (e.session_end > e.session_start) AS median_measured_seconds
 FROM arms a LEFT JOIN early e ON e.experiment_id = a.experiment_id AND e.ab_group IS NOT DISTINCT FROM a.ab_group
 GROUP BY a.experiment_id, a.ab_group, a.users"""
+
+OFFER_TOTALS = "WITH " + COHORT_CTE + f""",
+members AS (SELECT DISTINCT user_id, platform, tier, registration_date, ab_group FROM cohort),
+bought AS (
+    SELECT purchase_id, b.user_id, b.offer_id, m.platform, m.tier, m.ab_group, CASE WHEN isnan(b.usd_value) THEN NULL ELSE b.usd_value END AS usd_value
+    FROM ({DEDUP_PURCHASES}) b JOIN members m ON m.user_id = b.user_id
+    WHERE date_diff('day', m.registration_date, CAST(timezone('UTC', b.event_time) AS DATE)) BETWEEN 0 AND 14
+),
+once AS (SELECT DISTINCT ON (purchase_id) * FROM bought),
+totals AS (
+    SELECT offer_id, platform, tier, ab_group, grouping(offer_id, platform, tier) * 2 AS g, count(*) AS purchases,
+           count(DISTINCT user_id) AS buyers, coalesce(sum(usd_value), 0) AS revenue
+    FROM bought GROUP BY ab_group, CUBE (offer_id, platform, tier)
+    UNION ALL
+    SELECT offer_id, platform, tier, NULL, grouping(offer_id, platform, tier) * 2 + 1, count(*), count(DISTINCT user_id), coalesce(sum(usd_value), 0)
+    FROM once GROUP BY CUBE (offer_id, platform, tier)
+)
+SELECT concat_ws(',', CASE WHEN g & 8 = 0 THEN 'offer_id' END, CASE WHEN g & 4 = 0 THEN 'platform' END, CASE WHEN g & 2 = 0 THEN 'tier' END,
+                 CASE WHEN g & 1 = 0 THEN 'ab_group' END) AS grouped_by, offer_id, platform, tier, ab_group, purchases, buyers, revenue
+FROM totals WHERE purchases > 0"""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payscope.operators import attribution as A, players as P, recommendations as RC
+from payscope.operators import attribution as A, paths as PT, players as P, recommendations as RC
 from payscope.plans.settings import RECOMMENDED_FROM, REPORT
 from payscope.sources.sinks import run_dir, write_table
 from payscope.sources.tables import GameTables, load_table
@@ -42,3 +42,9 @@ def revenue_by_placement(spark: SparkSession, location: str, show_event: str = R
     """What each pop-up placement earns."""
     t = GameTables.load(spark, location)
     return A.revenue_by_placement(t.purchases, t.offer_events, show_event)
+
+
+def paths_to_first_payment(spark: SparkSession, location: str, min_share: float = 0.1) -> DataFrame:
+    """Event sequences that at least ``min_share`` of all payers went through before they first paid."""
+    t = GameTables.load(spark, location)
+    return PT.paths_to_first_payment(t.users, t.purchases, t.offer_events, t.event_params, min_share)

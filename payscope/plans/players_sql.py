@@ -69,3 +69,21 @@ _PARSED = r"CASE WHEN regexp_full_match(trim(t.user_id, ' '), '[0-9]{1,19}') THE
 ERASE_PLAYERS = " UNION ALL ".join(
     _ERASED.format(name, _PARSED if name == "ab_assignments" else "t.user_id")
     for name in ("app_users", "ab_assignments", "iap_purchases", "offer_events", "event_params"))
+
+_STEPS = ",\n".join(f"""
+p{n} AS (SELECT user_id, {', '.join(f'step_{i}' for i in range(1, n))}, event_name AS step_{n}, min(event_time) AS reached
+       FROM p{n - 1} JOIN events USING (user_id) WHERE event_time > reached GROUP BY ALL)""" for n in range(2, 5))
+
+PATHS_TO_FIRST_PAYMENT = f"""
+WITH payers AS (SELECT user_id, min(event_time) AS paid_at FROM ({DEDUP_PURCHASES})
+                WHERE user_id IN (SELECT user_id FROM app_users WHERE NOT is_test_user) GROUP BY user_id),
+played AS (SELECT event_id, first(row(event_time, user_id, event_name) ORDER BY event_time, user_id, event_name NULLS FIRST) AS e
+           FROM event_params GROUP BY event_id),
+history AS (SELECT e[2] AS user_id, e[3] AS event_name, e[1] AS event_time FROM played
+            UNION ALL SELECT user_id, event_name, event_time FROM offer_events),
+events AS (SELECT DISTINCT user_id, event_name, event_time FROM history JOIN payers USING (user_id)
+           WHERE event_time < paid_at AND event_name IS NOT NULL),
+p1 AS (SELECT user_id, event_name AS step_1, min(event_time) AS reached FROM events GROUP BY ALL),{_STEPS},
+paths AS (SELECT * FROM p4 UNION ALL BY NAME SELECT * FROM p3 UNION ALL BY NAME SELECT * FROM p2 UNION ALL BY NAME SELECT * FROM p1)
+SELECT step_1, step_2, step_3, step_4, count(*) AS players, count(*) / (SELECT count(*) FROM payers) AS share
+FROM paths GROUP BY step_1, step_2, step_3, step_4 HAVING count(*) >= 0.1 * (SELECT count(*) FROM payers)"""

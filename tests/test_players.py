@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payscope.functions.sequences import latest_before
-from payscope.operators import attribution, event_log, experiments, players as P, recommendations
+from payscope.operators import attribution, event_log, experiments, paths, players as P, recommendations
 from payscope.plans import event_log_sql, experiments_sql, players as J, players_sql
 from payscope.plans import experiments as XJ, event_log as EJ
 from payscope.plans.settings import RECOMMENDED_FROM, REPORT
@@ -23,6 +23,8 @@ JOBS = {
     "nickname_index": (J.nickname_index, players_sql.NICKNAME_INDEX),
     "erase_players": (J.erase_players, players_sql.ERASE_PLAYERS),
     "session_length_by_arm": (XJ.session_length_by_arm, experiments_sql.SESSION_LENGTH_BY_ARM),
+    "offer_totals": (XJ.offer_totals, experiments_sql.OFFER_TOTALS),
+    "paths_to_first_payment": (J.paths_to_first_payment, players_sql.PATHS_TO_FIRST_PAYMENT),
     "user_sessions": (EJ.user_sessions, event_log_sql.USER_SESSIONS),
 }
 
@@ -121,6 +123,29 @@ def test_erased_players_are_gone_and_nothing_else_is(spark, sf001):
         J.erase_players(spark, sf001, target, someone)
 
 
+def test_paths_need_increasing_times_before_the_payment(spark):
+    users = table(spark, "app_users", [{"user_id": i, "is_test_user": i == 3, "registration_date": dt.date(2024, 7, 1), "registration_time": at(0)} for i in (1, 2, 3)])
+    bought = table(spark, "iap_purchases", [purchase(1, 1, "a", at(12)), purchase(2, 1, "a", at(20)), purchase(3, 2, "a", at(1)), purchase(4, 3, "a", at(12))])
+    log = table(spark, "event_params", [{"user_id": u, "event_id": i, "event_name": name, "event_time": t} for i, (u, name, t) in enumerate(
+        [(1, "Tap", at(9)), (1, "Win", at(9)), (1, "Tap", at(10)), (1, "Late", at(12)), (3, "Tap", at(1)), (2, None, at(0))])])
+    shows = table(spark, "offer_events", [{"user_id": 1, "event_name": "Show", "event_time": at(8)}])
+    found = {tuple(name for name in r[:4] if name): (r.players, r.share) for r in paths.paths_to_first_payment(users, bought, shows, log).collect()}
+    expected = [("Tap",), ("Win",), ("Show",), ("Tap", "Tap"), ("Win", "Tap"), ("Show", "Tap"), ("Show", "Win"), ("Show", "Tap", "Tap"), ("Show", "Win", "Tap")]
+    assert found == {path: (1, 0.5) for path in expected}
+
+
+def test_totals_count_a_buyer_of_two_arms_once_unless_arms_are_told_apart(spark):
+    day = dt.date(2024, 7, 1)
+    cohort = spark.createDataFrame([(1, "iOS", None, day, "0"), (1, "iOS", None, day, "1"), (1, "iOS", None, day, "1"), (2, "iOS", "T1", day, "0")],
+                                   "user_id long, platform string, tier string, registration_date date, ab_group string")
+    bought = table(spark, "iap_purchases", [purchase(1, 1, "a", at(1), 2.0), purchase(1, 1, "a", at(1), 2.0), purchase(2, 2, "a", at(1, day=15), 3.0),
+                                            purchase(3, 2, "a", at(1, day=16), 5.0)])
+    found = {(r.grouped_by, r.tier, r.ab_group): (r.purchases, r.buyers, r.revenue) for r in experiments.offer_totals(cohort, bought, REPORT).collect()}
+    assert found["", None, None] == (2, 2, 5.0)
+    assert found["tier", None, None] == (1, 1, 2.0) and found["tier", "T1", None] == (1, 1, 3.0)
+    assert found["ab_group", None, "0"] == (2, 2, 5.0) and found["ab_group", None, "1"] == (1, 1, 2.0)
+
+
 @pytest.fixture(scope="module")
 def recommended(spark, data_dir):
     t = GameTables.load(spark, os.path.join(data_dir, "sf0.1"))
