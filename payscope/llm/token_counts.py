@@ -23,9 +23,10 @@ WORD_END = "</w>"
 
 
 class PieceCounter:
-    """The automaton for one vocabulary. Pieces that end a word are marked with ``</w>``."""
+    """The automaton for one vocabulary. If it marks pieces that end a word with ``</w>``, the last piece must be such a one."""
 
     def __init__(self, vocabulary: list[str]):
+        self.end = [WORD_END] if any(piece.endswith(WORD_END) for piece in vocabulary) else []
         self.next: list[dict] = [{}]
         self.is_piece = [False]
         for piece in vocabulary:
@@ -66,7 +67,7 @@ class PieceCounter:
     def count(self, word: str) -> int:
         """Number of pieces of a word; 1, for the unknown piece, if it can't be cut."""
         state, count = 0, 0
-        for sign in [*word, WORD_END]:
+        for sign in [*word, *self.end]:
             while sign not in self.next[state]:
                 if self.link[state] is None:
                     return 1
@@ -81,18 +82,27 @@ class PieceCounter:
         return count
 
 
+def unmarked_pieces(tokenizer: str) -> list[str]:
+    """The vocabulary's pieces without the marks of word ends."""
+    return sorted({piece.removesuffix(WORD_END) for piece in json.loads(tokenizer)["model"]["vocab"]} - {""})
+
+
 @cache
 def _counter(tokenizer: str):
-    """Counts words by the vocabulary of a byte-level tokenizer; what frequent words need is remembered."""
+    """Counts words by the vocabulary of a byte-level tokenizer; what frequent words need is remembered.
+
+    Many pieces exist only with or only without the mark of a word's end, so a greedy cut that heeds it can get stuck.
+    Pieces count without their marks, and as each single byte is one, every word can be cut.
+    """
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
     signs = {b: chr(b) if b in printable else chr(next(others)) for b in range(256)}
-    count = PieceCounter(list(json.loads(tokenizer)["model"]["vocab"])).count
+    count = PieceCounter(unmarked_pieces(tokenizer)).count
     return lru_cache(400_000)(lambda word: count("".join(map(signs.__getitem__, word.encode()))))
 
 
 def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``n_tokens`` of each text, lower-cased. NULL and empty texts have 0."""
+    """``doc_id``, ``n_words`` and ``n_tokens`` of each text, lower-cased. NULL and empty texts have 0; repeated rows come back repeated."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.pandas_udf("n_words long, n_tokens long")

@@ -150,6 +150,30 @@ def test_piece_counts_equal_greedy_cutting():
     assert counter.count("axb") == 1
 
 
+def test_token_counts_equal_cutting_documents_by_the_real_vocabulary(spark, docs, none, texts):
+    tokenizer = word_table_bpe.tokenizer_file(name="word_bpe_49k.json")
+    pieces = {*token_counts.unmarked_pieces(tokenizer)}
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    sign = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+    assert {*sign.values()} <= pieces  # so every word can be cut
+
+    def cut(word):
+        rest, count = "".join(sign[b] for b in word.encode()), 0
+        while rest:
+            size = next(n for n in range(len(rest), 0, -1) if rest[:n] in pieces)
+            rest, count = rest[size:], count + 1
+        return count
+
+    found = {r.doc_id: (r.n_words, r.n_tokens) for r in token_counts.count_tokens(docs, tokenizer).collect()}
+    known = {}
+    for i, text in texts.items():
+        words = token_counts.WORD.findall((text or "").lower())
+        known |= {w: cut(w) for w in words if w not in known}
+        assert found[i] == (len(words), sum(map(known.__getitem__, words))), i
+    assert cut("für") < 4 and token_counts.count_tokens(none, tokenizer).count() == 0
+
+
 def test_archives_return_every_payload(spark):
     rows = [(1, "u", "x"), (2, "u", "x"), (3, None, None), (4, "a b", ""), (5, "u", "é\r\n\r\n" * 9), (None, "u", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
