@@ -7,7 +7,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, Window
 
 from payscope.operators.reports import eligible, payment_hours
 from payscope.params import ReportParams
@@ -46,21 +46,24 @@ def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
 
 
 def _summaries(capacity: int):
+    """Folds rows, or earlier summaries, into one summary. A row without an item carries the number of rows behind it."""
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+        summary, rows = pd.Series(dtype="int64"), 0
         for batch in batches:
             if "count" in batch.columns:
+                rows += int(batch.loc[batch["item"].isna(), "count"].sum())
                 counts = batch.groupby("item")["count"].sum()
             else:
+                rows += len(batch)
                 counts = batch["item"].value_counts()
             summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({"item": summary.index.astype(object), "count": summary.to_numpy(dtype="int64")})
+        yield pd.DataFrame({"item": [None, *summary.index], "count": [rows, *summary.to_numpy(dtype="int64")]})
     return summarise
 
 
 def heavy_hitters(items: DataFrame, column: str, epsilon: float = 0.001) -> DataFrame:
     """``item, count`` summaries in which any value's count is undercounted by at most
-    ``epsilon`` times the number of rows.
+    ``epsilon`` times the number of rows. The row without an item has the number of all rows, which have one.
 
     Each task folds its rows, batch by batch, into ``1 / epsilon`` counters; the task
     summaries are then merged the same way. Memory is bounded by the counters and a
@@ -83,7 +86,7 @@ def approx_heavy_offers(offer_events: DataFrame, share: float = 0.01, epsilon: f
     """Offers holding at least ``share`` of all shows (every such offer is returned;
     none below ``share - epsilon``), with counts at most ``epsilon`` of the shows low."""
     shows = offer_events.where((F.col("event_name") == show_event) & F.col("offer_id").isNotNull())
-    total = shows.select(F.count(F.lit(1))).scalar()
-    summary = heavy_hitters(shows, "offer_id", epsilon)
-    return (summary.where(F.col("count") >= (F.lit(share) - F.lit(epsilon)) * total)
+    # The summary has at most 1 / epsilon rows, so one window over it is small.
+    summary = heavy_hitters(shows, "offer_id", epsilon).withColumn("_total", F.max(F.when(F.col("item").isNull(), F.col("count"))).over(Window.partitionBy()))
+    return (summary.where(F.col("item").isNotNull() & (F.col("count") >= (F.lit(share) - F.lit(epsilon)) * F.col("_total")))
             .select(F.col("item").alias("offer_id"), F.col("count").alias("shows_approx")))

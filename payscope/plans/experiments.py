@@ -93,14 +93,25 @@ def report_backfill(spark: SparkSession, location: str, params: ReportParams = R
                     first: dt.date = S.BACKFILL_FIRST, last: dt.date = S.BACKFILL_LAST,
                     table: str | None = None) -> DataFrame:
     """Revenue and payer share as of each date in range, written one partition per
-    date; a rerun for a date replaces only that date."""
+    date; a rerun for a date replaces only that date, also if nothing is left to report for it."""
     _, _, facts = _cohort_and_facts(spark, location, params)
     bucketed = OF.bucket_offers(facts, OF.top_offers(facts, params), params)
     rows = V.report_backfill(facts, bucketed, params, first, last)
     table = table or f"{stable_dir(spark, 'report_backfill', location, repr(params))}/table"
+    rows = materialize(rows)
     write_version(rows.repartition("as_of"), table, "as_of")
-    stored = read_latest(spark, table, "as_of")
-    return (stored.where(F.col("as_of").between(F.lit(first), F.lit(last)))
+    dates = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("as_of"))
+    found = rows.groupBy("as_of").agg(F.count(F.lit(1)).alias("rows"))
+    write_version(dates.join(found, "as_of", "left").fillna(0).coalesce(1), f"{table}-dates", "as_of")
+    return stored_backfill(spark, table, first, last)
+
+
+def stored_backfill(spark: SparkSession, table: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The reports stored for the dates in range, each from the last run that covered it."""
+    stored, dates = read_latest(spark, table, "as_of"), read_latest(spark, f"{table}-dates", "as_of")
+    if stored is None:  # no run has found anything to report yet
+        return spark.createDataFrame([], "as_of date, report string, offer string, measure string, value double")
+    return (stored.where(F.col("as_of").between(F.lit(first), F.lit(last))).join(dates.where("rows > 0"), "as_of", "left_semi")
             .select("as_of", "report", "offer", "measure", "value"))
 
 

@@ -78,14 +78,13 @@ def arm_revenue_stream(purchases: DataFrame, arms: DataFrame, checkpoint: str, r
     arm_rows = arms.where(~F.col("conflicted")).select("user_id", "experiment_id", "ab_group", "assigned_time")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = (_new_deliveries(batch, deliveries, batch_id)
-               .join(arm_rows, "user_id")
-               .where(F.col("event_time") >= F.col("assigned_time"))
-               .withColumn("event_date", utc_date("event_time"))
-               .persist())
+        # Purchases are logged before they meet the arms: one that doesn't count, because it came before the
+        # assignment, must be known when it is delivered again.
+        new = _new_deliveries(batch, deliveries, batch_id).withColumn("event_date", utc_date("event_time")).persist()
         deliveries.append(new, batch_id, partition_by=["event_date"], spread_by=["purchase_id"])
-        touched = touched_history(deliveries.read(upto=batch_id), new, keys)
-        agg = (touched.groupBy(*keys)
+        touched = touched_history(deliveries.read(upto=batch_id), new, ["event_date"])
+        agg = (touched.join(arm_rows, "user_id").where(F.col("event_time") >= F.col("assigned_time"))
+               .groupBy(*keys)
                .agg(F.countDistinct("purchase_id").alias("purchases"), F.countDistinct("user_id").alias("buyers"),
                     F.coalesce(F.sum(money(nan_to_null("usd_value"))), F.lit(0).cast(MONEY)).cast("double")
                     .alias("revenue")))

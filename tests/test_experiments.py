@@ -1,7 +1,9 @@
 """Experiment jobs agree with reference SQL; significance tests agree with direct
 pandas computations over the same inputs."""
 
+import datetime as dt
 import math
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,9 +96,6 @@ def test_sample_ratio_check_matches_pandas(spark, sf001, duck):
 
 
 def test_backfill_rerun_replaces_only_its_date(spark, sf001):
-    import datetime as dt
-    import tempfile
-
     from payscope.sources.sinks import read_latest
     from tests.conftest import normalise, spark_rows
 
@@ -111,3 +110,14 @@ def test_backfill_rerun_replaces_only_its_date(spark, sf001):
     assert normalise(spark_rows(after)) == before
     # Before 2024-06-16 no cohort user is mature yet, so those dates have no rows.
     assert {r.as_of for r in full.collect()} == {dt.date(2024, 6, d) for d in range(16, 21)}
+
+
+def test_backfill_rerun_clears_a_date_without_rows(spark, sf001):
+    table = tempfile.mkdtemp(prefix="backfill-") + "/table"
+    first, last = dt.date(2024, 7, 10), dt.date(2024, 7, 11)
+    before = E.report_backfill(spark, sf001, first=first, last=last, table=table)
+    kept = before.where(F.col("as_of") == F.lit(first)).count()
+    assert 0 < kept < before.count()
+    nobody = E.REPORT.with_(experiments=("no such experiment",))
+    assert E.report_backfill(spark, sf001, nobody, first=last, last=last, table=table).count() == 0
+    assert E.stored_backfill(spark, table, first, last).count() == kept

@@ -57,3 +57,21 @@ def test_stream_resumes_over_staged_arrivals(spark, sf001, name, job):
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{target}/{table}.parquet/*.parquet')")
     assert_same(got, con, EXPECTED[name])
+
+
+def test_a_purchase_before_the_assignment_never_counts_for_the_arm(spark):
+    """The store delivers it again later, with a device time after the assignment."""
+    target = tempfile.mkdtemp(prefix="arrivals-")
+    con = duckdb.connect()
+    write = lambda name, part, rows: (os.makedirs(f"{target}/{name}.parquet", exist_ok=True),
+                                      con.execute(f"COPY ({rows}) TO '{target}/{name}.parquet/part-{part}.parquet' (FORMAT parquet)"))
+    write("app_users", 0, "SELECT 1::BIGINT AS user_id, false AS is_test_user, 'iOS' AS platform, 'T1' AS tier, 'DE' AS country, "
+                          "DATE '2024-07-01' AS registration_date, TIMESTAMPTZ '2024-07-01 00:00:00Z' AS registration_time")
+    write("ab_assignments", 0, "SELECT '1' AS user_id, 'e' AS experiment_id, '0' AS ab_group, TIMESTAMPTZ '2024-07-02 00:00:00Z' AS assigned_time")
+    bought = ("SELECT {0}::BIGINT AS purchase_id, 1::BIGINT AS user_id, 'a' AS offer_id, 2.0::DOUBLE AS usd_value, "
+              "TIMESTAMPTZ '{1}Z' AS event_time, TIMESTAMPTZ '{2}Z' AS received_time, 's' AS store")
+    write("iap_purchases", 0, bought.format(1, "2024-07-01 10:00:00", "2024-07-01 10:00:05"))
+    assert ST.stream_arm_revenue(spark, target, files_per_batch=1).count() == 0
+    write("iap_purchases", 1, bought.format(1, "2024-07-03 10:00:00", "2024-07-03 10:00:05") + " UNION ALL "
+          + bought.format(2, "2024-07-03 11:00:00", "2024-07-03 11:00:05"))
+    assert [(r.ab_group, r.purchases, r.revenue) for r in ST.stream_arm_revenue(spark, target, files_per_batch=1).collect()] == [("0", 1, 2.0)]
