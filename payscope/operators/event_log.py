@@ -158,3 +158,15 @@ def gib(bytes_col: str | F.Column = "bytes") -> F.Column:
     """Bytes as GiB (bytes / 1024^3)."""
     c = F.col(bytes_col) if isinstance(bytes_col, str) else bytes_col
     return c / F.lit(1024.0 ** 3)
+
+
+def covered_sizes(covered: dict[str, list[DataFrame]]) -> DataFrame:
+    """Rows, bytes by the size model and GiB of the tables that each query covers: ``query, rows, bytes, gib``."""
+    sizes = None
+    for query, tables in covered.items():
+        for table in tables:
+            size = sum((value_bytes(f) for f in table.schema.fields), F.lit(0).cast("bigint"))
+            row = table.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).withColumn("query", F.lit(query))
+            sizes = row if sizes is None else sizes.unionByName(row)
+    return (sizes.groupBy("query").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+            .withColumn("gib", gib("bytes")))

@@ -3,6 +3,8 @@ days, and the first show of the purchased offer up to the user's first payment."
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from payscope.functions.expressions import (
@@ -40,31 +42,33 @@ def cohort_purchases(purchases: DataFrame, cohort: DataFrame) -> DataFrame:
 PURCHASE_ORDER = ["event_time", "purchase_id", "offer_id", "usd_value", "ab_group"]
 
 
-def number_purchases(df: DataFrame, first_payment_as: str | None = None) -> DataFrame:
+def number_purchases(df: DataFrame, first_payment_as: str | None = None, further: Sequence[str] = ()) -> DataFrame:
     """``purchase_number``: each user's rows numbered from 1 in time order (ties by
     purchase_id, offer_id, usd_value and ab_group, NULLs first). Numbered per (user,
     day) and offset by the user's earlier days, so a heavy buyer is not one task.
-    ``first_payment_as`` also names a column with the user's earliest purchase time."""
-    return number_in_order(df, "user_id", PURCHASE_ORDER, "purchase_number", first_payment_as)
+    ``first_payment_as`` also names a column with the user's earliest purchase time;
+    ``further`` columns settle what ties are left."""
+    return number_in_order(df, "user_id", [*PURCHASE_ORDER, *further], "purchase_number", first_payment_as)
 
 
 def purchase_sequence(purchases: DataFrame, cohort: DataFrame, params: ReportParams,
-                      with_first_payment: bool = False) -> DataFrame:
+                      with_first_payment: bool = False, further: Sequence[str] = ()) -> DataFrame:
     """Cohort purchases numbered per user in time order.
 
     Purchases dated (UTC) on or after ``events_since`` join every cohort row of their
     user, so a user in two pooled experiments has each purchase twice; numbering runs
     once over both copies. Ties in time are broken by purchase_id, offer_id, usd_value
     and ab_group (NULLs first). NaN amounts become NULL. ``first_payment`` -- the
-    user's earliest purchase -- comes from the same window when asked for.
+    user's earliest purchase -- comes from the same window when asked for. ``further``
+    purchase columns are kept, and settle remaining ties.
     """
     p = (filter_events_since(purchases, params.events_since)
          .select("user_id", "purchase_id", "offer_id", nan_to_null("usd_value").alias("usd_value"),
-                 "event_time"))
-    seq = (number_purchases(cohort_purchases(p, cohort), "first_payment" if with_first_payment else None)
+                 "event_time", *further))
+    seq = (number_purchases(cohort_purchases(p, cohort), "first_payment" if with_first_payment else None, further)
            .withColumn("retention_day", retention_day("event_time"))
            .withColumn("max_retention_day", max_retention_day(params.as_of)))
-    cols = list(SEQUENCE_COLUMNS)
+    cols = [*SEQUENCE_COLUMNS, *further]
     if with_first_payment:
         cols.append("first_payment")
     return seq.select(*cols)
@@ -113,12 +117,12 @@ def attach_first_show(purchases: DataFrame, exposures: DataFrame) -> DataFrame:
 
 
 def offer_facts(users: DataFrame, assignments: DataFrame, purchases: DataFrame,
-                offer_events: DataFrame, params: ReportParams) -> DataFrame:
-    """The report's fact table (lazy); persist or write it before reusing it."""
+                offer_events: DataFrame, params: ReportParams, further: Sequence[str] = ()) -> DataFrame:
+    """The report's fact table (lazy), with ``further`` columns of the purchases; persist or write it before reusing it."""
     from payscope.operators.cohort import experiment_cohort
 
     cohort = experiment_cohort(users, assignments, params)
-    seq = purchase_sequence(purchases, cohort, params, with_first_payment=True)
+    seq = purchase_sequence(purchases, cohort, params, with_first_payment=True, further=further)
     exposures = first_exposures(offer_events, seq, params)
     kept = filter_retention_horizon(seq, params.horizon)
-    return attach_first_show(kept, exposures).select(*FACT_COLUMNS)
+    return attach_first_show(kept, exposures).select(*FACT_COLUMNS, *further)

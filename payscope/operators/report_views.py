@@ -14,8 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F, Window
 
-from payscope.operators.offers import OTHER
-from payscope.operators.reports import revenue_and_payers, share_report
+from payscope.operators.offers import OTHER, control_candidates, first_purchases
+from payscope.operators.reports import eligible, label_columns, revenue_and_payers, share_report
 from payscope.params import ALL, ReportParams
 
 
@@ -100,3 +100,54 @@ def _long_with(report: DataFrame, name: str, measures: Sequence[str]) -> DataFra
     return (cast.unpivot(["as_of", "offer"], list(measures), "measure", "value")
             .where(F.col("value").isNotNull())
             .select("as_of", F.lit(name).alias("report"), "offer", "measure", "value"))
+
+
+def report_by_store(facts: DataFrame, params: ReportParams) -> DataFrame:
+    """The revenue and payer share reports of every store on its own, with its own top offers and totals.
+
+    ``facts`` are those of the report with the ``store`` of each purchase.
+    """
+    first = control_candidates(first_purchases(facts, params.n_days), params.control, params.pinned).where(F.col("offer_id").isNotNull())
+    counts = first.groupBy("store", "offer_id").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per offer of a store.
+    rank = F.row_number().over(Window.partitionBy("store").orderBy(F.desc("_n"), "offer_id"))
+    top = counts.withColumn("_rank", rank).where(F.col("_rank") <= params.top_n).select("store", "offer_id", F.lit(True).alias("_listed"))
+    named = F.col("_listed").isNotNull() | F.coalesce(F.col("offer_id").isin(list(params.pinned)), F.lit(False))
+    bucketed = facts.join(top, ["store", "offer_id"], "left").withColumn("offer", F.when(named, F.col("offer_id")).otherwise(F.lit(OTHER)))
+    stats = revenue_and_payers(eligible(bucketed, params, arms=(params.control, params.test)), ["store"])
+    sides = []
+    for measure, name, kind in (("revenue", "revenue", "double"), ("payers", "payers", "bigint")):
+        report = share_report(stats, measure, params, kind, ["store"])
+        sides.append(report.select("store", "offer", *[F.col(c).alias(f"{name}_{c}") for c in report.columns if c not in ("store", "offer")]))
+    return sides[0].join(sides[1], ["store", "offer"])
+
+
+REPORT_TITLES = {
+    "revenue_share": "Revenue per offer, % from total",
+    "payer_share": "Paying share, %",
+    "time_to_first_payment": "Payment time, hours",
+    "time_to_first_show": "First show time, hours",
+    "offer_prices": "Offer prices",
+}
+DISPLAYED = ["Control_Abs", "Test_Abs", "Control", "Test", "Difference", "Average", "Median"]
+
+
+def report_display(tables: dict[str, DataFrame]) -> DataFrame:
+    """The five report tables as one, titled and with labelled columns, in the order in which they are shown.
+
+    In the four comparisons offers follow their share of control revenue; prices follow the offer's name.
+    A table has one row per offer bucket, so its window is small.
+    """
+    by_share = Window.orderBy(F.asc_nulls_last("control"), "offer")
+    places = tables["revenue_share"].select("offer", F.row_number().over(by_share).alias("position"))
+    shown = None
+    for number, (name, title) in enumerate(REPORT_TITLES.items(), 1):
+        if name == "offer_prices":
+            table = tables[name].withColumn("position", F.row_number().over(Window.orderBy("offer")))
+        else:
+            table = tables[name].join(places, "offer")
+        table = label_columns(table).withColumnsRenamed({"Control (Abs)": "Control_Abs", "Test (Abs)": "Test_Abs"})
+        cells = [(F.col(c) if c in table.columns else F.lit(None)).cast("double").alias(c) for c in DISPLAYED]
+        table = table.select(F.lit(number).alias("report_number"), F.lit(title).alias("report"), "position", "Offer", *cells)
+        shown = table if shown is None else shown.unionByName(table)
+    return shown.orderBy("report_number", "position")

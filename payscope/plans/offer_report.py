@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payscope.operators import cohort as C, facts as FA, offers as OF, reports as R
-from payscope.params import ReportParams
-from payscope.plans.settings import REPORT
+from payscope.operators import cohort as C, event_log as EL, facts as FA, offers as OF, report_views as V, reports as R, timeline as TL
+from payscope.params import ReportParams, TimelineParams
+from payscope.plans.settings import REPORT, TIMELINE
 from payscope.sources.sinks import materialize, run_dir, write_table
 from payscope.sources.tables import GameTables
 
@@ -137,3 +137,27 @@ def offer_ab_report(spark: SparkSession, location: str, params: ReportParams = R
     facts = write_table(build_facts(_tables(spark, location), params), f"{out}/facts")
     written = write_report(build_report(facts, params), out)
     return report_long(written)
+
+
+def offer_report_display(spark: SparkSession, location: str, params: ReportParams = REPORT) -> DataFrame:
+    """The whole report ready to show: titled tables, labelled columns, offers in order of their control revenue share."""
+    return V.report_display(build_report(_facts(_tables(spark, location), params), params))
+
+
+def offer_report_by_store(spark: SparkSession, location: str, params: ReportParams = REPORT) -> DataFrame:
+    """Revenue and payer shares in each app store, as prices and offer lists differ between stores."""
+    t = _tables(spark, location)
+    return V.report_by_store(materialize(FA.offer_facts(t.users, t.assignments, t.purchases, t.offer_events, params, ["store"])), params)
+
+
+def page_query_sizes(spark: SparkSession, location: str, params: ReportParams = REPORT, timeline: TimelineParams = TIMELINE) -> DataFrame:
+    """How much data the offer report and a user timeline cover, to be shown before they run."""
+    t = _tables(spark, location)
+    since = lambda table: FA.filter_events_since(table, params.events_since)
+    covered = {
+        "offer_report": [t.users.drop("country"), t.assignments.select("user_id", "experiment_id", "ab_group"),
+                         since(t.purchases).select("user_id", "offer_id", "usd_value", "event_time"),
+                         since(t.offer_events).select("user_id", "offer_id", "event_name", "event_time")],
+        "user_timeline": [TL.filter_lookback(t.event_params, timeline)],
+    }
+    return EL.covered_sizes(covered)

@@ -280,3 +280,37 @@ SELECT user_id, event_time, event_name, event_id, param_name, string_value, int_
 FROM event_params
 WHERE user_id IN (SELECT user_id FROM app_users)
   AND CAST(timezone('UTC', event_time) AS DATE) BETWEEN DATE '2024-08-19' AND DATE '2024-08-20'"""
+
+PAGE_QUERY_SIZES = """
+WITH sizes AS (
+    SELECT 'offer_report' AS query, count(*) AS rows,
+           sum(8 * (user_id IS NOT NULL)::INT + (is_test_user IS NOT NULL)::INT + coalesce(strlen(platform), 0) + coalesce(strlen(tier), 0)
+               + 4 * (registration_date IS NOT NULL)::INT + 8 * (registration_time IS NOT NULL)::INT) AS bytes FROM app_users
+    UNION ALL
+    SELECT 'offer_report', count(*), sum(coalesce(strlen(user_id), 0) + coalesce(strlen(experiment_id), 0) + coalesce(strlen(ab_group), 0)) FROM ab_assignments
+    UNION ALL
+    SELECT 'offer_report', count(*), sum(16 + coalesce(strlen(offer_id), 0) + 8 * (usd_value IS NOT NULL)::INT) FROM iap_purchases
+    WHERE event_time >= TIMESTAMPTZ '2024-06-07 00:00:00Z'
+    UNION ALL
+    SELECT 'offer_report', count(*), sum(16 + coalesce(strlen(offer_id), 0) + coalesce(strlen(event_name), 0)) FROM offer_events
+    WHERE event_time >= TIMESTAMPTZ '2024-06-07 00:00:00Z'
+    UNION ALL
+    SELECT 'user_timeline', count(*), sum(24 + coalesce(strlen(event_name), 0) + coalesce(strlen(param_name), 0) + coalesce(strlen(string_value), 0)
+               + 8 * (int_value IS NOT NULL)::INT + 8 * (float_value IS NOT NULL)::INT) FROM event_params
+    WHERE event_time >= TIMESTAMPTZ '2024-08-19 00:00:00Z' AND event_time < TIMESTAMPTZ '2024-08-21 00:00:00Z'
+)
+SELECT query, sum(rows)::BIGINT AS rows, coalesce(sum(bytes), 0)::BIGINT AS bytes, coalesce(sum(bytes), 0) / 1024^3 AS gib FROM sizes GROUP BY query"""
+
+OFFER_REPORT_DISPLAY = f"""
+WITH share AS ({REVENUE_SHARE}), payers AS ({PAYER_SHARE}), paid AS ({TIME_TO_FIRST_PAYMENT}), shown AS ({TIME_TO_FIRST_SHOW}), prices AS ({OFFER_PRICES}),
+places AS (SELECT offer, row_number() OVER (ORDER BY control NULLS LAST, offer) AS position FROM share),
+tables AS (
+    SELECT 1 AS report_number, 'Revenue per offer, % from total' AS report, position, share.* FROM share JOIN places USING (offer)
+    UNION ALL BY NAME SELECT 2 AS report_number, 'Paying share, %' AS report, position, payers.* FROM payers JOIN places USING (offer)
+    UNION ALL BY NAME SELECT 3 AS report_number, 'Payment time, hours' AS report, position, paid.* FROM paid JOIN places USING (offer)
+    UNION ALL BY NAME SELECT 4 AS report_number, 'First show time, hours' AS report, position, shown.* FROM shown JOIN places USING (offer)
+    UNION ALL BY NAME SELECT 5 AS report_number, 'Offer prices' AS report, row_number() OVER (ORDER BY offer) AS position, prices.* FROM prices
+)
+SELECT report_number, report, position::INTEGER AS position, offer AS "Offer", control_abs::DOUBLE AS "Control_Abs", test_abs::DOUBLE AS "Test_Abs",
+       control AS "Control", test AS "Test", difference AS "Difference", average AS "Average", median AS "Median"
+FROM tables ORDER BY report_number, position"""
