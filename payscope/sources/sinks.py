@@ -44,7 +44,7 @@ def materialize(df: DataFrame) -> DataFrame:
 STATE_TAG = "spark.payscope.stateTag"
 # Version of the layout of checkpoints, batch logs and maintained tables; a new
 # version starts new state instead of resuming state written in another layout.
-STATE_FORMAT = "8"
+STATE_FORMAT = "9"
 
 
 def stable_dir(spark: SparkSession, job: str, *keys: str) -> str:

@@ -114,10 +114,10 @@ def touched_history(history: DataFrame, batch_rows: DataFrame, keys: list[str],
     return recent.join(touched, [recent[k].eqNullSafe(touched[k]) for k in keys], "left_semi")
 
 
-def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop. Progress is kept
     in ``checkpoint``, so a later run resumes with the files that arrived since."""
-    query = (stream.writeStream.foreachBatch(handle)
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

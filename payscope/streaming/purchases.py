@@ -6,20 +6,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from payscope.functions.expressions import MONEY, money, nan_to_null, utc_date
-from payscope.operators.quality import PURCHASE_COLUMNS, first_delivery
+from payscope.operators.quality import DELIVERY_ORDER, PURCHASE_COLUMNS
 from payscope.streaming.common import BatchLog, run_available, touched_history, user_bucket
 
 FIRST_PAYMENT_ORDER = ["event_time", "purchase_id", "received_time", "offer_id", "usd_value", "user_id"]
 
 
-def _new_deliveries(batch: DataFrame, log: BatchLog, batch_id: int) -> DataFrame:
-    """First-received row per purchase_id in the batch, minus purchases already seen in
-    earlier batches (the key set is the log itself)."""
-    firsts = first_delivery(batch, None, None)
-    seen = log.read(before=batch_id)
-    if seen is None:
-        return firsts
-    return firsts.join(seen.select("purchase_id"), "purchase_id", "left_anti")
+def first_deliveries(purchases: DataFrame) -> DataFrame:
+    """The stream of purchases that were never delivered before, each with its first-received row.
+
+    Spark's state store keeps what it has seen by purchase_id, so a batch costs the same however old the log
+    is. All rows of a micro-batch share its time, also when it is replayed: a purchase is new if the
+    first and the last batch that had it are the same. For ``update`` mode.
+    """
+    others = [c for c in PURCHASE_COLUMNS if c not in DELIVERY_ORDER and c != "purchase_id"]
+    seen = purchases.withColumn("_batch", F.current_timestamp()).groupBy("purchase_id").agg(
+        F.min(F.struct(*DELIVERY_ORDER, *others)).alias("_first"), F.min("_batch").alias("_since"), F.max("_batch").alias("_until"))
+    return (seen.where(F.col("_since") == F.col("_until"))
+            .select("purchase_id", *[F.col(f"_first.{c}").alias(c) for c in PURCHASE_COLUMNS[1:]]))
 
 
 def dedup_purchases_stream(purchases: DataFrame, checkpoint: str, sink: str) -> DataFrame:
@@ -28,11 +32,7 @@ def dedup_purchases_stream(purchases: DataFrame, checkpoint: str, sink: str) ->
     Returns the sink's rows after the stream has processed all available input.
     """
     log = BatchLog(purchases.sparkSession, sink)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(_new_deliveries(batch, log, batch_id), batch_id)
-
-    run_available(purchases, checkpoint, handle)
+    run_available(first_deliveries(purchases), checkpoint, log.append, "update")
     out = log.read()
     return out.select(*PURCHASE_COLUMNS) if out is not None else _empty(purchases)
 
@@ -51,7 +51,7 @@ def daily_revenue_stream(purchases: DataFrame, checkpoint: str, root: str) -> Da
     keys = ["event_date", "store"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_deliveries(batch, deliveries, batch_id).withColumn("event_date", utc_date("event_time")).persist()
+        new = batch.withColumn("event_date", utc_date("event_time")).persist()
         deliveries.append(new, batch_id, partition_by=["event_date"], spread_by=["purchase_id"])
         touched = touched_history(deliveries.read(upto=batch_id), new, keys)
         day = (touched.groupBy(*keys)
@@ -61,7 +61,7 @@ def daily_revenue_stream(purchases: DataFrame, checkpoint: str, root: str) -> Da
         results.append(day, batch_id)
         new.unpersist()
 
-    run_available(purchases, checkpoint, handle)
+    run_available(first_deliveries(purchases), checkpoint, handle, "update")
     cur = results.current(keys)
     if cur is None:
         return spark.createDataFrame([], "event_date date, store string, purchases bigint, buyers bigint, revenue double")
@@ -78,9 +78,7 @@ def arm_revenue_stream(purchases: DataFrame, arms: DataFrame, checkpoint: str, r
     arm_rows = arms.where(~F.col("conflicted")).select("user_id", "experiment_id", "ab_group", "assigned_time")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Purchases are logged before they meet the arms: one that doesn't count, because it came before the
-        # assignment, must be known when it is delivered again.
-        new = _new_deliveries(batch, deliveries, batch_id).withColumn("event_date", utc_date("event_time")).persist()
+        new = batch.withColumn("event_date", utc_date("event_time")).persist()
         deliveries.append(new, batch_id, partition_by=["event_date"], spread_by=["purchase_id"])
         touched = touched_history(deliveries.read(upto=batch_id), new, ["event_date"])
         agg = (touched.join(arm_rows, "user_id").where(F.col("event_time") >= F.col("assigned_time"))
@@ -91,7 +89,7 @@ def arm_revenue_stream(purchases: DataFrame, arms: DataFrame, checkpoint: str, r
         results.append(agg, batch_id)
         new.unpersist()
 
-    run_available(purchases, checkpoint, handle)
+    run_available(first_deliveries(purchases), checkpoint, handle, "update")
     cur = results.current(keys)
     if cur is None:
         return spark.createDataFrame([], "experiment_id string, ab_group string, event_date date, purchases bigint, "
