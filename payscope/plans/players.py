@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payscope.operators import attribution as A, paths as PT, players as P, recommendations as RC
-from payscope.plans.settings import RECOMMENDED_FROM, REPORT
+from payscope.operators import alerts as AL, attribution as A, paths as PT, players as P, profiles as PR, recommendations as RC
+from payscope.plans.settings import ALERTS_FIRST, ALERTS_LAST, RECOMMENDED_FROM, REPORT
 from payscope.sources.sinks import run_dir, write_table
 from payscope.sources.tables import GameTables, load_table
 
@@ -48,3 +48,22 @@ def paths_to_first_payment(spark: SparkSession, location: str, min_share: float
     """Event sequences that at least ``min_share`` of all payers went through before they first paid."""
     t = GameTables.load(spark, location)
     return PT.paths_to_first_payment(t.users, t.purchases, t.offer_events, t.event_params, min_share)
+
+
+def player_profiles(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
+    """Latest state and lifetime totals of every player, written to the new folder ``table`` in order of user_id, so that a look-up reads little."""
+    t = GameTables.load(spark, location)
+    profiles = PR.player_profiles(t.users, t.assignments, t.purchases, t.event_params)
+    return write_table(profiles.repartitionByRange("user_id").sortWithinPartitions("user_id"), table or run_dir(spark, "player_profiles"))
+
+
+def errors_by_release(spark: SparkSession, location: str) -> DataFrame:
+    """Faults by the players they hit, and the app versions in which they appear."""
+    return PR.errors_by_release(load_table(spark, "event_params", location))
+
+
+def metric_alerts(spark: SparkSession, location: str, first_day: dt.date = ALERTS_FIRST, last_day: dt.date = ALERTS_LAST) -> DataFrame:
+    """Days on which players, payers or revenue of a platform or country were unusual."""
+    t = GameTables.load(spark, location)
+    days = P.player_days(t.users, t.purchases, t.offer_events, t.event_params)
+    return AL.metric_alerts(t.users, days, first_day, last_day)

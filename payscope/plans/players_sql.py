@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the player jobs, over views named after the input tables."""
 
-from payscope.plans.data_quality_sql import DEDUP_PURCHASES
+from payscope.plans.data_quality_sql import DEDUP_PURCHASES, RESOLVE_ASSIGNMENTS
 
 REVENUE_BY_PLACEMENT = f"""
 WITH bought AS ({DEDUP_PURCHASES}),
@@ -87,3 +87,67 @@ p1 AS (SELECT user_id, event_name AS step_1, min(event_time) AS reached FROM eve
 paths AS (SELECT * FROM p4 UNION ALL BY NAME SELECT * FROM p3 UNION ALL BY NAME SELECT * FROM p2 UNION ALL BY NAME SELECT * FROM p1)
 SELECT step_1, step_2, step_3, step_4, count(*) AS players, count(*) / (SELECT count(*) FROM payers) AS share
 FROM paths GROUP BY step_1, step_2, step_3, step_4 HAVING count(*) >= 0.1 * (SELECT count(*) FROM payers)"""
+
+_LATEST = ",\n           ".join(
+    f"first(string_value ORDER BY event_time DESC, string_value) FILTER (param_name = '{name}' AND string_value IS NOT NULL) AS {name}"
+    for name in ("nickname", "device", "app_version"))
+
+PLAYER_PROFILES = f"""
+WITH state AS (
+    SELECT user_id, {_LATEST},
+           max(int_value) FILTER (param_name = 'level') AS level, max(event_time) AS last_seen,
+           count(DISTINCT CAST(timezone('UTC', event_time) AS DATE)) AS active_days
+    FROM event_params GROUP BY user_id
+),
+spent AS (
+    SELECT user_id, count(*) AS purchases, coalesce(sum(usd_value) FILTER (NOT isnan(usd_value)), 0) AS revenue, max(event_time) AS last_purchase_time
+    FROM ({DEDUP_PURCHASES}) GROUP BY user_id
+),
+arms AS (SELECT user_id, map_from_entries(list(row(experiment_id, ab_group) ORDER BY experiment_id)) AS experiments FROM ({RESOLVE_ASSIGNMENTS}) GROUP BY user_id)
+SELECT user_id, is_test_user, platform, country, registration_time, nickname, device, app_version, level, last_seen, coalesce(active_days, 0) AS active_days,
+       coalesce(purchases, 0) AS purchases, coalesce(revenue, 0) AS revenue, last_purchase_time, coalesce(experiments, map()::MAP(VARCHAR, VARCHAR)) AS experiments
+FROM app_users LEFT JOIN state USING (user_id) LEFT JOIN spent USING (user_id) LEFT JOIN arms USING (user_id)"""
+
+ERRORS_BY_RELEASE = r"""
+WITH events AS (
+    SELECT event_id, first(row(event_time, user_id, event_name) ORDER BY event_time, user_id, event_name NULLS FIRST) AS e,
+           first(string_value ORDER BY string_value NULLS FIRST, int_value NULLS FIRST, float_value NULLS FIRST) FILTER (param_name = 'message') AS message,
+           first(string_value ORDER BY string_value NULLS FIRST, int_value NULLS FIRST, float_value NULLS FIRST) FILTER (param_name = 'app_version') AS app_version
+    FROM event_params GROUP BY event_id
+),
+versions AS (SELECT DISTINCT e[2] AS user_id, e[1] AS event_time, app_version FROM events WHERE app_version IS NOT NULL),
+errors AS (
+    SELECT event_id, e[2] AS user_id, e[1] AS event_time,
+           regexp_replace(array_to_string(string_split(message, chr(10))[1:2], chr(10)), '[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g') AS fault
+    FROM events WHERE e[3] = 'Error' AND message IS NOT NULL
+),
+found AS (
+    SELECT r.*, v.app_version FROM errors r LEFT JOIN versions v ON v.user_id = r.user_id AND v.event_time <= r.event_time
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY v.event_time DESC NULLS LAST, v.app_version) = 1
+)
+SELECT fault, f.app_version, count(*) AS errors, count(DISTINCT f.user_id) AS players, min(f.event_time) AS first_seen, max(f.event_time) AS last_seen,
+       any_value(p.release_players) AS release_players, count(DISTINCT f.user_id) / any_value(p.release_players) AS affected_share
+FROM found f LEFT JOIN (SELECT app_version, count(DISTINCT user_id) AS release_players FROM versions GROUP BY app_version) p ON p.app_version = f.app_version
+GROUP BY fault, f.app_version"""
+
+METRIC_ALERTS = f"""
+WITH days AS ({PLAYER_DAYS}),
+people AS (SELECT user_id, 'platform' AS dimension, platform AS segment FROM app_users WHERE NOT is_test_user
+           UNION ALL SELECT user_id, 'country', country FROM app_users WHERE NOT is_test_user),
+calendar AS (SELECT DISTINCT dimension, segment, CAST(d AS DATE) AS activity_date
+             FROM people, range(DATE '2024-05-27', DATE '2024-08-21', INTERVAL 1 DAY) r(d)),
+daily AS (
+    SELECT c.dimension, c.segment, c.activity_date, count(*) FILTER (s.events > 0)::DOUBLE AS players, count(*) FILTER (s.purchases > 0)::DOUBLE AS payers,
+           coalesce(sum(s.revenue), 0)::DOUBLE AS revenue, coalesce(sum(s.ad_revenue), 0)::DOUBLE AS ad_revenue
+    FROM calendar c LEFT JOIN (SELECT * FROM people JOIN days USING (user_id)) s
+      ON s.dimension = c.dimension AND s.segment IS NOT DISTINCT FROM c.segment AND s.activity_date = c.activity_date
+    GROUP BY ALL
+),
+long AS (UNPIVOT daily ON players, payers, revenue, ad_revenue INTO NAME metric VALUE value),
+expected AS (SELECT a.dimension, a.segment, a.metric, a.activity_date, a.value, median(b.value) AS expected, list(b.value) AS history
+             FROM long a JOIN long b ON b.dimension = a.dimension AND b.segment IS NOT DISTINCT FROM a.segment AND b.metric = a.metric
+              AND b.activity_date BETWEEN a.activity_date - 28 AND a.activity_date - 1
+             WHERE a.activity_date >= DATE '2024-06-24' GROUP BY ALL),
+scored AS (SELECT *, list_median(list_transform(history, lambda v: abs(v - expected))) AS spread FROM expected)
+SELECT dimension, segment, metric, activity_date, value, expected, spread, 0.6745 * (value - expected) / spread AS score
+FROM scored WHERE spread > 0.000001 AND abs(0.6745 * (value - expected) / spread) > 3.5"""

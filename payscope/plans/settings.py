@@ -41,3 +41,7 @@ BACKFILL_LAST = dt.date(2024, 8, 21)
 
 # Offers are recommended from what happened before this time.
 RECOMMENDED_FROM = dt.datetime(2024, 7, 16, tzinfo=dt.timezone.utc)
+
+# Days that are watched for unusual figures: from four weeks of play on, until the logs end.
+ALERTS_FIRST = dt.date(2024, 6, 24)
+ALERTS_LAST = dt.date(2024, 8, 20)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payscope.functions.sequences import latest_before
-from payscope.operators import attribution, event_log, experiments, paths, players as P, recommendations
+from payscope.operators import alerts, attribution, event_log, experiments, paths, players as P, profiles, recommendations
 from payscope.plans import event_log_sql, experiments_sql, players as J, players_sql
 from payscope.plans import experiments as XJ, event_log as EJ
 from payscope.plans.settings import RECOMMENDED_FROM, REPORT
@@ -21,6 +21,8 @@ JOBS = {
     "revenue_by_placement": (J.revenue_by_placement, players_sql.REVENUE_BY_PLACEMENT),
     "player_days": (J.player_days, players_sql.PLAYER_DAYS),
     "nickname_index": (J.nickname_index, players_sql.NICKNAME_INDEX),
+    "player_profiles": (J.player_profiles, players_sql.PLAYER_PROFILES),
+    "errors_by_release": (J.errors_by_release, players_sql.ERRORS_BY_RELEASE),
     "erase_players": (J.erase_players, players_sql.ERASE_PLAYERS),
     "session_length_by_arm": (XJ.session_length_by_arm, experiments_sql.SESSION_LENGTH_BY_ARM),
     "offer_totals": (XJ.offer_totals, experiments_sql.OFFER_TOTALS),
@@ -146,6 +148,42 @@ def test_totals_count_a_buyer_of_two_arms_once_unless_arms_are_told_apart(spark)
     assert found["ab_group", None, "0"] == (2, 2, 5.0) and found["ab_group", None, "1"] == (1, 1, 2.0)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_alerts_equal_their_reference_sql(spark, data_dir, folder):
+    """Sums of doubles may differ in their last digits."""
+    location = os.path.join(data_dir, folder)
+    found, expected = ({r[:4]: r[4:] for r in rows} for rows in (
+        spark_rows(J.metric_alerts(spark, location)), duck_for(location).sql(players_sql.METRIC_ALERTS).fetchall()))
+    assert found.keys() == expected.keys() and found
+    assert all(found[key] == pytest.approx(expected[key]) for key in found)
+
+
+def test_an_outage_raises_an_alert_and_later_days_change_nothing(spark):
+    users = table(spark, "app_users", [{"user_id": i, "is_test_user": False, "platform": "iOS", "country": None} for i in range(12)])
+    first = dt.date(2024, 6, 29)
+    # 10 and 12 players on alternate days, and nobody on the first watched day.
+    active = [(i, first - dt.timedelta(days=day), 1, 0, 0.0, 0.0) for day in range(1, 29) for i in range(12 if day % 2 else 10)]
+    days = lambda rows: spark.createDataFrame(rows, "user_id long, activity_date date, events long, purchases long, revenue double, ad_revenue double")
+    found = [tuple(r) for r in alerts.metric_alerts(users, days(active), first, first).collect()]
+    assert sorted(r[0] for r in found) == ["country", "platform"]
+    assert {r[2:] for r in found} == {("players", first, 0.0, 11.0, 1.0, 0.6745 * -11)}
+    later = [*active, (1, first + dt.timedelta(days=1), 1, 0, 0.0, 0.0)]
+    again = alerts.metric_alerts(users, days(later), first, first + dt.timedelta(days=1)).where(F.col("activity_date") == F.lit(first))
+    assert sorted(map(str, again.collect())) == sorted(map(str, alerts.metric_alerts(users, days(active), first, first).collect()))
+
+
+def test_errors_belong_to_the_version_named_before_them(spark):
+    def event(number, user, time, name, **texts):  # messages made up for this test
+        return [{"user_id": user, "event_id": number, "event_time": time, "event_name": name, "param_name": p, "string_value": v} for p, v in texts.items()]
+    log = table(spark, "event_params", [
+        *event(1, 1, at(1), "SessionStart", app_version="1.0"), *event(2, 1, at(2), "Error", message="Null at 0x7f3a\nfoo(12)\nbar"),
+        *event(3, 1, at(3), "SessionStart", app_version="1.1"), *event(4, 1, at(3), "Error", message="Null at 0x99\nfoo(7)"),
+        *event(4, 1, at(3), "Error", message="Null at 0x99\nfoo(7)"), *event(5, 2, at(1), "Error", message="Null at 0x1\nfoo(1)")])
+    found = {(r.fault, r.app_version): (r.errors, r.players, r.release_players, r.affected_share) for r in profiles.errors_by_release(log).collect()}
+    fault = "Null at #\nfoo(#)"
+    assert found == {(fault, "1.0"): (1, 1, 1, 1.0), (fault, "1.1"): (1, 1, 1, 1.0), (fault, None): (1, 1, None, None)}
+
+
 @pytest.fixture(scope="module")
 def recommended(spark, data_dir):
     t = GameTables.load(spark, os.path.join(data_dir, "sf0.1"))
