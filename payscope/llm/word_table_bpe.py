@@ -189,7 +189,7 @@ class WordTable:
             yield self.ids[np.repeat(self.starts[at] - before, lengths) + np.arange(lengths.sum())].tobytes()
 
 
-def encode_in_blocks(documents: DataFrame, tokenizer: str, finish: Callable, schema: str, block_bytes: int = 16 << 20) -> DataFrame:
+def encode_in_blocks(documents: DataFrame, tokenizer: str, finish: Callable, schema: str, block_bytes: int = 12 << 20) -> DataFrame:
     """Encodes ``doc_id``, ``text`` rows and hands each block to ``finish``.
 
     ``finish`` gets the block's number and an iterator of (doc_id, ids as packed 32-bit integers) in order of
