@@ -200,8 +200,8 @@ def jaccard_components(documents: DataFrame, shingle: int = 5, percent: int = 80
 
 def keep_one_per_group(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that are linked with one of a smaller id. All columns stay, and so do rows without an id."""
-    groups = jaccard_components(documents, shingle, percent).where("component_id < doc_id")
-    return documents.join(groups.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    groups = jaccard_components(documents, shingle, percent).where("component_id < doc_id").select(F.col("doc_id").alias("later")).distinct()
+    return documents.join(groups, documents["doc_id"] == groups["later"], "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

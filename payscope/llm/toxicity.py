@@ -61,8 +61,9 @@ class ToxicityModel:
         return xxhash.xxh3_64_intdigest(part.encode()) % self.buckets
 
     def fit(self, texts: list[str], toxic: list[int], epochs: int = 8, batch: int = 64, rate: float = 0.3) -> "ToxicityModel":
-        """Trains on whole documents and their labels; a fifth of them sets the threshold only."""
-        labels = np.array(toxic, np.int64)
+        """Trains on whole documents and their labels; a fifth of them sets the threshold only. Texts without words say nothing and are left out."""
+        told = [i for i, text in enumerate(texts) if distinct_words(text)]
+        texts, labels = [texts[i] for i in told], np.array([toxic[i] for i in told], np.int64)
         if not 0 < labels.sum() < len(labels):  # one class only: its label is all there is to learn
             self.shift = 20.0 if len(labels) and labels[0] else -20.0
             return self
@@ -73,7 +74,7 @@ class ToxicityModel:
         sizes = np.array([len(p) for p in parts])
         flat, starts = np.concatenate(parts), np.cumsum(sizes) - sizes
         del parts
-        usable = np.array([i for i, d in enumerate(docs) if len(d)])
+        usable = np.arange(len(docs))
         self.random.shuffle(usable)
         held, used = usable[:len(usable) // 5], usable[len(usable) // 5:]
         worth = self._odds([docs[i] for i in used], labels[used], len(number))
@@ -186,12 +187,16 @@ class ToxicityScorer:
         return float(1 / (1 + np.exp(-np.clip(self.model._worst_mean(worth) + self.offset, -30, 30))))
 
 
-def train(documents: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicityModel:
-    """A model learned from at most ``per_class`` labelled documents of either class, chosen by a hash of the id."""
+def train(documents: DataFrame, labels: DataFrame, per_class: int = 2500, longest: int = 1 << 17) -> ToxicityModel:
+    """A model learned from at most ``per_class`` labelled documents of either class, chosen by a hash of the id.
+
+    The sample is learned from in the driver, so texts of more than ``longest`` bytes are not in it.
+    """
     known = labels.where("doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     no, yes = (known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for toxic in (0, 1))
     chosen = F.broadcast(no.union(yes))  # at most 2 * per_class ids
-    sample = sorted(ids_and_texts(documents).join(chosen, "doc_id").limit(2 * per_class).collect())
+    short = ids_and_texts(documents).where(F.octet_length("text") <= longest)
+    sample = sorted(short.join(chosen, "doc_id").limit(2 * per_class).collect())
     return ToxicityModel().fit([r["text"] for r in sample], [r["toxic"] for r in sample])
 
 
@@ -212,7 +217,7 @@ def held_out(doc_id) -> "F.Column":
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity, learned from the labelled documents that aren't held out."""
+    """Every document's toxicity, learned from the labelled documents that aren't held out. Repeated rows are scored alike; NULL and empty texts get 0."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     score = toxicity_score(spark, train(docs, labels.where(~held_out(labels["doc_id"]))))
     return (docs.select("doc_id", F.coalesce(held_out(docs["doc_id"]), F.lit(False)).alias("held_out"), score("text").alias("score"))

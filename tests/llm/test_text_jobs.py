@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from payscope.llm import (
     cuckoo_dedup, decontamination, jaccard_join, line_dedup, linking, sharding, token_counts, token_files, toxicity,
@@ -269,14 +270,32 @@ def test_edit_distance_equals_the_table():
         assert all((line_dedup.edit_distance(a, b, most) <= most) == (table[-1] <= most) for most in range(10)), (a, b)
 
 
-@pytest.mark.xfail(reason="this table has 352 toxic documents to learn from: 0.94 accuracy and 0.69 recall were measured")
-def test_toxicity_on_held_out_documents(spark, data_dir):
+@pytest.fixture(scope="module")
+def judged(spark, data_dir):
+    """Pairs of the label and the prediction of held-out documents."""
     folder = os.path.join(data_dir, "sf0.1")
     truth = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").collect()}
     rows = toxicity.score_documents(spark, folder).where("held_out").collect()
-    known = [(truth[r.doc_id], r.predicted) for r in rows if r.doc_id in truth]
     assert all(zlib.crc32(str(r.doc_id).encode()) % 5 == 0 and 0 <= r.score <= 1 for r in rows)
-    assert np.mean([a == b for a, b in known]) > 0.95 and np.mean([b for a, b in known if a]) > 0.8
+    return [(truth[r.doc_id], r.predicted) for r in rows if r.doc_id in truth]
+
+
+@pytest.mark.xfail(reason="this table has 352 toxic documents to learn from: 0.94 accuracy and 0.69 recall were measured")
+def test_toxicity_on_held_out_documents(judged):
+    assert np.mean([a == b for a, b in judged]) > 0.95 and np.mean([b for a, b in judged if a]) > 0.8
+
+
+def test_toxicity_keeps_what_it_reaches_with_few_toxic_documents(judged):
+    assert np.mean([a == b for a, b in judged]) > 0.92 and np.mean([b for a, b in judged if a]) > 0.6
+    assert np.mean([b for a, b in judged if not a]) < 0.05
+
+
+def test_toxicity_is_learned_from_texts_with_words_only(spark, none):
+    for texts, toxic in ((["", " \n"], [0, 1]), (["a b", ""], [0, 1]), ([], [])):
+        scorer = toxicity.ToxicityModel(buckets=64).fit(texts, toxic).scorer()
+        assert scorer.score("a b") < 0.5 and scorer.score("") == 0
+    labels = spark.createDataFrame([(1, 0), (2, 1), (None, 1)], "doc_id long, toxic int")
+    assert toxicity.toxicity_score(spark, toxicity.train(none, labels))("text") is not None
 
 
 def test_passages_hold_neighbouring_words_together():
@@ -300,3 +319,35 @@ def test_lines_are_normalised_alike_with_and_without_other_alphabets():
     text = "A_b  1234,56\x1c7\r\n\t(Two) 3\x00x\n\n"
     assert line_dedup.normalised_lines(text) == ["a b 1234 56 7", "two 3 x", "", ""]
     assert line_dedup.normalised_lines(text + "é") == ["a b 1234 56 7", "two 3 x", "", "é"]
+
+
+def test_pipeline_stages_keep_columns_of_any_name(docs, none):
+    odd = docs.withColumn("a.b", F.lit(1)).withColumn("component", F.lit(2))
+    for stage in (jaccard_join.keep_one_per_group, line_dedup.remove_repeated_lines):
+        assert stage(odd).columns == odd.columns
+        assert stage(odd).where("`a.b` = 1").count() == stage(odd).count() > 0
+
+
+def test_similar_sets_differ_in_few_parities():
+    draw = np.random.default_rng(3)
+    for _ in range(50):
+        a, b = (np.unique(draw.integers(0, 400, 300)).astype(np.uint64) for _ in range(2))
+        bits = np.bitwise_count((jaccard_join.parities(a) ^ jaccard_join.parities(b)).view(np.uint64)).sum()
+        assert bits <= len(np.setxor1d(a, b))
+
+
+def test_a_large_group_of_near_copies_is_linked_with_few_comparisons(spark):
+    """Every member is compared with one other at a time, not with all."""
+    compared = spark.sparkContext.accumulator(0)
+
+    def similar(a, b):
+        compared.add(1)
+        return a[:1] == b[:1]
+
+    ids = spark.range(600)
+    keyed = ids.selectExpr("id", "explode(array(id % 2, 2 + id % 3)) as key")
+    marks = ids.selectExpr("id", "id as mark")
+    bodies = lambda wanted: wanted.selectExpr("id", "cast('x' as binary) as body")
+    found = linking.link(keyed, bodies, similar, marks, lambda a, b: F.lit(True)).collect()
+    assert {r.component for r in found} == {0} and len(found) == 600
+    assert compared.value < 5 * 600
