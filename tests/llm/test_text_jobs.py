@@ -351,3 +351,19 @@ def test_a_large_group_of_near_copies_is_linked_with_few_comparisons(spark):
     found = linking.link(keyed, bodies, similar, marks, lambda a, b: F.lit(True)).collect()
     assert {r.component for r in found} == {0} and len(found) == 600
     assert compared.value < 5 * 600
+
+
+def test_unrelated_lines_share_no_keys_and_similar_ones_do():
+    draw = random.Random(12)
+    lines = [" ".join(draw.choices(WORDS, k=draw.randint(30, 90))) + f" {draw.random()}" for _ in range(400)]  # made up
+    changed = ["".join("q" if draw.random() < 0.03 else c for c in line) for line in lines]  # corrupted for this test
+    keys, others = (line_dedup.line_keys([line.encode() for line in part], 12) for part in (lines, changed))
+    assert keys.shape == (400, 13)
+    assert (keys == others).any(axis=1).mean() > 0.95
+    assert sum(len(column) - len(np.unique(column)) for column in keys.T) < 400
+
+
+def test_distances_counted_together_equal_single_ones():
+    draw = random.Random(7)
+    pairs = [tuple("".join(draw.choices("abcé文", k=draw.randint(0, 40))) for _ in range(2)) for _ in range(500)]
+    assert line_dedup.edit_distances(pairs).tolist() == [line_dedup.edit_distance(a, b) for a, b in pairs]
