@@ -22,19 +22,28 @@ def event_name_daily(event_params: DataFrame) -> DataFrame:
 
 
 def param_profile(event_params: DataFrame) -> DataFrame:
-    """Per event name and parameter name: occurrence, filled slots, ranges, longest text."""
+    """Per event name and parameter name: occurrence, filled slots, ranges, longest text.
+
+    Distinct events and texts are counted on their own: tasks then hold only what is told apart, without the other figures for every value.
+    """
     s, i, f = (F.col(c) for c in SLOTS)
-    return (event_params.groupBy("event_name", "param_name")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.countDistinct("event_id").alias("events"),
-                 F.count(s).alias("string_rows"),
-                 F.count(i).alias("int_rows"),
-                 F.count(f).alias("float_rows"),
-                 F.count(F.when(s.isNull() & i.isNull() & f.isNull(), 1)).alias("empty_rows"),
-                 F.min(i).alias("min_int"), F.max(i).alias("max_int"),
-                 F.min(f).alias("min_float"), F.max(f).alias("max_float"),
-                 F.max(F.char_length(s)).cast("int").alias("max_chars"),
-                 F.countDistinct(s).alias("distinct_strings")))
+    names = ["event_name", "param_name"]
+    profile = (event_params.groupBy(*names)
+               .agg(F.count(F.lit(1)).alias("rows"),
+                    F.count(s).alias("string_rows"),
+                    F.count(i).alias("int_rows"),
+                    F.count(f).alias("float_rows"),
+                    F.count(F.when(s.isNull() & i.isNull() & f.isNull(), 1)).alias("empty_rows"),
+                    F.min(i).alias("min_int"), F.max(i).alias("max_int"),
+                    F.min(f).alias("min_float"), F.max(f).alias("max_float"),
+                    F.max(F.char_length(s)).cast("int").alias("max_chars")))
+    for value, count_as in (("event_id", "events"), (SLOTS[0], "distinct_strings")):
+        counts = (event_params.where(F.col(value).isNotNull()).select(*names, value).distinct()
+                  .groupBy(F.col(names[0]).alias("_event"), F.col(names[1]).alias("_param")).agg(F.count(F.lit(1)).alias("_n")))
+        profile = (profile.join(counts, F.col(names[0]).eqNullSafe(F.col("_event")) & F.col(names[1]).eqNullSafe(F.col("_param")), "left")
+                   .withColumn(count_as, F.coalesce("_n", F.lit(0))).drop("_event", "_param", "_n"))
+    return profile.select(*names, "rows", "events", "string_rows", "int_rows", "float_rows", "empty_rows", "min_int", "max_int",
+                          "min_float", "max_float", "max_chars", "distinct_strings")
 
 
 def heavy_event_users(event_params: DataFrame, users: DataFrame, min_share: float = 0.01) -> DataFrame:

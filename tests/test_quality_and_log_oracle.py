@@ -51,3 +51,8 @@ def test_clean_purchases_accounts_for_every_row(spark, data_dir, folder):
            OR p.user_id NOT IN (SELECT user_id FROM app_users)
         GROUP BY 1""").fetchall())
     assert reasons == expected
+
+
+def test_profile_counts_distinct_values_apart_from_other_figures(spark, sf001):
+    """A plan that expands rows holds all figures for every single event and text."""
+    assert "Expand" not in EL.param_profile(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
