@@ -144,8 +144,13 @@ def late_arrivals(purchases: DataFrame, threshold_hours: float = 24.0) -> DataFr
 
 
 def _repeats(df: DataFrame) -> F.Column:
-    """Rows beyond the first of identical rows, as a scalar subquery."""
-    return count_copies(df).select(F.sum(F.col("copies") - 1)).scalar()
+    """Rows beyond the first of identical rows, as a scalar subquery.
+
+    Rows are told apart by 128 bits of hashes, so tasks needn't hold whole rows. Hashes pass over NULLs, so which columns are NULL is hashed too.
+    """
+    values = [*[F.col(c).isNull() for c in df.columns], *df.columns]
+    digests = df.select(F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit("second"), *values).alias("_b"))
+    return count_copies(digests).select(F.sum(F.col("copies") - 1)).scalar()
 
 
 def _check_rows(table: str, counts: DataFrame, checks: list[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from payscope.operators.quality import _repeats
 from payscope.plans import data_quality as DQ, data_quality_sql as DQS, event_log as EL, event_log_sql as ELS
 from tests.conftest import assert_same
 
@@ -56,3 +57,10 @@ def test_clean_purchases_accounts_for_every_row(spark, data_dir, folder):
 def test_profile_counts_distinct_values_apart_from_other_figures(spark, sf001):
     """A plan that expands rows holds all figures for every single event and text."""
     assert "Expand" not in EL.param_profile(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeats_are_counted_without_holding_whole_rows(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", None), (None, None), (None, None), ("", "a")], "x string, y string")
+    repeats = spark.range(1).select(_repeats(rows).alias("n"))
+    assert repeats.head()[0] == 2
+    assert "Aggregate [x" not in repeats._jdf.queryExecution().optimizedPlan().toString()
