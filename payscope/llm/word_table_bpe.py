@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from hashlib import sha256
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -24,27 +26,53 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from payscope.llm.common import ids_and_texts, read_table
 
-WORD = re.compile(r"\s*\S+|\s+")
-#: White space in UTF-8 other than blanks and line ends.
-ODD_SPACE = re.compile(rb"[\t\x0b-\r\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
-MARK = b"\x1f"
+#: ASCII white space.
+WHITE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+#: The last two bytes of other white space in UTF-8, as numbers, by the byte before them (0: any, as the character has only two).
+WIDE_WHITE = {0: [0xC285, 0xC2A0], 0xE1: [0x9A80], 0xE2: [*range(0x8080, 0x808B), 0x80A8, 0x80A9, 0x80AF, 0x819F], 0xE3: [0x8080]}
+SPLIT_BYTES = 4 << 20  # of texts, cut into words in one go
 BLOCK = "block int, doc_id long, body binary"
 NO_ID = -2 ** 63  # stands for a row without doc_id
 WEIGHED_BYTES = 1024
+ROWS_SENT = 500  # encoded texts handed on at once, which bounds the buffers on both sides
 MOST_BUCKETS = 10_000  # of distinct words; more would leave too few words in what a block sends to each
 
 
-def split_words(text: bytes) -> list[bytes]:
-    """Words with the white space before them; joined, they are the text.
+def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the white space before it, and how many there are up to the end of each text.
 
-    A cut is made only where white space begins, so encoding the parts gives the same
-    ids as encoding the text. Plain texts, in which white space is always a single blank or
-    line end, are cut by methods of bytes, which is several times faster.
+    Joined, the words are the texts. A cut is made only where white space begins, so encoding the parts gives the same
+    ids as encoding the text. The words stay in one buffer, without an object for each.
     """
-    if not text or b"  " in text or b"\n\n" in text or b" \n" in text or b"\n " in text or ODD_SPACE.search(text):
-        return [w.encode() for w in WORD.findall(text.decode())]
-    parts = text.replace(b" ", MARK + b" ").replace(b"\n", MARK + b"\n").split(MARK)
-    return parts if parts[0] else parts[1:]
+    joined = b"".join(texts)
+    signs = np.frombuffer(joined, np.uint8)
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    starts = np.zeros(len(signs) + 1, bool)
+    white = WHITE[signs]
+    starts[1:-1] = white[1:] & ~white[:-1]
+    wide = np.flatnonzero(starts[:-1] & (np.append(0, signs[:-1]) >= 0x80))  # a cut after such a byte may be inside white space
+    wide = wide[wide > 1]
+    before, last = signs[np.maximum(wide - 3, 0)], signs[wide - 2].astype(np.int32) << 8 | signs[wide - 1]
+    for first, pairs in WIDE_WHITE.items():
+        starts[wide[np.isin(last, pairs) & ((before == first) | (first == 0))]] = False
+    starts[0] = True
+    starts[ends] = True
+    cuts = np.flatnonzero(starts).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
+    return words, np.searchsorted(cuts, ends)
+
+
+def in_parts(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The texts in lists of about ``SPLIT_BYTES``."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= SPLIT_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -116,24 +144,20 @@ def _distinct_words(buckets: int):
 
     Rows come sorted by block, so the words of one block at a time are held.
     """
-    def sent(block: int | None, words: set[bytes]) -> pa.RecordBatch:
-        parts: list[list] = [[] for _ in range(buckets)]
-        for word in sorted(words):
-            parts[crc32(word) % buckets].append(word)
-        filled = [i for i, part in enumerate(parts) if part]
-        packed = [zstandard.compress(b"\xff".join(parts[i]), 3) for i in filled]
+    def sent(block: int, words: list[pa.Array]) -> pa.RecordBatch:
+        distinct = pc.unique(pa.chunked_array(words, pa.binary()))
+        bucket = pa.array(np.fromiter(map(crc32, distinct.to_pylist()), np.int64, len(distinct)) % buckets)
+        rows = pa.table({"bucket": bucket, "word": distinct}).sort_by([("bucket", "ascending"), ("word", "ascending")])
+        filled, starts = np.unique(rows.column("bucket").to_numpy(), return_index=True)
+        words, ends = rows.column("word"), [*starts[1:].tolist(), len(rows)]
+        packed = [zstandard.compress(b"\xff".join(words.slice(start, end - start).to_pylist()), 3) for start, end in zip(starts.tolist(), ends, strict=True)]
         return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([block] * len(filled), pa.int32()), pa.array(packed, pa.binary())],
                                           ["bucket", "block", "words"])
 
     def collect(batches):
-        last, words = None, set()
-        for batch in batches:
-            for block, body in zip(batch.column("block").to_pylist(), batch.column("body").to_pylist(), strict=True):
-                if block != last:
-                    yield sent(last, words)
-                    last, words = block, set()
-                words.update(split_words(zstandard.decompress(body)))
-        yield sent(last, words)
+        bodies = ((block, body) for batch in batches for block, body in zip(batch.column("block").to_pylist(), batch.column("body"), strict=True))
+        for block, rows in groupby(bodies, itemgetter(0)):
+            yield sent(block, [pc.unique(split_words(part)[0]) for part in in_parts(zstandard.decompress(body.as_py()) for _, body in rows)])
 
     return collect
 
@@ -178,15 +202,14 @@ class WordTable:
 
     def encoded(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """Each text's ids, joined to the places of its words."""
-        words = [pa.array(split_words(text), pa.binary()) for text in texts]
-        places = pc.index_in(pa.chunked_array(words, pa.binary()), value_set=self.words).to_numpy()
-        end = 0
-        for part in words:
-            at = places[end:end + len(part)]
-            end += len(part)
-            lengths = self.lengths[at]
-            before = np.cumsum(lengths) - lengths
-            yield self.ids[np.repeat(self.starts[at] - before, lengths) + np.arange(lengths.sum())].tobytes()
+        for part in in_parts(texts):
+            words, ends = split_words(part)
+            at = pc.index_in(words, value_set=self.words).to_numpy()
+            for start, end in pairwise([0, *ends.tolist()]):
+                places = at[start:end]
+                lengths = self.lengths[places]
+                before = np.cumsum(lengths) - lengths
+                yield self.ids[np.repeat(self.starts[places] - before, lengths) + np.arange(lengths.sum())].tobytes()
 
 
 def encode_in_blocks(documents: DataFrame, tokenizer: str, finish: Callable, schema: str, block_bytes: int = 16 << 20) -> DataFrame:
@@ -215,8 +238,8 @@ def encode_in_blocks(documents: DataFrame, tokenizer: str, finish: Callable, sch
 def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and ``ids``, the packed little-endian unsigned 32-bit token ids of each text. NULL and empty texts have none."""
     def rows(_: int, documents) -> pa.Table:
-        pairs = list(documents)
-        return pa.table({"doc_id": pa.array([d for d, _ in pairs], pa.int64()), "ids": pa.array([i for _, i in pairs], pa.binary())})
+        return pa.concat_tables([pa.table({"doc_id": pa.array([d for d, _ in pairs], pa.int64()), "ids": pa.array([i for _, i in pairs], pa.binary())})
+                                 for pairs in batched(documents, ROWS_SENT)])
 
     return encode_in_blocks(ids_and_texts(documents), tokenizer, rows, "doc_id long, ids binary")
 
@@ -233,6 +256,11 @@ def pieces(tokenizer: str) -> dict[int, bytes]:
     return table | {t["id"]: t["content"].encode() for t in content["added_tokens"]}
 
 
+def decoded(ids: bytes | None, table: dict[int, bytes]) -> str:
+    """The text of packed ids, by the pieces they stand for."""
+    return b"".join(map(table.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
+
+
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Adds ``text`` to rows with packed ``ids``: a join of ids with their pieces.
 
@@ -242,20 +270,26 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     table = encoded.sparkSession.sparkContext.broadcast(pieces(tokenizer))
 
     def join(batches):
-        piece = table.value.__getitem__
         for batch in (b.slice(at, 500) for b in batches for at in range(0, max(1, b.num_rows), 500)):
-            texts = [b"".join(map(piece, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
-                     for ids in batch.column("ids").to_pylist()]
+            texts = [decoded(ids, table.value) for ids in batch.column("ids").to_pylist()]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.mapInArrow(join, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, text string")
 
 
 def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Encodes the documents and decodes them again: number of tokens, and digests of ids and decoded text."""
-    return decode(encode(documents, tokenizer), tokenizer).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+    """Encodes the documents and decodes them again: number of tokens, and digests of ids and decoded text.
+
+    A block's ids are decoded where they are made, one document at a time, so neither ids nor texts of a whole block are held or sent on.
+    """
+    table = documents.sparkSession.sparkContext.broadcast(pieces(tokenizer))
+
+    def digests(_: int, documents) -> pa.Table:
+        rows = [(doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded(ids, table.value).encode()).hexdigest()) for doc_id, ids in documents]
+        types = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+        return pa.table({name: pa.array(column, kind) for (name, kind), column in zip(types.items(), zip(*rows, strict=True), strict=True)})
+
+    return encode_in_blocks(ids_and_texts(documents), tokenizer, digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

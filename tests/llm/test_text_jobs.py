@@ -108,6 +108,8 @@ def test_encoding_and_token_files_equal_the_library(docs, none, texts):
     ids = {i: np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4") for i, t in texts.items()}
     rows = word_table_bpe.decode(word_table_bpe.encode(docs, tokenizer), tokenizer).collect()
     assert {r.doc_id: (bytes(r.ids), r.text) for r in rows} == {i: (v.tobytes(), texts[i] or "") for i, v in ids.items()}
+    digests = {r.doc_id: (r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in word_table_bpe.round_trip(docs, tokenizer).collect()}
+    assert digests == {i: (len(v), hashlib.sha256(v.tobytes()).hexdigest(), hashlib.sha256((texts[i] or "").encode()).hexdigest()) for i, v in ids.items()}
     stored = token_files.read_token_files(token_files.write_token_files(docs, tokenizer)).orderBy("doc_id").collect()
     at = 0
     for r in stored:
@@ -117,6 +119,22 @@ def test_encoding_and_token_files_equal_the_library(docs, none, texts):
     assert len(stored) == len(texts) and word_table_bpe.encode(none, tokenizer).count() == 0
 
 
+def test_words_of_many_texts_are_cut_only_where_white_space_begins():
+    """Random texts of letters, signs and white space of all widths, made up for this test."""
+    from tokenizers import Tokenizer
+
+    library, draw = Tokenizer.from_str(word_table_bpe.tokenizer_file()), random.Random(1)
+    signs = ["a", "b", "à", "文", "1", "!", "'s", "<|endoftext|>", " ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u2028", "\u3000"]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 12))) for _ in range(3000)]
+    words, ends = word_table_bpe.split_words([t.encode() for t in texts])
+    words, start = [w.decode() for w in words.to_pylist()], 0
+    for text, end in zip(texts, ends.tolist(), strict=True):
+        part, start = words[start:end], end
+        assert "".join(part) == text
+        assert [i for e in library.encode_batch(part, add_special_tokens=False) for i in e.ids] == library.encode(text, add_special_tokens=False).ids
+    assert [w.decode() for w in word_table_bpe.split_words([b"one two\nthree", b"", b"four"])[0].to_pylist()] == ["one", " two", "\nthree", "four"]
+
+
 def test_blocks_hold_alike_many_bytes(spark):
     """Long neighbours, one id on many rows and rows without an id, all made up."""
     long = [(i, f"{i} " * 2000) for i in range(1000, 1040)]
