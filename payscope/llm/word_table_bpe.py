@@ -13,7 +13,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from hashlib import sha256
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from zlib import crc32
 
@@ -31,6 +31,7 @@ WHITE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
 #: The last two bytes of other white space in UTF-8, as numbers, by the byte before them (0: any, as the character has only two).
 WIDE_WHITE = {0: [0xC285, 0xC2A0], 0xE1: [0x9A80], 0xE2: [*range(0x8080, 0x808B), 0x80A8, 0x80A9, 0x80AF, 0x819F], 0xE3: [0x8080]}
 SPLIT_BYTES = 4 << 20  # of texts, cut into words in one go
+JOINED_WORDS = 200  # encoded as one text
 BLOCK = "block int, doc_id long, body binary"
 NO_ID = -2 ** 63  # stands for a row without doc_id
 WEIGHED_BYTES = 1024
@@ -89,9 +90,46 @@ def _tokenizer(text: str):
     return Tokenizer.from_str(text)
 
 
-def encode_words(words: list[str], tokenizer: str) -> list[bytes]:
-    """Each word's ids as little-endian unsigned 32-bit integers."""
-    return [np.array(e.ids, "<u4").tobytes() for e in _tokenizer(tokenizer).encode_batch(words, add_special_tokens=False)]
+@cache
+def _piece_sizes(text: str) -> np.ndarray:
+    """How many bytes each id stands for, 0 for ids without a piece."""
+    table = pieces(text)
+    sizes = np.zeros(max(table) + 1, np.int64)
+    sizes[list(table)] = list(map(len, table.values()))
+    return sizes
+
+
+def taken(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``ids`` that begin at ``starts``, one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
+
+
+def encode_words(words: list[str], tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
+    """How many ids each word has, and all ids in order of the words.
+
+    Words that begin with a blank are encoded many at a time, as one text: it is cut before each blank anyway, and the bytes that its ids stand for
+    tell where a word ends.
+    """
+    def ids_of(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in _tokenizer(tokenizer).encode_batch(texts, add_special_tokens=False)]
+
+    joined = np.fromiter((w[0] == " " and not w[-1].isspace() for w in words), bool, len(words))
+    together = [w for w, in_text in zip(words, joined.tolist(), strict=True) if in_text]
+    ids = np.fromiter(chain.from_iterable(ids_of(["".join(part) for part in batched(together, JOINED_WORDS)])), "<u4")
+    sizes = _piece_sizes(tokenizer)
+    token_ends = np.cumsum(sizes[np.minimum(ids, len(sizes) - 1)])
+    word_ends = np.cumsum(np.fromiter((len(w.encode()) for w in together), np.int64, len(together)))
+    ends = np.searchsorted(token_ends, word_ends) + 1
+    if len(together) and (ends[-1] != len(ids) or (token_ends[ends - 1] != word_ends).any()):  # the tokenizer changes texts, or joins words
+        joined[:], ids, ends = False, ids[:0], ends[:0]
+    alone = ids_of([w for w, in_text in zip(words, joined.tolist(), strict=True) if not in_text])
+    lengths = np.empty(len(words), np.int64)
+    lengths[joined], lengths[~joined] = np.diff(ends, prepend=0), list(map(len, alone))
+    starts = np.empty(len(words), np.int64)
+    order = np.concatenate((np.flatnonzero(joined), np.flatnonzero(~joined)))
+    starts[order] = np.cumsum(lengths[order]) - lengths[order]
+    return lengths, taken(np.concatenate((ids, np.fromiter(chain.from_iterable(alone), "<u4"))), starts, lengths)
 
 
 class Blocks:
@@ -146,11 +184,11 @@ def _distinct_words(buckets: int):
     """
     def sent(block: int, words: list[pa.Array]) -> pa.RecordBatch:
         distinct = pc.unique(pa.chunked_array(words, pa.binary()))
-        bucket = pa.array(np.fromiter(map(crc32, distinct.to_pylist()), np.int64, len(distinct)) % buckets)
+        bucket = pa.array(np.fromiter(map(crc32, distinct.to_numpy(zero_copy_only=False)), np.int64, len(distinct)) % buckets)
         rows = pa.table({"bucket": bucket, "word": distinct}).sort_by([("bucket", "ascending"), ("word", "ascending")])
         filled, starts = np.unique(rows.column("bucket").to_numpy(), return_index=True)
-        words, ends = rows.column("word"), [*starts[1:].tolist(), len(rows)]
-        packed = [zstandard.compress(b"\xff".join(words.slice(start, end - start).to_pylist()), 3) for start, end in zip(starts.tolist(), ends, strict=True)]
+        lists = pa.ListArray.from_arrays(pa.array([*starts.tolist(), len(rows)], pa.int32()), rows.column("word").combine_chunks())
+        packed = [zstandard.compress(joined.as_buffer(), 3) for joined in pc.binary_join(lists, b"\xff")]
         return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([block] * len(filled), pa.int32()), pa.array(packed, pa.binary())],
                                           ["bucket", "block", "words"])
 
@@ -162,27 +200,30 @@ def _distinct_words(buckets: int):
     return collect
 
 
+def _unpacked_words(packed: Iterable[bytes]) -> pa.ListArray:
+    """The words of each row."""
+    return pc.split_pattern(pa.array(map(zstandard.decompress, packed), pa.binary()), b"\xff")
+
+
 def _encoded_once(tokenizer):
-    """Adds the ids of packed words. Rows come sorted by bucket; a word is encoded when its bucket first has it."""
+    """Adds the ids of packed words. Rows come sorted by bucket, so the words of one bucket at a time are held, and each distinct one is encoded once."""
     def encode(batches):
-        last, table = None, {}
-        for batch in batches:
-            packed = []
-            for bucket, words in zip(batch.column("bucket").to_pylist(), batch.column("words").to_pylist(), strict=True):
-                if bucket != last:
-                    last, table = bucket, {}
-                words = zstandard.decompress(words).split(b"\xff")
-                new = [w for w in words if w not in table]
-                table.update(zip(new, encode_words([w.decode() for w in new], tokenizer.value), strict=True))
-                packed.append(_pack_ids([table[w] for w in words]))
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("words"), pa.array(packed, pa.binary())], ["block", "words", "ids"])
+        rows = (row for batch in batches for row in zip(*(batch.column(name).to_pylist() for name in ("bucket", "block", "words")), strict=True))
+        for _, bucket in groupby(rows, itemgetter(0)):
+            _, blocks, packed = zip(*bucket, strict=True)
+            lists = _unpacked_words(packed)
+            words = lists.values.dictionary_encode()
+            lengths, ids = encode_words(words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), tokenizer.value)
+            starts, places = np.cumsum(lengths) - lengths, words.indices.to_numpy()
+            found = [_pack_ids(lengths[at], taken(ids, starts[at], lengths[at])) for at in np.split(places, lists.offsets.to_numpy()[1:-1])]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(packed, pa.binary()), pa.array(found, pa.binary())], ["block", "words", "ids"])
 
     return encode
 
 
-def _pack_ids(ids: list[bytes]) -> bytes:
+def _pack_ids(lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """Numbers of ids, then all ids; equal bytes of neighbouring numbers stand together, which compresses well."""
-    numbers = np.concatenate((np.array([len(i) // 4 for i in ids], "<u4"), np.frombuffer(b"".join(ids), "<u4")))
+    numbers = np.concatenate((lengths.astype("<u4"), ids))
     return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
 
 
@@ -190,14 +231,14 @@ class WordTable:
     """The encoded words of one block, in flat arrays: a dictionary would take ten times the memory."""
 
     def __init__(self, packed: pa.Table):
-        words, lengths, ids = [pa.array([], pa.binary())], [np.empty(0, np.int64)], [np.empty(0, "<u4")]
-        for row_words, row_ids in zip(packed.column("words"), packed.column("ids"), strict=True):
-            words.append(pa.array(zstandard.decompress(row_words.as_py()).split(b"\xff"), pa.binary()))
+        lists = _unpacked_words(packed.column("words").to_pylist())
+        lengths, ids = [np.empty(0, np.int64)], [np.empty(0, "<u4")]
+        for count, row_ids in zip(np.diff(lists.offsets.to_numpy()).tolist(), packed.column("ids"), strict=True):
             planes = np.frombuffer(zstandard.decompress(row_ids.as_py()), np.uint8).reshape(4, -1)
             numbers = np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
-            lengths.append(numbers[:len(words[-1])].astype(np.int64))
-            ids.append(numbers[len(words[-1]):])
-        self.words, self.lengths, self.ids = pa.concat_arrays(words), np.concatenate(lengths), np.concatenate(ids)
+            lengths.append(numbers[:count].astype(np.int64))
+            ids.append(numbers[count:])
+        self.words, self.lengths, self.ids = lists.values, np.concatenate(lengths), np.concatenate(ids)
         self.starts = np.cumsum(self.lengths) - self.lengths
 
     def encoded(self, texts: Iterable[bytes]) -> Iterator[bytes]:
@@ -205,11 +246,10 @@ class WordTable:
         for part in in_parts(texts):
             words, ends = split_words(part)
             at = pc.index_in(words, value_set=self.words).to_numpy()
-            for start, end in pairwise([0, *ends.tolist()]):
-                places = at[start:end]
-                lengths = self.lengths[places]
-                before = np.cumsum(lengths) - lengths
-                yield self.ids[np.repeat(self.starts[places] - before, lengths) + np.arange(lengths.sum())].tobytes()
+            lengths = self.lengths[at]
+            ids, cuts = taken(self.ids, self.starts[at], lengths), np.append(0, np.cumsum(lengths))[np.append(0, ends)]
+            for start, end in pairwise(cuts.tolist()):
+                yield ids[start:end].tobytes()
 
 
 def encode_in_blocks(documents: DataFrame, tokenizer: str, finish: Callable, schema: str, block_bytes: int = 16 << 20) -> DataFrame:

@@ -135,6 +135,33 @@ def test_words_of_many_texts_are_cut_only_where_white_space_begins():
     assert [w.decode() for w in word_table_bpe.split_words([b"one two\nthree", b"", b"four"])[0].to_pylist()] == ["one", " two", "\nthree", "four"]
 
 
+def test_words_are_encoded_many_at_a_time(monkeypatch):
+    """Equal to encoding each word alone, also for a tokenizer that changes texts. The words are made up."""
+    from tokenizers import Tokenizer, normalizers
+
+    class Counting:
+        def __init__(self, library):
+            self.library, self.texts = library, 0
+
+        def encode_batch(self, texts, **options):
+            self.texts += len(texts)
+            return self.library.encode_batch(texts, **options)
+
+    draw = random.Random(4)
+    words = [draw.choice([" ", " ", " ", " ", "\n", "  ", ""]) + "".join(draw.choices("abeé文1!'", k=draw.randint(1, 9))) for _ in range(2000)]
+    words += [" ", "  ", " <|endoftext|>", "\u3000x"]
+    plain, short = (Tokenizer.from_str(word_table_bpe.tokenizer_file()) for _ in range(2))
+    short.normalizer = normalizers.Replace("é", "")
+    for library, most in ((plain, 1200), (short, 2100)):
+        counted = Counting(library)
+        monkeypatch.setattr(word_table_bpe, "_tokenizer", lambda _, counted=counted: counted)
+        lengths, ids = word_table_bpe.encode_words(words, word_table_bpe.tokenizer_file())
+        alone = [library.encode(w, add_special_tokens=False).ids for w in words]
+        assert lengths.tolist() == list(map(len, alone)) and ids.tolist() == [i for part in alone for i in part]
+        assert counted.texts < most
+    assert word_table_bpe.encode_words([], word_table_bpe.tokenizer_file())[1].tolist() == []
+
+
 def test_blocks_hold_alike_many_bytes(spark):
     """Long neighbours, one id on many rows and rows without an id, all made up."""
     long = [(i, f"{i} " * 2000) for i in range(1000, 1040)]
