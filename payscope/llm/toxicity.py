@@ -12,13 +12,14 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from payscope.llm.common import ids_and_texts, read_table
 
 WORD = re.compile(r"\w+")
+READ_TEXTS = 500  # held as strings at once while they are scored
 
 
 def distinct_words(text: str | None) -> list[str]:
@@ -204,9 +205,10 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel):
     """A function of a text column that returns each text's score."""
     shared = spark.sparkContext.broadcast(model.scorer())
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.score(t) for t in text], dtype="float64")
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        parts = (text.slice(at, READ_TEXTS).to_pylist() for at in range(0, len(text), READ_TEXTS))
+        return pa.array([shared.value.score(t) for part in parts for t in part], pa.float64())
 
     return score
 

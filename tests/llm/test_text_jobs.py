@@ -408,6 +408,17 @@ def test_unrelated_lines_share_no_keys_and_similar_ones_do():
     assert sum(len(column) - len(np.unique(column)) for column in keys.T) < 400
 
 
+def test_lines_are_described_a_few_texts_at_a_time(monkeypatch):
+    seen, cut = [], line_dedup.normalised_lines
+    monkeypatch.setattr(line_dedup, "normalised_lines", lambda text: seen.append(text) or cut(text))
+    ids = pa.array(range(1200), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array([f"made up line number {i}" for i in range(1200)])], ["doc_id", "document_key", "text"])
+    described = line_dedup._described(5, 3, 2)([batch])
+    first = next(described)
+    assert len(seen) == line_dedup.DESCRIBED_TEXTS == len(first)
+    assert [i for part in (first, *described) for i in part.column("doc_id").to_pylist()] == list(range(1200))
+
+
 def test_distances_counted_together_equal_single_ones():
     draw = random.Random(7)
     pairs = [tuple("".join(draw.choices("abcé文", k=draw.randint(0, 40))) for _ in range(2)) for _ in range(500)]
