@@ -419,6 +419,30 @@ def test_lines_are_described_a_few_texts_at_a_time(monkeypatch):
     assert [i for part in (first, *described) for i in part.column("doc_id").to_pylist()] == list(range(1200))
 
 
+def test_only_shared_keys_become_rows(spark, monkeypatch):
+    """Made-up keys, so few different ones that many lines share them; lines may have none."""
+    draw = random.Random(4)
+    rows = [(i << i % 40, [draw.choice([-2 ** 31, -7, 0, 5, 2 ** 31 - 1, draw.getrandbits(31)]) for _ in range(3)] if i % 4 else None) for i in range(1, 200)]
+    holders = {}
+    for line, keys in rows:
+        for turn, key in enumerate(keys or []):
+            holders.setdefault((turn << 32) + key + 2 ** 31, []).append(line)
+    expected = sorted((key, line) for key, lines in holders.items() if len(lines) > 1 for line in lines)
+    lines = spark.createDataFrame(rows, "id long, keys array<int>")
+    for at_once in (line_dedup.LINES_SORTED, 30):
+        monkeypatch.setattr(line_dedup, "LINES_SORTED", at_once)
+        assert sorted(map(tuple, line_dedup.shared_keys(lines).collect())) == expected
+    assert line_dedup.shared_keys(lines.where("id < 0")).count() == 0
+
+
+def test_keys_of_neighbouring_lines_are_sent_in_few_bytes():
+    draw = np.random.default_rng(2)
+    keys, ids = np.sort(draw.integers(0, 2 ** 32, 10_000)), draw.permutation(10_000)
+    steps, places = (line_dedup.packed_numbers(n) for n in (np.diff(keys, prepend=0), ids))
+    assert np.cumsum(line_dedup.unpacked_numbers(steps)).tolist() == keys.tolist() and line_dedup.unpacked_numbers(places).tolist() == ids.tolist()
+    assert len(steps) + len(places) < 5 * 10_000
+
+
 def test_distances_counted_together_equal_single_ones():
     draw = random.Random(7)
     pairs = [tuple("".join(draw.choices("abcé文", k=draw.randint(0, 40))) for _ in range(2)) for _ in range(500)]
