@@ -20,6 +20,7 @@ from payscope.llm.common import ids_and_texts, read_table
 
 WORD = re.compile(r"\w+")
 READ_TEXTS = 500  # held as strings at once while they are scored
+KNOWN_WORDS = 1 << 20  # whose weights are kept while texts are scored, in 16 bytes each
 
 
 def distinct_words(text: str | None) -> list[str]:
@@ -59,7 +60,7 @@ class ToxicityModel:
         self.shift = 0.0
 
     def bucket(self, part: str) -> int:
-        return xxhash.xxh3_64_intdigest(part.encode()) % self.buckets
+        return xxhash.xxh3_64_intdigest(part) % self.buckets
 
     def fit(self, texts: list[str], toxic: list[int], epochs: int = 8, batch: int = 64, rate: float = 0.3) -> "ToxicityModel":
         """Trains on whole documents and their labels; a fifth of them sets the threshold only. Texts without words say nothing and are left out."""
@@ -156,7 +157,7 @@ class ToxicityModel:
 
 
 class ToxicityScorer:
-    """Scores texts with a trained model. What words and subwords weigh is kept in the task's worker."""
+    """Scores texts with a trained model. What words weigh is kept in the task's worker."""
 
     def __init__(self, model: ToxicityModel):
         self.weights, self.model = model._weights().tolist(), model
@@ -165,27 +166,36 @@ class ToxicityScorer:
         self._remember()
 
     def _remember(self) -> None:
-        self.subword = Remembered(lambda part: self.weights[self.model.bucket(part)])
-        self.word = Remembered(self._weight)
+        """Room for what words weigh, in flat arrays: a dictionary would take ten times the memory. The lowest bits of a word's hash
+        are its place, and a new word takes the place of the one that was there. No hash stands at its own place yet."""
+        self.known, self.worth = np.arange(1, KNOWN_WORDS + 1, dtype=np.uint64), np.zeros(KNOWN_WORDS)
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("subword", "word")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("known", "worth")}
 
     def __setstate__(self, state):
         self.__dict__.update(state)
         self._remember()
 
     def _weight(self, word: str) -> float:
-        parts = subwords(word)
-        return sum(map(self.subword.__getitem__, parts)) / len(parts)
+        parts, bucket = subwords(word), self.model.bucket
+        return sum([self.weights[bucket(part)] for part in parts]) / len(parts)
+
+    def word_weights(self, words: list[str]) -> np.ndarray:
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        places = hashes & np.uint64(KNOWN_WORDS - 1)
+        worth, new = self.worth[places], np.flatnonzero(self.known[places] != hashes)
+        if len(new):
+            worth[new] = [self._weight(words[i]) for i in new.tolist()]
+            self.known[places[new]], self.worth[places[new]] = hashes[new], worth[new]
+        return worth
 
     def score(self, text: str | None) -> float:
         """0 to 1; texts without words score 0."""
         words = distinct_words(text)
         if not words:
             return 0.0
-        worth = np.fromiter(map(self.word.__getitem__, words), np.float64, len(words))
-        return float(1 / (1 + np.exp(-np.clip(self.model._worst_mean(worth) + self.offset, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(self.model._worst_mean(self.word_weights(words)) + self.offset, -30, 30))))
 
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = 2500, longest: int = 1 << 17) -> ToxicityModel:

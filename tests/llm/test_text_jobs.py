@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -343,6 +344,21 @@ def test_toxicity_is_learned_from_texts_with_words_only(spark, none):
     assert toxicity.toxicity_score(spark, toxicity.train(none, labels))("text") is not None
 
 
+def test_toxicity_keeps_word_weights_in_bounded_memory(monkeypatch):
+    model = toxicity.ToxicityModel(buckets=64)
+    monkeypatch.setattr(toxicity, "KNOWN_WORDS", 1 << 10, raising=False)
+    scorer, words = model.scorer(), [f"w{i}" for i in range(30_000)]
+    scorer.score("w0")
+    tracemalloc.start()
+    for at in range(0, len(words), 100):
+        scorer.score(" ".join(words[at:at + 100]))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 1 << 20
+    for part in (words[:2000], words[:10], words[1000:3000]):  # some take each other's place
+        assert scorer.word_weights(part).tolist() == [scorer._weight(w) for w in part]
+
+
 def test_passages_hold_neighbouring_words_together():
     worth = np.zeros(100)
     worth[28:36] = 1.0  # on both sides of the 32nd word
