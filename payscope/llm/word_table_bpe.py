@@ -32,6 +32,7 @@ WHITE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
 WIDE_WHITE = {0: [0xC285, 0xC2A0], 0xE1: [0x9A80], 0xE2: [*range(0x8080, 0x808B), 0x80A8, 0x80A9, 0x80AF, 0x819F], 0xE3: [0x8080]}
 SPLIT_BYTES = 4 << 20  # of texts, cut into words in one go
 JOINED_WORDS = 200  # encoded as one text
+TEXTS_ENCODED = 50  # in one call: the tokenizer returns much more than ids, and a worker keeps the memory for later tasks
 BLOCK = "block int, doc_id long, body binary"
 NO_ID = -2 ** 63  # stands for a row without doc_id
 WEIGHED_BYTES = 1024
@@ -111,19 +112,20 @@ def encode_words(words: list[str], tokenizer: str) -> tuple[np.ndarray, np.ndarr
     Words that begin with a blank are encoded many at a time, as one text: it is cut before each blank anyway, and the bytes that its ids stand for
     tell where a word ends.
     """
-    def ids_of(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in _tokenizer(tokenizer).encode_batch(texts, add_special_tokens=False)]
+    def ids_of(texts: Iterable[str]) -> Iterator[list[int]]:
+        for part in batched(texts, TEXTS_ENCODED):
+            yield from [e.ids for e in _tokenizer(tokenizer).encode_batch(list(part), add_special_tokens=False)]
 
     joined = np.fromiter((w[0] == " " and not w[-1].isspace() for w in words), bool, len(words))
     together = [w for w, in_text in zip(words, joined.tolist(), strict=True) if in_text]
-    ids = np.fromiter(chain.from_iterable(ids_of(["".join(part) for part in batched(together, JOINED_WORDS)])), "<u4")
+    ids = np.fromiter(chain.from_iterable(ids_of(map("".join, batched(together, JOINED_WORDS)))), "<u4")
     sizes = _piece_sizes(tokenizer)
     token_ends = np.cumsum(sizes[np.minimum(ids, len(sizes) - 1)])
     word_ends = np.cumsum(np.fromiter((len(w.encode()) for w in together), np.int64, len(together)))
     ends = np.searchsorted(token_ends, word_ends) + 1
     if len(together) and (ends[-1] != len(ids) or (token_ends[ends - 1] != word_ends).any()):  # the tokenizer changes texts, or joins words
         joined[:], ids, ends = False, ids[:0], ends[:0]
-    alone = ids_of([w for w, in_text in zip(words, joined.tolist(), strict=True) if not in_text])
+    alone = list(ids_of(w for w, in_text in zip(words, joined.tolist(), strict=True) if not in_text))
     lengths = np.empty(len(words), np.int64)
     lengths[joined], lengths[~joined] = np.diff(ends, prepend=0), list(map(len, alone))
     starts = np.empty(len(words), np.int64)

@@ -163,6 +163,20 @@ def test_words_are_encoded_many_at_a_time(monkeypatch):
     assert word_table_bpe.encode_words([], word_table_bpe.tokenizer_file())[1].tolist() == []
 
 
+def test_few_texts_are_given_to_the_tokenizer_at_once(monkeypatch):
+    class Watched:
+        library, sizes = word_table_bpe._tokenizer(word_table_bpe.tokenizer_file()), []
+
+        def encode_batch(self, texts, **options):
+            self.sizes.append(len(texts))
+            return self.library.encode_batch(texts, **options)
+
+    words = [f" w{i}" for i in range(15_000)] + [f"w{i}" for i in range(100)]
+    monkeypatch.setattr(word_table_bpe, "_tokenizer", lambda _, watched=Watched(): watched)
+    lengths, _ = word_table_bpe.encode_words(words, word_table_bpe.tokenizer_file())
+    assert len(lengths) == len(words) and max(Watched.sizes) <= 50 and sum(Watched.sizes) == 175
+
+
 def test_blocks_hold_alike_many_bytes(spark):
     """Long neighbours, one id on many rows and rows without an id, all made up."""
     long = [(i, f"{i} " * 2000) for i in range(1000, 1040)]
