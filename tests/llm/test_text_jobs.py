@@ -477,3 +477,19 @@ def test_distances_counted_together_equal_single_ones():
     draw = random.Random(7)
     pairs = [tuple("".join(draw.choices("abcé文", k=draw.randint(0, 40))) for _ in range(2)) for _ in range(500)]
     assert line_dedup.edit_distances(pairs).tolist() == [line_dedup.edit_distance(a, b) for a, b in pairs]
+
+
+def test_unlike_lines_are_told_by_their_pieces(monkeypatch):
+    """Only pairs that may be similar have their whole distance counted, and none of those is missed. The lines are made up."""
+    draw = random.Random(8)
+    lines = ["".join(draw.choices("abcdefghijklmnop é文", k=draw.randint(1, 700))) for _ in range(150)]
+    changed = ["".join(draw.choice(["", "x", c + "y"]) if draw.random() < share else c for c in line)
+               for line, share in zip(lines, [0.1, 0.18, 0.2, 0.22, 0.3] * 30, strict=True)]
+    others = ["".join(draw.sample(line, len(line))) for line in lines]
+    counted, whole = [], line_dedup.edit_distances
+    monkeypatch.setattr(line_dedup, "edit_distances", lambda pairs: counted.extend(pairs) or whole(pairs))
+    for a, b in ((lines, changed), (changed, lines), (lines, others)):
+        counted.clear()
+        found = line_dedup.similar_lines(0.8)([x.encode() for x in a], [x.encode() for x in b])
+        assert found == [line_dedup.edit_distance(x, y) <= (1 - 0.8) * max(len(x), len(y)) for x, y in zip(a, b, strict=True)]
+    assert len(counted) < 50
