stream_user_sessions: read the log and the results once

Symptom: stream_user_sessions read its input and its own tables several times for one result: 14.7 million rows for a log of 5.8 million.
Evidence: The two sides of the join in user_sessions used different columns, so Spark scanned and shuffled the events for each. Each batch also read back the rows it had just logged, and stored sessions were read twice to find each user's newest ones.
Fix: Both sides of the join now use the same columns and share one shuffle. A batch adds only earlier rows from its log to the rows at hand, and one ranking per user finds the newest sessions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1090 -> 1103 s, shuffle 8.23 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.96 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 4233 -> 3331 s, shuffle 50.03 -> 42.22 GB, spill 1.53 -> 0.15 GB, read 34.93 -> 23.71 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 1175 -> 604 MB; with hot keys, at 1 GB of input CPU 1213 -> 1115 s, shuffle 10.34 -> 9.02 GB, spill 0.60 -> 0.16 GB, read 7.85 -> 5.33 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 1812 -> 671 MB.

@@ -90,15 +90,18 @@ def user_sessions(event_params: DataFrame, gap_seconds: int = 1800) -> DataFrame
     """
     gap = gap_seconds * 1_000_000
     micros = F.unix_micros("event_time")
-    events = (event_params.groupBy("user_id", F.floor(micros / F.lit(gap)).alias("_slice"), "event_id")
-              .agg(F.min(micros).alias("_first"), F.max(micros).alias("_last")))
+    timed = (event_params.select("user_id", "event_id", micros.alias("_at"), F.floor(micros / F.lit(gap)).alias("_slice"))
+             .where(F.col("user_id").isNotNull() & F.col("_slice").isNotNull()))
+    events = (timed.groupBy("user_id", "_slice", "event_id")
+              .agg(F.min("_at").alias("_first"), F.max("_at").alias("_last")))
     slices = events.groupBy("user_id", "_slice").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     in_time = Window.partitionBy("user_id").orderBy("_slice")
     pause = F.col("_first") - F.lag("_last").over(in_time)
     started = F.when(pause.isNull() | (pause > gap), F.col("_first"))
-    sessions = slices.select("user_id", "_slice", F.last(started, ignorenulls=True).over(in_time).alias("_start"))
-    return (events.join(sessions, ["user_id", "_slice"]).groupBy("user_id", "_start")
-            .agg(F.max("_last").alias("_end"), F.countDistinct("event_id").alias("events"))
+    sessions = slices.select("user_id", "_slice", F.last(started, ignorenulls=True).over(in_time).alias("_session"))
+    # Both sides of the join use the same columns of ``events``, so Spark reads the log and shuffles its events once for both.
+    return (events.join(sessions, ["user_id", "_slice"]).groupBy("user_id", "_session")
+            .agg(F.min("_first").alias("_start"), F.max("_last").alias("_end"), F.countDistinct("event_id").alias("events"))
             .select("user_id",
                     F.timestamp_micros("_start").alias("session_start"),
                     F.timestamp_micros("_end").alias("session_end"),

@@ -32,6 +32,11 @@ def stream_table(spark: SparkSession, location: str, name: str, files_per_batch:
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
+def _batch_of(attempt: str) -> int:
+    """The batch number in the path of an attempt, ``.../batch_id=<n>/attempt=<id>``."""
+    return int(attempt.rsplit("/", 2)[-2].partition("=")[2])
+
+
 class BatchLog:
     """Per-micro-batch outputs under one folder, written at most once per batch id."""
 
@@ -69,8 +74,8 @@ class BatchLog:
         writer.parquet(f"{self.root}/batch_id={batch_id}/attempt={attempt}")
 
     def read(self, before: int | None = None, upto: int | None = None) -> DataFrame | None:
-        """All committed batch outputs (optionally only earlier batches), with batch_id."""
-        attempts = self._committed()
+        """All committed batch outputs (optionally only earlier batches), with batch_id. None if there are none."""
+        attempts = [a for a in self._committed() if before is None or _batch_of(a) < before]
         if not attempts:
             return None
         # A batch without rows may hold no file, so the schema is read from where it was declared.
@@ -78,8 +83,6 @@ class BatchLog:
         df = self.spark.read.schema(schema).option("basePath", self.root).parquet(*attempts).drop("attempt")
         if "batch_id" not in df.columns:  # no batch has rows yet
             df = df.withColumn("batch_id", F.lit(0))
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
         if upto is not None:
             df = df.where(F.col("batch_id") <= upto)
         return df
@@ -102,18 +105,28 @@ def user_bucket(user_id: str = "user_id") -> F.Column:
     return F.pmod(F.xxhash64(F.col(user_id)), F.lit(USER_BUCKETS)).cast("int")
 
 
-def touched_history(history: DataFrame, batch_rows: DataFrame, keys: list[str],
+def touched_history(history: DataFrame | None, batch_rows: DataFrame, keys: list[str],
                     partition_col: str = "event_date") -> DataFrame:
     """Logged rows sharing a key with this batch's rows. The log is partitioned by
     ``partition_col`` (a date or a user bucket derived from the keys), so only the
     partitions the batch touched are read: their few values are listed first and
-    become a partition filter."""
+    become a partition filter. There are no such rows if nothing was logged (None)."""
+    if history is None:
+        return batch_rows.limit(0)
     parts = [r[0] for r in batch_rows.select(partition_col).distinct().collect()]
     recent = history.where(F.col(partition_col).isin(parts))
     touched = batch_rows.select(*keys).distinct()
     return recent.join(touched, [recent[k].eqNullSafe(touched[k]) for k in keys], "left_semi")
 
 
+def with_history(log: BatchLog, batch_id: int, batch_rows: DataFrame, keys: list[str],
+                 partition_col: str = "event_date") -> DataFrame:
+    """This batch's rows and the rows of earlier batches that share a key with them. The
+    batch's own rows are at hand, so they are not read back from ``log``."""
+    earlier = touched_history(log.read(before=batch_id), batch_rows, keys, partition_col)
+    return batch_rows.unionByName(earlier.select(*batch_rows.columns))
+
+
 def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop. Progress is kept
     in ``checkpoint``, so a later run resumes with the files that arrived since."""

@@ -3,11 +3,11 @@ date-partitioned landing table, and sessions kept current as late events arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, Window
 
 from payscope.functions.expressions import utc_date
 from payscope.operators.event_log import user_sessions
-from payscope.streaming.common import BatchLog, run_available, touched_history, user_bucket
+from payscope.streaming.common import BatchLog, run_available, touched_history, user_bucket, with_history
 
 HOUR = 3_600_000_000  # microseconds
 
@@ -70,7 +70,7 @@ def sessions_stream(event_params: DataFrame, checkpoint: str, root: str, gap_sec
         pairs = (batch.select("user_id", "event_time", "event_id").distinct()
                  .withColumn("user_bucket", user_bucket()).persist())
         log.append(pairs, batch_id, partition_by=["user_bucket"], spread_by=["user_id"])
-        history = touched_history(log.read(upto=batch_id), pairs, ["user_id"], "user_bucket")
+        history = with_history(log, batch_id, pairs, ["user_id"], "user_bucket")
         results.append(user_sessions(history, gap_seconds), batch_id)
         pairs.unpersist()
 
@@ -80,6 +80,6 @@ def sessions_stream(event_params: DataFrame, checkpoint: str, root: str, gap_sec
         return spark.createDataFrame([], "user_id bigint, session_start timestamp, session_end timestamp, "
                                          "events bigint, duration_seconds bigint")
     # A user's sessions are replaced as a whole: keep each user's newest batch.
-    newest = log_rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return (log_rows.join(newest, ["user_id", "batch_id"], "left_semi")
+    newest_first = Window.partitionBy("user_id").orderBy(F.desc("batch_id"))
+    return (log_rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
             .select("user_id", "session_start", "session_end", "events", "duration_seconds"))

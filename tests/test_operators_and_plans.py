@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.expressions import round_half_even, tier_matches, utc_date
 from payscope.functions.median import exact_median
-from payscope.operators import reports as R, timeline as TL
+from payscope.operators import event_log as EL, reports as R, timeline as TL
 from payscope.params import ReportParams, TimelineParams
 from payscope.plans import offer_report as J
 from payscope.sources.sinks import read_latest, write_version
@@ -199,3 +199,17 @@ def test_a_version_that_never_committed_is_not_read(spark):
     finally:
         conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     assert [(r.d, r.v) for r in read_latest(spark, table, "d").collect()] == [(dt.date(2024, 1, 1), 1)]
+
+
+def test_sessions_read_the_log_once(spark):
+    minute = 60_000_000
+    rows = [(1, 0, 1), (1, 0, 1), (1, 29, 1), (1, 50, 2), (1, 90, 1), (None, 5, 3), (2, None, 4), (2, 7, 4)]
+    log = (spark.createDataFrame(rows, "user_id bigint, minute bigint, event_id bigint").repartition(3)
+           .select("user_id", F.timestamp_micros(F.col("minute") * minute).alias("event_time"), "event_id"))
+    path = tempfile.mkdtemp(prefix="sessions-") + "/log"
+    log.write.parquet(path)
+    sessions = EL.user_sessions(spark.read.parquet(path))
+    got = [(r.user_id, r.session_start.timestamp(), r.events, r.duration_seconds) for r in sessions.collect()]
+    assert sorted(got) == [(1, 0, 2, 3000), (1, 5400, 1, 0), (2, 420, 1, 0)]
+    final = _plan(sessions).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
