stream_user_hourly_activity: count events and names without copies of each row

Symptom: stream_user_hourly_activity spilled to disk when it counted each user's hours: 364 MB for a log of 5.8 million rows (0.09 GB of Parquet) in 12 partitions, with 1 GB of heap and 6 tasks at once.
Evidence: All of the spill was in two stages. To count distinct events and distinct names together, Spark made three rows of each one and held them in hash tables, beside the sort of a join that matched the batch's rows with themselves.
Fix: An event is now counted where it has its first name, which leaves one distinct count and one copy of each row. Rows of the current batch no longer go through the join with stored history.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 865 -> 584 s, shuffle 6.03 -> 3.41 GB, spill 0.40 -> 0.00 GB, read 3.72 -> 2.77 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 940 -> 436 MB; at 6 GB of input CPU 3543 -> 2559 s, shuffle 36.13 -> 20.34 GB, spill 3.90 -> 0.00 GB, read 22.28 -> 16.59 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 949 -> 783 s, shuffle 7.13 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.54 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 805 -> 436 MB.

@@ -7,9 +7,23 @@ from pyspark.sql import DataFrame, functions as F, Window
 
 from payscope.functions.expressions import utc_date
 from payscope.operators.event_log import user_sessions
-from payscope.streaming.common import BatchLog, run_available, touched_history, user_bucket, with_history
+from payscope.streaming.common import BatchLog, run_available, user_bucket, with_history
 
 HOUR = 3_600_000_000  # microseconds
+HOURLY = ["user_id", "window_start"]
+
+
+def hourly_counts(per_event: DataFrame) -> DataFrame:
+    """Per user and hour: distinct events, rows and distinct event names, from rows counted per event and name.
+
+    An event counts where it has its first name. Only names are then left to tell apart, so
+    Spark need not hold a copy of each row for each of the two distinct counts.
+    """
+    names_of_event = Window.partitionBy(*HOURLY, "event_id").orderBy("event_name")
+    counts = F.col("event_id").isNotNull() & (F.row_number().over(names_of_event) == 1)
+    return (per_event.withColumn("_counts", counts).groupBy(*HOURLY)
+            .agg(F.count_if("_counts").alias("events"), F.sum("rows").cast("bigint").alias("rows"),
+                 F.countDistinct("event_name").alias("event_names")))
 
 
 def hourly_activity_stream(event_params: DataFrame, checkpoint: str, root: str) -> DataFrame:
@@ -18,7 +32,6 @@ def hourly_activity_stream(event_params: DataFrame, checkpoint: str, root: str)
     spark = event_params.sparkSession
     log = BatchLog(spark, f"{root}/events")
     results = BatchLog(spark, f"{root}/results")
-    keys = ["user_id", "window_start"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         hour_start = F.timestamp_micros(F.floor(F.unix_micros("event_time") / F.lit(HOUR)) * F.lit(HOUR))
@@ -28,15 +41,12 @@ def hourly_activity_stream(event_params: DataFrame, checkpoint: str, root: str)
                      .withColumn("event_date", utc_date("window_start"))
                      .persist())
         log.append(per_event, batch_id, partition_by=["event_date"], spread_by=["user_id"])
-        touched = touched_history(log.read(upto=batch_id), per_event, [*keys, "event_date"])
-        hour = (touched.groupBy(*keys)
-                .agg(F.countDistinct("event_id").alias("events"), F.sum("rows").cast("bigint").alias("rows"),
-                     F.countDistinct("event_name").alias("event_names")))
-        results.append(hour, batch_id)
+        touched = with_history(log, batch_id, per_event, [*HOURLY, "event_date"])
+        results.append(hourly_counts(touched), batch_id)
         per_event.unpersist()
 
     run_available(event_params, checkpoint, handle)
-    cur = results.current(keys)
+    cur = results.current(HOURLY)
     if cur is None:
         return spark.createDataFrame([], "user_id bigint, window_start timestamp, events bigint, rows bigint, "
                                          "event_names bigint")

@@ -14,6 +14,7 @@ from payscope.sources.sinks import read_latest, write_version
 from payscope.sources.sql import run_query
 from payscope.sources.tables import GameTables, load_table
 from payscope.streaming.common import BatchLog
+from payscope.streaming.events import hourly_counts
 
 
 def _plan(df):
@@ -213,3 +214,12 @@ def test_sessions_read_the_log_once(spark):
     assert sorted(got) == [(1, 0, 2, 3000), (1, 5400, 1, 0), (2, 420, 1, 0)]
     final = _plan(sessions).split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+def test_hourly_counts_hold_each_row_once(spark):
+    rows = [(1, 0, 10, "shop", 2), (1, 0, 10, "play", 1), (1, 0, 10, None, 1), (1, 0, 11, "play", 3), (1, 0, 11, "play", 3),
+            (1, 0, None, "quit", 1), (1, 1, 10, None, 1), (None, 0, 10, "play", 1), (None, None, 12, "play", 4)]
+    hours = hourly_counts(spark.createDataFrame(rows, "user_id bigint, window_start int, event_id bigint, event_name string, rows bigint"))
+    assert {(r.user_id, r.window_start): (r.events, r.rows, r.event_names) for r in hours.collect()} == {
+        (1, 0): (2, 11, 3), (1, 1): (1, 1, 0), (None, 0): (1, 1, 1), (None, None): (1, 4, 1)}
+    assert "Expand" not in _plan(hours)
